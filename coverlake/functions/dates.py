@@ -26,7 +26,7 @@ def parse_iso_date(c, allow_time: bool = True) -> Column:
     """
     text = strip_ws(c)
     shape = ISO_DAY_OR_DATETIME if allow_time else ISO_DAY
-    return F.when(text.rlike(shape), F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(shape), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def utc_date(ts) -> Column:
