@@ -215,7 +215,8 @@ def employee_etl_lookback(spark: SparkSession, folder: str, lookback_days: int =
 def employee_etl_keyed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Batched runs with an upsert by person: the person's last entering row of its latest run."""
     runs = batched_clean(spark, folder)
-    latest = latest_per_key(runs, "person_id", FILE_ORDER, [c for c in OUTPUT if c != "person_id"])
+    # Copies of one delivered line share a file order; the later copy (greater row_id) wins.
+    latest = latest_per_key(runs, "person_id", FILE_ORDER + ["row_id"], [c for c in OUTPUT if c != "person_id"])
     return latest.select(*OUTPUT)
 
 
@@ -313,7 +314,7 @@ class EmployeeEtlJob:
         errors = rule_failures(entering)
         write_csv_report(errors, self.errors_path)
         if self.merge_keys:
-            order = ["source_file", "source_line"]
+            order = ["source_file", "source_line", "row_id"]
             newest = latest_per_key(clean, self.merge_keys, order, [c for c in OUTPUT if c not in self.merge_keys])
             merged = stored_before.join(newest.select(*self.merge_keys), self.merge_keys, "left_anti") \
                 .unionByName(newest.select(*OUTPUT))
