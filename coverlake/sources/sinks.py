@@ -72,8 +72,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._complete())
 
-    def read(self) -> DataFrame:
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table as of version ``upto`` (default: the latest complete version)."""
         names = sorted(self._complete(), key=lambda n: int(n[2:]))
+        if upto is not None:
+            names = [n for n in names if int(n[2:]) <= upto]
         fulls = [i for i, n in enumerate(names) if n.startswith("v=")]
         live = names[fulls[-1]:] if fulls else names
         if not live:
@@ -86,6 +89,30 @@ class VersionedTable:
     def append(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("error").parquet(f"{self.root}/a={self._next():08d}")
 
+    def is_committed(self, version: int) -> bool:
+        return any(int(n[2:]) == version for n in self._complete())
+
+    def commit(self, version: int, df: DataFrame, append: bool = False) -> bool:
+        """Write ``df`` as exactly ``version`` unless that version is already complete.
+
+        Streaming sinks pass ``epoch + 1``: a replayed epoch finds its version
+        complete and writes nothing, and a half-written one is overwritten.
+        Returns whether anything was written.
+        """
+        if self.is_committed(version):
+            return False
+        kind = "a" if append else "v"
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{kind}={version:08d}")
+        return True
+
+    def upsert(self, version: int, updates: DataFrame, keys: list[str]) -> bool:
+        """Commit ``version`` as the previous version with ``updates`` replacing rows of equal keys."""
+        if self.is_committed(version):
+            return False
+        base = self.read(upto=version - 1)
+        kept = base.join(updates.select(*keys).distinct(), keys, "left_anti")
+        return self.commit(version, kept.unionByName(updates.select(*self.schema.fieldNames())))
+
 
 MARK_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("mark", T.DateType())])
 
