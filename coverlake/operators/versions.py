@@ -32,7 +32,11 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
 
 
 def current_claims(claims: DataFrame) -> DataFrame:
-    """One row per claim: latest ``loaded_at``, then greatest ``batch_id``, then greatest amount."""
+    """One row per claim: latest ``loaded_at``, then greatest ``batch_id``, then greatest amount.
+
+    Rows still tied are ordered by their remaining columns (NULL lowest), so
+    the choice never depends on file or partition order.
+    """
     cols = ["company_ein", "service_date", "amount", "claim_type", "batch_id", "loaded_at"]
     cur = latest_per_key(claims, "claim_id", ["loaded_at", "batch_id", "amount"], cols, count_versions="versions")
     return cur.select("claim_id", *cols, "versions")

@@ -5,7 +5,8 @@ WITH v AS (
 ),
 cur AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY loaded_at DESC, batch_id DESC, amount DESC NULLS LAST) AS rn
+        SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY loaded_at DESC, batch_id DESC, amount DESC NULLS LAST,
+                                  company_ein DESC NULLS LAST, service_date DESC NULLS LAST, claim_type DESC NULLS LAST) AS rn
         FROM claims
     ) WHERE rn = 1
 ),
