@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from coverlake.session import cut_lineage
 
 UNBOUNDED = Window.unboundedPreceding
-UNBOUNDED_AFTER = Window.unboundedFollowing
 
 
 def dense_positions(df: DataFrame, order: Sequence[str], name: str = "row_id",
@@ -54,32 +53,28 @@ def fill_nulls(df: DataFrame, value: str, position: str, keys: Sequence[str] = (
     ``forward`` takes the last earlier value, ``backward`` the next later one.
     ``position`` must be a dense integer order (see ``dense_positions``). Rows
     are processed in buckets of ``bucket_rows`` positions, so no window holds
-    more than one bucket of one key; a per-bucket summary carries values
-    across bucket borders.
+    more than one bucket of one key. One aggregate per (keys, bucket), taken
+    from the frame the window already partitioned, gives each bucket's edge
+    value; a window over those few rows carries values across bucket borders.
     """
     out = out or value
     forward = direction == "forward"
     part = list(keys) + ["_bk"]
     d = df.withColumn("_bk", F.floor(F.col(position) / F.lit(bucket_rows)))
+    present = F.col(value).isNotNull()
+    # Both directions use a growing frame (Spark updates it row by row); a
+    # frame that ends at the partition end would be re-aggregated for every row.
+    order = F.col(position).asc() if forward else F.col(position).desc()
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(UNBOUNDED, 0)
+    local = F.last(value, ignorenulls=True).over(w)
     if forward:
-        w = Window.partitionBy(*part).orderBy(position).rowsBetween(UNBOUNDED, 0)
-        local = F.last(value, ignorenulls=True).over(w)
-        edge = F.max_by(value, position)
+        edge = F.max_by(F.col(value), F.when(present, F.col(position)))
     else:
-        w = Window.partitionBy(*part).orderBy(position).rowsBetween(0, UNBOUNDED_AFTER)
-        local = F.first(value, ignorenulls=True).over(w)
-        edge = F.min_by(value, position)
+        edge = F.min_by(F.col(value), F.when(present, F.col(position)))
     d = d.withColumn("_local", local)
-    summary = d.filter(F.col(value).isNotNull()).groupBy(*part).agg(edge.alias("_edge"))
-    need = d.filter(F.col("_local").isNull()).select(*part).distinct()
-    # Needing rows sort before (forward) or after (backward) the summary of their own bucket.
-    need_rank, summary_rank = (0, 1) if forward else (1, 0)
-    both = (need.select(*part, F.lit(None).cast(df.schema[value].dataType).alias("_edge"),
-                        F.lit(need_rank).alias("_s"))
-            .unionByName(summary.withColumn("_s", F.lit(summary_rank))))
-    w2 = Window.partitionBy(*keys).orderBy("_bk", "_s")
-    carry = (F.last("_edge", ignorenulls=True).over(w2.rowsBetween(UNBOUNDED, -1)) if forward
-             else F.first("_edge", ignorenulls=True).over(w2.rowsBetween(1, UNBOUNDED_AFTER)))
-    carried = both.withColumn("_carry", carry).filter(F.col("_s") == need_rank).select(*part, "_carry")
+    per_bucket = d.groupBy(*part).agg(edge.alias("_edge"), F.max(F.col("_local").isNull()).alias("_needs"))
+    w2 = Window.partitionBy(*keys).orderBy(F.col("_bk").asc() if forward else F.col("_bk").desc())
+    carry = F.last("_edge", ignorenulls=True).over(w2.rowsBetween(UNBOUNDED, -1))
+    carried = per_bucket.withColumn("_carry", carry).filter("_needs").select(*part, "_carry")
     filled = d.join(carried, part, "left").withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
     return filled.drop("_bk", "_local", "_carry")
