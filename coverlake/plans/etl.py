@@ -75,8 +75,8 @@ def repair_and_fill(rows: DataFrame, lookup: DataFrame, run_keys: list[str] | No
 
 
 def attach_enrichment(rows: DataFrame, responses: DataFrame) -> DataFrame:
-    attrs = enrich.enrich_keys(rows, responses)
-    return enrich.attach_attributes(rows, attrs)
+    """Attributes of each row's employer: one join to the per-key first successful answer."""
+    return enrich.attach_attributes(rows, enrich.first_success(responses))
 
 
 def clean_rows(rows: DataFrame, lookup: DataFrame, responses: DataFrame, run_keys: list[str] | None = None,
