@@ -63,6 +63,7 @@ QUERIES = {
     "roster_mismatch_repaired": roster.roster_mismatch_repaired,
     "employer_dimension": roster.employer_dimension,
     "enrichment_failures": roster.enrichment_failures,
+    "coverage_at_hire": roster.coverage_at_hire,
     "null_counts": checks.null_counts,
     "exact_duplicate_rows": checks.exact_duplicate_rows,
     "orphan_eins": checks.orphan_eins,

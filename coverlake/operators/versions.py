@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlake.operators.sequence import dense_positions
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None, count_versions: str | None = None) -> DataFrame:
@@ -54,16 +56,24 @@ def change_history(df: DataFrame, key: str, order: Sequence[str], tracked: Seque
     """Type-2 history: a new version whenever a row's tracked values differ from the previous row of its key.
 
     Returns ``key, version, tracked..., valid_from, valid_to, is_current``.
+    Rows get a global dense sequence in ``(key, order)``; the previous row is
+    found by an equi-join on ``seq - 1``, which hashes uniformly, so a key
+    holding a large share of the rows is spread over all tasks. Versions are
+    numbered the same way.
     """
-    w = Window.partitionBy(key).orderBy(*order)
     cur = F.struct(*[F.col(c) for c in tracked])
-    prev = F.lag(cur).over(w)
-    flagged = df.select(key, *order, *tracked, F.col(valid_from).alias("valid_from"),
-                        F.when(prev.isNull() | ~prev.eqNullSafe(cur), 1).otherwise(0).alias("_chg"))
-    versions = flagged.filter(F.col("_chg") == 1)
-    wv = Window.partitionBy(key).orderBy(*order)
-    out = versions.select(
-        key, F.row_number().over(wv).cast("int").alias("version"), *tracked, "valid_from",
-        F.lead("valid_from").over(wv).alias("valid_to"),
-        F.lead(F.lit(1)).over(wv).isNull().alias("is_current"))
-    return out
+    rows = dense_positions(df.select(key, *order, *tracked, F.col(valid_from).alias("valid_from")),
+                           [key, *order], name="_seq")
+    prev = rows.select((F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_pkey"),
+                       F.struct(*[F.col(c) for c in tracked]).alias("_prev"))
+    flagged = rows.join(prev, "_seq", "left")
+    opens = (F.col("_pkey").isNull() | (F.col("_pkey") != F.col(key)) | ~F.col("_prev").eqNullSafe(cur))
+    versions = dense_positions(flagged.filter(opens).drop("_pkey", "_prev"), [key, "_seq"], name="_v")
+    first = versions.groupBy(key).agg(F.min("_v").alias("_v0"))
+    nxt = versions.select((F.col("_v") - 1).alias("_v"), F.col(key).alias("_nkey"),
+                          F.col("valid_from").alias("_next_from"))
+    out = versions.join(first, key).join(nxt, "_v", "left")
+    same = F.col("_nkey").isNotNull() & (F.col("_nkey") == F.col(key))
+    return out.select(
+        key, (F.col("_v") - F.col("_v0") + 1).cast("int").alias("version"), *tracked, "valid_from",
+        F.when(same, F.col("_next_from")).alias("valid_to"), (~same).alias("is_current"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.dates import parse_iso_date, strip_ws, utc_date
 from coverlake.functions.text import email_domain, empty_to_null
 from coverlake.operators import cleaning, enrich
+from coverlake.operators import intervals as iv
 from coverlake.operators.graph import connected_components
 from coverlake.operators.reconcile import reconcile_counts
 from coverlake.operators.versions import change_history, latest_per_key
@@ -128,3 +129,21 @@ def enrichment_failures(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.collect_set("status")).alias("statuses"),
         F.max(F.when(F.col("status") == 200, 1).otherwise(0)).alias("_ok"))
     return out.filter(F.col("_ok") == 0).select("company_ein", "attempts", "last_status", "statuses")
+
+
+def coverage_at_hire(spark: SparkSession, folder: str, plan_type: str = "Medical") -> DataFrame:
+    """Whether each current person's employer had a valid plan of ``plan_type`` on the hire date.
+
+    People are taken by their last row in file order, with the employer
+    repaired from the email domain; the check is a sweep over the employer's
+    plan start and end events, so no person is joined to every plan.
+    """
+    people = _current_people(spark, folder).withColumn("start_date", parse_iso_date("start_date"))
+    dated = people.filter(F.col("company_ein").isNotNull() & F.col("start_date").isNotNull())
+    points = dated.select("company_ein", F.lit(plan_type).alias("plan_type"), "start_date", "person_id")
+    valid = iv.valid_plans(read_table(spark, folder, "plans"))
+    active = iv.active_count_at(valid, points, iv.PLAN_KEYS, "start_date", start="start_date", end="end_date")
+    status = (F.when(F.col("active") > 0, "covered").when(F.col("key_has_interval"), "not covered on date")
+              .otherwise("no plan"))
+    return active.select("person_id", "company_ein", "start_date", F.col("active").alias("plans_in_force"),
+                         status.alias("status"))
