@@ -35,20 +35,21 @@ def load_feeds(spark: SparkSession, folder: str, store: str,
                names=("plans", "claims", "employees", "headcount_targets")) -> dict[str, DataFrame]:
     """Load each input as a named table, replacing the previous version.
 
-    An input that fails to read, or whose columns differ from the declared
-    schema, raises before anything is written, so the previous version stays.
+    Every input is checked first: one that fails to read, or whose columns
+    differ from the declared schema, raises before any table is written, so
+    all previous versions stay.
     Plan dates are normalised on the way in: an inverted or open period is kept
     as delivered and simply never counts as coverage.
     """
-    loaded = {}
     for name in names:
-        df = read_table(spark, folder, name)
         actual = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema.fieldNames()
         expected = SCHEMAS[name].fieldNames()
         if actual != expected:
             raise ValueError(f"{name}: columns {actual} differ from {expected}")
+    loaded = {}
+    for name in names:
         table = VersionedTable(spark, f"{store}/{name}", SCHEMAS[name])
-        table.replace(df)
+        table.replace(read_table(spark, folder, name))
         loaded[name] = table.read()
     return loaded
 
