@@ -46,6 +46,10 @@ class _Fs:
         return sorted(str(s.getPath().getName()) for s in self.fs.listStatus(self._Path(path)) if s.isDirectory())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _Fs(spark, path).exists(path)
+
+
 class VersionedTable:
     """A table stored as numbered, complete Parquet sub-folders.
 
