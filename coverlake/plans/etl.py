@@ -292,7 +292,17 @@ class EmployeeEtlJob:
         done = self.committed_batches()
         return [b for b in sorted(batch_ids) if b not in done]
 
-    def run(self, batch_rows: DataFrame, batch_id: int, stop_before_marks: bool = False) -> dict:
+    def _new_feed_rows(self, df: DataFrame | None, column: str, mark) -> tuple[int, object]:
+        """Rows of a plan or claim feed dated after its mark, and their greatest date."""
+        if df is None:
+            return 0, None
+        fresh = df if mark is None else df.filter(F.col(column) > F.lit(mark))
+        row = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(column).alias("mx")).first()
+        return row["n"], row["mx"]
+
+    def run(self, batch_rows: DataFrame, batch_id: int, stop_before_marks: bool = False,
+            plans: DataFrame | None = None, claims: DataFrame | None = None) -> dict:
+        """One run. ``plans`` and ``claims``, when given, only move their own marks."""
         marks = self.marks.load()
         mark = marks.get("employees")
         rows = cut_lineage(positioned_roster(batch_rows))
@@ -304,8 +314,10 @@ class EmployeeEtlJob:
             entering = rows
         entering = cut_lineage(entering)
         stats = entering.agg(F.count(F.lit(1)).alias("n"), F.max("start_date").alias("mx")).first()
+        new_plans, plans_max = self._new_feed_rows(plans, "start_date", marks.get("plans"))
+        new_claims, claims_max = self._new_feed_rows(claims, "service_date", marks.get("claims"))
         stored_before = self.clean.read()
-        if stats["n"] == 0:
+        if stats["n"] == 0 and new_plans == 0 and new_claims == 0:
             metrics = {"batch_id": batch_id, "rows_read": rows_read, "rows_in": 0, "errors": 0,
                        "rows_stored": stored_before.count()}
             self.metrics.append(self.spark.createDataFrame([metrics], METRICS_SCHEMA))
@@ -323,8 +335,10 @@ class EmployeeEtlJob:
             self.clean.append(clean.select(*OUTPUT).distinct().subtract(stored_before))
         if stop_before_marks:
             raise Interrupted(f"stopped after writing batch {batch_id}")
-        new_mark = max([m for m in (mark, stats["mx"]) if m is not None], default=None)
-        marks["employees"] = new_mark
+        for source, newest_day in (("employees", stats["mx"]), ("plans", plans_max), ("claims", claims_max)):
+            known = [m for m in (marks.get(source), newest_day) if m is not None]
+            if known:
+                marks[source] = max(known)
         self.marks.save(marks)
         metrics = {"batch_id": batch_id, "rows_read": rows_read, "rows_in": stats["n"],
                    "errors": self.spark.read.option("header", True).csv(self.errors_path).count(),
@@ -352,3 +366,15 @@ def etl_restart_recovery(spark: SparkSession, folder: str, stop_after: int | Non
     except Interrupted:
         pass
     return job.run_all(employees)
+
+
+def run_etl(spark: SparkSession, folder: str, state_dir: str, run_id: int = 0) -> dict:
+    """One run of the employee ETL over every feed of ``folder`` against the state in ``state_dir``.
+
+    Reads the employee, plan and claim feeds and both lookups with declared
+    schemas; a rerun with no new rows in any source writes nothing.
+    """
+    job = EmployeeEtlJob(spark, state_dir, read_table(spark, folder, "domain_lookup"),
+                         read_table(spark, folder, "enrich_responses"))
+    return job.run(read_table(spark, folder, "employees"), run_id,
+                   plans=read_table(spark, folder, "plans"), claims=read_table(spark, folder, "claims"))

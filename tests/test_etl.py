@@ -179,3 +179,18 @@ def test_batched_runs_equal_the_stepwise_job(spark, scratch):
     lost = {r["source_line"]: r["reason"] for r in etl.late_rows_lost(spark, folder).collect()}
     assert lost == {4: "not after mark", 6: "unparseable date", 8: "not after mark"}
     assert F is not None
+
+
+def test_run_etl_marks_all_sources_and_skips_a_rerun(spark, tiny_dir, scratch):
+    state = os.path.join(scratch, "state")
+    first = etl.run_etl(spark, tiny_dir, state, run_id=1)
+    assert first["rows_in"] == first["rows_read"] == first["rows_stored"]
+    job = etl.EmployeeEtlJob(spark, state, None, None)
+    marks = job.marks.load()
+    expected = {r["source"]: r["mark"] for r in etl.source_marks(spark, tiny_dir).collect()}
+    assert marks == expected
+    versions_before = sorted(os.listdir(os.path.join(state, "clean")))
+    second = etl.run_etl(spark, tiny_dir, state, run_id=2)
+    assert second["rows_in"] == 0 and second["rows_stored"] == first["rows_stored"]
+    assert sorted(os.listdir(os.path.join(state, "clean"))) == versions_before
+    assert job.marks.load() == expected
