@@ -41,19 +41,19 @@ def split_fields(line: Column) -> Column:
     return F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)
 
 
-def feed_lines(files: DataFrame) -> DataFrame:
+def feed_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per physical line: ``file_id, source, line_no, raw_line, fields, n_fields, blank`` plus the header.
 
     ``header`` is the list of raw header names and ``names`` their normalised forms.
     """
     header = split_fields(F.substring_index(F.col("body"), "\n", 1))
-    with_header = files.select("file_id", "source", header.alias("header"),
+    with_header = files.select("file_id", "source", *extra, header.alias("header"),
                                F.posexplode(F.split(F.col("body"), "\n", -1)).alias("_pos", "raw_line"))
     # The empty text after a final newline is a blank line, which every consumer ignores.
     lines = with_header
     fields = split_fields(F.col("raw_line"))
     return lines.select(
-        "file_id", "source", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "raw_line",
+        "file_id", "source", *extra, (F.col("_pos") + 1).cast("bigint").alias("line_no"), "raw_line",
         "header", F.transform("header", normalize_name).alias("names"), fields.alias("fields"),
         F.size(fields).alias("n_fields"),
         F.forall(fields, lambda x: x == F.lit("")).alias("blank"))
