@@ -14,11 +14,11 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_statement(name: str) -> str | None:
     """The DuckDB statement of query ``name``, or None when it has none."""
     path = _HERE / "sql" / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_statement_names() -> list[str]:
     return sorted(p.stem for p in (_HERE / "sql").glob("*.sql"))

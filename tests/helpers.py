@@ -1,3 +1,5 @@
+"""Builders of small made-up plan and claim tables."""
+
 import datetime as dt
 from decimal import Decimal
 

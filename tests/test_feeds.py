@@ -10,6 +10,7 @@ AT = dt.datetime(2023, 1, 1)
 
 
 def files(spark, bodies):
+    """Feed files built from made-up, partly malformed CSV bodies."""
     rows = [(i, src, f"file{i}.csv", AT, body) for i, (src, body) in enumerate(bodies, start=1)]
     return spark.createDataFrame(rows, SCHEMAS["feed_files"])
 

@@ -10,6 +10,7 @@ from coverlake.sources import files
 
 
 def write(folder, name, text):
+    """Write a made-up file (some deliberately malformed) for the test."""
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
         f.write(text)
