@@ -19,6 +19,24 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_tb: float = 100.0) -> dict[str, str]:
+    """Settings for a large cluster: many initial shuffle partitions that adaptive
+    execution coalesces to about 128 MB each, skewed join partitions split above
+    256 MB, and 256 MB file splits so a scan makes a few tasks per core.
+    """
+    target = max(total_cores * 4, int(input_tb * 1024 * 1024 / 256))
+    return {
+        "spark.sql.shuffle.partitions": str(min(target, 200_000)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "coverlake",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above."""
