@@ -57,3 +57,29 @@ def test_current_claims_upsert_is_idempotent_per_epoch(spark, scratch):
     assert [r["amount"] for r in table.read().collect()] == [Decimal("2.00")]
     assert [r["amount"] for r in table.read(upto=1).collect()] == [Decimal("1.00")]
     assert feed_stream(spark, scratch, "claims").isStreaming
+
+
+def test_new_arrivals_are_added_once(spark, scratch):
+    staging = os.path.join(scratch, "staging")
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(os.path.join(folder, "claims.parquet"))
+
+    def arrive(rows, name):
+        out = os.path.join(staging, name)
+        spark.createDataFrame(claim_rows(rows), SCHEMAS["claims"]).coalesce(1).write.parquet(out)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        os.link(os.path.join(out, part), os.path.join(folder, "claims.parquet", f"{name}.parquet"))
+
+    totals_state, current_state = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    arrive([(1, 0, 10, 1), (2, 1, 5, 1)], "load1")
+    sc.streaming_claim_daily_totals(spark, folder, totals_state)
+    sc.streaming_current_claims(spark, folder, current_state)
+    # The second load re-sends claim 1 with a new amount and claim 2 unchanged.
+    arrive([(1, 0, 12, 2), (3, 1, 7, 2), (2, 1, 5, 1)], "load2")
+    totals = sc.streaming_claim_daily_totals(spark, folder, totals_state)
+    assert sorted(map(tuple, totals.collect())) == [("E1", D0, 2, Decimal("22.00")),
+                                                    ("E1", D0 + dt.timedelta(days=1), 3, Decimal("17.00"))]
+    current = {r["claim_id"]: r for r in sc.streaming_current_claims(spark, folder, current_state).collect()}
+    assert (current[1]["amount"], current[1]["versions"]) == (Decimal("12.00"), 2)
+    assert (current[2]["amount"], current[2]["versions"]) == (Decimal("5.00"), 1)
+    assert current[3]["versions"] == 1
