@@ -305,7 +305,8 @@ class EmployeeEtlJob:
         """One run. ``plans`` and ``claims``, when given, only move their own marks."""
         marks = self.marks.load()
         mark = marks.get("employees")
-        rows = cut_lineage(positioned_roster(batch_rows))
+        # Positions are already materialised in the checkpoint folder; the rest reads them.
+        rows = positioned_roster(batch_rows)
         rows_read = rows.count()
         if mark is not None:
             low = mark - dt.timedelta(days=self.lookback_days)
