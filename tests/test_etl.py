@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from coverlake.operators import enrich
 from coverlake.plans import etl, roster
@@ -178,7 +177,6 @@ def test_batched_runs_equal_the_stepwise_job(spark, scratch):
     assert metrics == stored
     lost = {r["source_line"]: r["reason"] for r in etl.late_rows_lost(spark, folder).collect()}
     assert lost == {4: "not after mark", 6: "unparseable date", 8: "not after mark"}
-    assert F is not None
 
 
 def test_run_etl_marks_all_sources_and_skips_a_rerun(spark, tiny_dir, scratch):

@@ -1,7 +1,5 @@
 """Gap, stitch, segment and overlap semantics on small hand-made timelines."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,4 +91,3 @@ def test_attribution_prefers_latest_start(spark):
     active = iv.active_count_at(valid, points, iv.PLAN_KEYS, "service_date").select("service_date", "active")
     assert sorted(map(tuple, active.collect())) == [(day("01-15"), 1), (day("02-10"), 3), (day("03-10"), 1),
                                                     (day("04-10"), 0)]
-    assert dt.date(2023, 4, 10) == day("04-10")
