@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.operators.sequence import dense_positions
@@ -52,28 +52,46 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str | Sequence[str]) -> D
 
 
 def change_history(df: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str],
-                   valid_from: str) -> DataFrame:
+                   valid_from: str, bucket_rows: int = 1 << 20) -> DataFrame:
     """Type-2 history: a new version whenever a row's tracked values differ from the previous row of its key.
 
     Returns ``key, version, tracked..., valid_from, valid_to, is_current``.
-    Rows get a global dense sequence in ``(key, order)``; the previous row is
-    found by an equi-join on ``seq - 1``, which hashes uniformly, so a key
-    holding a large share of the rows is spread over all tasks. Versions are
-    numbered the same way.
+    Rows get a global dense sequence in ``(key, order)`` and are windowed
+    within ``(key, sequence bucket)``, so no window holds more than
+    ``bucket_rows`` rows even for a key with a large share of the data. Small
+    per-bucket summaries carry the previous row, the version count and the
+    next version's start across bucket borders.
     """
     cur = F.struct(*[F.col(c) for c in tracked])
     rows = dense_positions(df.select(key, *order, *tracked, F.col(valid_from).alias("valid_from")),
                            [key, *order], name="_seq")
-    prev = rows.select((F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_pkey"),
-                       F.struct(*[F.col(c) for c in tracked]).alias("_prev"))
-    flagged = rows.join(prev, "_seq", "left")
-    opens = (F.col("_pkey").isNull() | (F.col("_pkey") != F.col(key)) | ~F.col("_prev").eqNullSafe(cur))
-    versions = dense_positions(flagged.filter(opens).drop("_pkey", "_prev"), [key, "_seq"], name="_v")
-    first = versions.groupBy(key).agg(F.min("_v").alias("_v0"))
-    nxt = versions.select((F.col("_v") - 1).alias("_v"), F.col(key).alias("_nkey"),
-                          F.col("valid_from").alias("_next_from"))
-    out = versions.join(first, key).join(nxt, "_v", "left")
-    same = F.col("_nkey").isNotNull() & (F.col("_nkey") == F.col(key))
+    rows = rows.withColumn("_bk", F.floor(F.col("_seq") / F.lit(bucket_rows))).withColumn("_cur", cur)
+    part = [key, "_bk"]
+    w = Window.partitionBy(*part).orderBy("_seq")
+    by_bucket = Window.partitionBy(key).orderBy("_bk")
+
+    # The previous row: inside the bucket, or the last row of the key's previous bucket.
+    rows = rows.withColumn("_local_prev", F.lag("_cur").over(w))
+    last = rows.groupBy(*part).agg(F.max_by("_cur", "_seq").alias("_last"))
+    carry_prev = last.select(*part, F.lag("_last").over(by_bucket).alias("_carry_prev"))
+    rows = rows.join(carry_prev, part)
+    prev = F.when(F.col("_local_prev").isNull(), F.col("_carry_prev")).otherwise(F.col("_local_prev"))
+    versions = rows.filter(prev.isNull() | ~prev.eqNullSafe(F.col("_cur")))
+
+    # Number versions and find the next version's start, again bucket by bucket.
+    versions = (versions.withColumn("_rank", F.row_number().over(w))
+                .withColumn("_next_local", F.lead("valid_from").over(w)))
+    per_bucket = versions.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"),
+                                             F.min_by("valid_from", "_seq").alias("_first_from"))
+    carry = per_bucket.select(
+        *part, F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0)).alias("_before"),
+        F.lead("_first_from").over(by_bucket).alias("_next_bucket_from"),
+        F.lead(F.lit(1)).over(by_bucket).isNotNull().alias("_later_bucket"))
+    out = versions.join(carry, part)
+    has_next_local = F.lead(F.lit(1)).over(w).isNotNull()
+    out = out.withColumn("_has_next_local", has_next_local)
     return out.select(
-        key, (F.col("_v") - F.col("_v0") + 1).cast("int").alias("version"), *tracked, "valid_from",
-        F.when(same, F.col("_next_from")).alias("valid_to"), (~same).alias("is_current"))
+        key, (F.col("_before") + F.col("_rank")).cast("int").alias("version"), *tracked, "valid_from",
+        F.when(F.col("_has_next_local"), F.col("_next_local")).otherwise(F.col("_next_bucket_from")).alias("valid_to"),
+        ~(F.col("_has_next_local") | F.col("_later_bucket")).alias("is_current"))

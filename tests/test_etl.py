@@ -192,3 +192,14 @@ def test_run_etl_marks_all_sources_and_skips_a_rerun(spark, tiny_dir, scratch):
     assert second["rows_in"] == 0 and second["rows_stored"] == first["rows_stored"]
     assert sorted(os.listdir(os.path.join(state, "clean"))) == versions_before
     assert job.marks.load() == expected
+
+
+def test_history_is_the_same_across_bucket_borders(spark, tiny_dir):
+    from coverlake.operators.versions import change_history
+    from coverlake.sources.tables import read_table
+    emp = read_table(spark, tiny_dir, "employees")
+    tracked = ["full_name", "title", "email", "company_ein", "start_date"]
+    order = ["batch_id", "source_file", "source_line"]
+    whole = change_history(emp, "person_id", order, tracked, "loaded_at")
+    split = change_history(emp, "person_id", order, tracked, "loaded_at", bucket_rows=3)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
