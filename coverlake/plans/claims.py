@@ -133,8 +133,9 @@ def claim_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def partition_skew_report(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Employer keys (NULL included) holding at least ``min_share`` of all claim rows."""
     claims = read_table(spark, folder, "claims")
-    total = claims.select(F.count(F.lit(1))).scalar()
     per_key = claims.groupBy("company_ein").agg(F.count(F.lit(1)).alias("row_count"))
+    # The total is the sum of the per-key counts, so the claims are scanned once.
+    total = per_key.select(F.sum("row_count")).scalar()
     heavy = per_key.withColumn("share", (F.col("row_count") / total).cast("double")).filter(F.col("share") >= min_share)
     # At most 1/min_share rows remain, so one ordered window ranks them.
     return heavy.select("company_ein", "row_count", "share",
