@@ -44,18 +44,24 @@ def approx_distinct_emails(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 
 def misra_gries(counters: int):
-    """Per-partition heavy-hitter summary: at most ``counters`` keys, each count under by at most n/(counters+1)."""
+    """Per-partition heavy-hitter summary: at most ``counters`` keys, each count under by at most n/(counters+1).
+
+    Each partition also emits one row with a NULL key holding the number of
+    rows it read, so the total comes from the same pass.
+    """
     def summarise(batches):
         totals = None
+        seen = 0
         for pdf in batches:
+            seen += len(pdf)
             counts = pdf["key"].value_counts()
             totals = counts if totals is None else totals.add(counts, fill_value=0)
             if len(totals) > 4 * counters:
                 totals = _reduce(totals, counters)
-        if totals is None or totals.empty:
-            return
-        totals = _reduce(totals, counters)
-        yield pd.DataFrame({"key": totals.index.astype(str), "count": totals.values.astype("int64")})
+        if totals is not None and not totals.empty:
+            totals = _reduce(totals, counters)
+            yield pd.DataFrame({"key": totals.index.astype(str), "count": totals.values.astype("int64")})
+        yield pd.DataFrame({"key": pd.Series([None], dtype=object), "count": pd.Series([seen], dtype="int64")})
     return summarise
 
 
@@ -80,9 +86,9 @@ def heavy_hitter_companies(spark: SparkSession, folder: str, min_share: float =
     keys = read_table(spark, folder, "claims").select(F.col("company_ein").alias("key")).filter(F.col("key").isNotNull())
     summaries = keys.mapInPandas(misra_gries(counters), "key string, count long")
     merged = summaries.groupBy("key").agg(F.sum("count").alias("est_rows"))
-    total = keys.select(F.count(F.lit(1))).scalar()
-    return merged.filter(F.col("est_rows") >= total * (0.75 * min_share)).select(
-        F.col("key").alias("company_ein"), F.col("est_rows").cast("bigint").alias("est_rows"))
+    total = merged.filter(F.col("key").isNull()).select(F.sum("est_rows")).scalar()
+    heavy = merged.filter(F.col("key").isNotNull() & (F.col("est_rows") >= total * (0.75 * min_share)))
+    return heavy.select(F.col("key").alias("company_ein"), F.col("est_rows").cast("bigint").alias("est_rows"))
 
 
 def claims_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
