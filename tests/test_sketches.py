@@ -105,3 +105,21 @@ def test_employer_prediction_held_out_accuracy(spark, sf_dir):
     covered = scored.count() / max(held.count(), 1)
     accuracy = scored.filter(F.col("predicted_ein") == F.col("truth")).count() / max(scored.count(), 1)
     assert covered > 0.5 and accuracy > 0.8
+
+
+def test_forecast_matches_a_numpy_fit(spark, tiny_dir):
+    from coverlake.operators.versions import current_claims
+    got = {r["company_ein"]: r for r in sketches.claim_cost_forecast(spark, tiny_dir).collect()}
+    cur = current_claims(read_table(spark, tiny_dir, "claims")).filter(
+        "company_ein IS NOT NULL AND service_date IS NOT NULL").toPandas()
+    cur["month"] = pd.to_datetime(cur["service_date"]).dt.to_period("M")
+    cur["amount"] = cur["amount"].astype(float).fillna(0.0)
+    for ein, grp in list(cur.groupby("company_ein"))[:15]:
+        monthly = grp.groupby("month")["amount"].sum()
+        months = pd.period_range(monthly.index.min(), monthly.index.max(), freq="M")
+        y = monthly.reindex(months, fill_value=0.0).to_numpy()
+        t = np.arange(len(y), dtype=float)
+        b, a = np.polyfit(t, y, 1) if len(y) > 1 else (0.0, y[0])
+        ahead = sum(max(a + b * (t[-1] + k), 0.0) for k in (1, 2, 3))
+        assert math.isclose(got[ein]["forecast_90d_cost"], round(ahead, 2), rel_tol=1e-6, abs_tol=0.02)
+        assert got[ein]["history_months"] == len(y)
