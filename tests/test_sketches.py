@@ -123,3 +123,14 @@ def test_forecast_matches_a_numpy_fit(spark, tiny_dir):
         ahead = sum(max(a + b * (t[-1] + k), 0.0) for k in (1, 2, 3))
         assert math.isclose(got[ein]["forecast_90d_cost"], round(ahead, 2), rel_tol=1e-6, abs_tol=0.02)
         assert got[ein]["history_months"] == len(y)
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    from coverlake.operators.graph import connected_components
+    # Made-up chain: person i shares one email with person i + 1, for 300 people, plus two loners.
+    links = [(i, f"e{i}@x.example") for i in range(300)] + [(i + 1, f"e{i}@x.example") for i in range(299)]
+    links += [(1000, "solo@x.example"), (1001, None)]
+    df = spark.createDataFrame(links, "person_id long, email string")
+    got = {r["person_id"]: r["component"] for r in connected_components(df, "person_id", "email").collect()}
+    assert all(got[i] == 0 for i in range(300))
+    assert got[1000] == 1000 and got[1001] == 1001
