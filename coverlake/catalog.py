@@ -64,6 +64,7 @@ QUERIES = {
     "employer_dimension": roster.employer_dimension,
     "enrichment_failures": roster.enrichment_failures,
     "coverage_at_hire": roster.coverage_at_hire,
+    "notes_field_catalog": roster.notes_field_catalog,
     "null_counts": checks.null_counts,
     "exact_duplicate_rows": checks.exact_duplicate_rows,
     "orphan_eins": checks.orphan_eins,

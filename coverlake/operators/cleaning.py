@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.functions.dates import strip_ws
@@ -116,6 +116,32 @@ def note_value(pairs: Column, key: str) -> Column:
     return F.get(F.filter(pairs, lambda x: x.getField("k") == F.lit(key)), 0).getField("v")
 
 
+def note_key_catalog(df: DataFrame, line_keys: list[str], notes: str = "notes", examples: int = 3) -> DataFrame:
+    """One row per notes key: lines and people carrying it, its distinct values and a few examples.
+
+    ``df`` holds one row per line (``line_keys`` plus ``person_id``). A key
+    repeated on a line counts once, with its first value, as in
+    :func:`notes_fields`; ``repeated_lines`` counts the lines that repeat it.
+    ``example_values`` are the ``examples`` least distinct values; the
+    row-number filter lets Spark keep only the top rows of each partition
+    before the shuffle, so a key with many values does not land whole in one task.
+    """
+    pairs = df.select(*line_keys, "person_id", F.posexplode(note_pairs(notes)).alias("_pos", "_pair"))
+    per_line = pairs.groupBy(*line_keys, "person_id", F.col("_pair.k").alias("key")).agg(
+        F.min_by(F.col("_pair.v"), F.col("_pos")).alias("value"), F.count(F.lit(1)).alias("_n"))
+    stats = per_line.groupBy("key").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.countDistinct("person_id").alias("person_count"),
+        F.countDistinct("value").alias("value_count"),
+        F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_lines"))
+    ranked = per_line.select("key", "value").distinct().withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("key").orderBy("value")))
+    shown = ranked.filter(F.col("_rank") <= examples).groupBy("key").agg(
+        F.sort_array(F.collect_list("value")).alias("example_values"))
+    return stats.join(shown, "key").select(
+        "key", "line_count", "person_count", "value_count", "repeated_lines", "example_values")
+
+
 def notes_fields(df: DataFrame, notes: str = "notes") -> DataFrame:
     pairs = note_pairs(notes)
     d = df.withColumn("_pairs", pairs)

@@ -44,6 +44,15 @@ def notes_fields(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.notes_fields(_lines(spark, folder))
 
 
+def notes_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key found in the roster notes with its line, person and value counts and example values.
+
+    Shows which fields the free text carries beyond the ones already
+    extracted, and how consistently they are written.
+    """
+    return cleaning.note_key_catalog(_lines(spark, folder), ["source_file", "source_line"])
+
+
 def employee_standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Standard forms of email, employer ID and title for every delivered line."""
     return cleaning.standardize_roster(_lines(spark, folder))

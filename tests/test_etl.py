@@ -203,3 +203,22 @@ def test_history_is_the_same_across_bucket_borders(spark, tiny_dir):
     whole = change_history(emp, "person_id", order, tracked, "loaded_at")
     split = change_history(emp, "person_id", order, tracked, "loaded_at", bucket_rows=3)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_notes_key_catalog_counts_first_pairs(spark):
+    from coverlake.operators.cleaning import note_key_catalog, notes_fields
+    rows = [("f1", 2, 1, "dept: HR; loc=HQ | dept: Ops"),
+            ("f1", 3, 2, "Dept=Ops|no separator here| ft : YES "),
+            ("f2", 2, 1, None),
+            ("f2", 3, 3, "dept:Fleet;dept:Fleet;dept: Admin; : bare value"),
+            ("f2", 4, 4, "")]
+    df = spark.createDataFrame(rows, "source_file string, source_line long, person_id long, notes string")
+    got = {r["key"]: r.asDict() for r in note_key_catalog(df, ["source_file", "source_line"], examples=2).collect()}
+    assert set(got) == {"dept", "loc", "ft", ""}
+    dept = got["dept"]
+    assert (dept["line_count"], dept["person_count"], dept["value_count"], dept["repeated_lines"]) == (3, 3, 3, 2)
+    assert dept["example_values"] == ["Fleet", "HR"]
+    assert got["ft"]["example_values"] == ["YES"]
+    assert got[""]["example_values"] == ["bare value"]
+    first = {(r["source_file"], r["source_line"]): r["dept"] for r in notes_fields(df).collect()}
+    assert first[("f1", 2)] == "HR" and first[("f2", 3)] == "Fleet"
