@@ -4,16 +4,17 @@ repaired headcounts and the employer dimension."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverlake.functions.dates import parse_iso_date, strip_ws, utc_date
+from coverlake.functions.dates import month_start, parse_iso_date, strip_ws, utc_date
 from coverlake.functions.text import email_domain, empty_to_null
 from coverlake.operators import cleaning, enrich
 from coverlake.operators import intervals as iv
+from coverlake.operators import timeseries as ts
 from coverlake.operators.graph import connected_components
 from coverlake.operators.reconcile import reconcile_counts
-from coverlake.operators.versions import change_history, latest_per_key
+from coverlake.operators.versions import change_history, current_claims, latest_per_key
 from coverlake.sources.tables import read_table
 
 FILE_ORDER = ["batch_id", "source_file", "source_line"]
@@ -156,3 +157,45 @@ def coverage_at_hire(spark: SparkSession, folder: str, plan_type: str = "Medical
               .otherwise("no plan"))
     return active.select("person_id", "company_ein", "start_date", F.col("active").alias("plans_in_force"),
                          status.alias("status"))
+
+
+def claims_per_covered_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim cost per covered employee-month, per company and plan type.
+
+    A covered month is a calendar month in which a valid plan of the type is
+    in force on at least one day. Its members are the company's current
+    people (employer repaired from the email domain) hired on or before the
+    month's last day; months without members are left out. Claims are the
+    current versions of that type serviced in a covered month.
+
+    Members per month are a running sum of hires per company over the months
+    it has hires or coverage in, so the window is bounded by the calendar and
+    no person is paired with months; claims are totalled per company, type
+    and month before they meet the coverage months.
+    """
+    plans = iv.valid_plans(read_table(spark, folder, "plans"))
+    covered = plans.select("company_ein", "plan_type", F.explode(F.sequence(
+        month_start("start_date"), month_start("end_date"), F.expr("INTERVAL 1 MONTH"))).alias("month")).distinct()
+
+    people = _current_people(spark, folder).withColumn("hired", parse_iso_date("start_date"))
+    hires = (people.filter(F.col("company_ein").isNotNull() & F.col("hired").isNotNull())
+             .groupBy("company_ein", month_start("hired").alias("month")).agg(F.count(F.lit(1)).alias("hires")))
+    calendar = covered.select("company_ein", "month", F.lit(0).cast("bigint").alias("hires"))
+    by_month = hires.unionByName(calendar).groupBy("company_ein", "month").agg(F.sum("hires").alias("hires"))
+    running = Window.partitionBy("company_ein").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    members = by_month.select("company_ein", "month", F.sum("hires").over(running).alias("members"))
+    counted = covered.join(members, ["company_ein", "month"]).filter(F.col("members") > 0)
+
+    cur = current_claims(read_table(spark, folder, "claims")).filter(
+        F.col("company_ein").isNotNull() & F.col("claim_type").isNotNull() & F.col("service_date").isNotNull())
+    monthly = cur.groupBy("company_ein", F.col("claim_type").alias("plan_type"),
+                          month_start("service_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("amount"))
+    joined = counted.join(monthly, ["company_ein", "plan_type", "month"], "left")
+    out = joined.groupBy("company_ein", "plan_type").agg(
+        F.count(F.lit(1)).alias("covered_months"),
+        F.sum("members").cast("bigint").alias("member_months"),
+        F.coalesce(F.sum("claims"), F.lit(0)).cast("bigint").alias("claim_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(ts.MONEY_SUM).alias("total_amount"))
+    return out.withColumn("cost_per_member_month",
+                          F.col("total_amount").cast("double") / F.col("member_months").cast("double"))
