@@ -66,6 +66,7 @@ QUERIES = {
     "coverage_at_hire": roster.coverage_at_hire,
     "notes_field_catalog": roster.notes_field_catalog,
     "claims_per_covered_member": roster.claims_per_covered_member,
+    "covered_member_months": roster.covered_member_months,
     "null_counts": checks.null_counts,
     "exact_duplicate_rows": checks.exact_duplicate_rows,
     "orphan_eins": checks.orphan_eins,

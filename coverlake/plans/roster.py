@@ -159,14 +159,14 @@ def coverage_at_hire(spark: SparkSession, folder: str, plan_type: str = "Medical
                          status.alias("status"))
 
 
-def claims_per_covered_member(spark: SparkSession, folder: str) -> DataFrame:
-    """Claim cost per covered employee-month, per company and plan type.
+def covered_member_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, claims and cost per company, plan type and covered month.
 
     A covered month is a calendar month in which a valid plan of the type is
     in force on at least one day. Its members are the company's current
     people (employer repaired from the email domain) hired on or before the
     month's last day; months without members are left out. Claims are the
-    current versions of that type serviced in a covered month.
+    current versions of that type serviced in the month.
 
     Members per month are a running sum of hires per company over the months
     it has hires or coverage in, so the window is bounded by the calendar and
@@ -183,19 +183,34 @@ def claims_per_covered_member(spark: SparkSession, folder: str) -> DataFrame:
     calendar = covered.select("company_ein", "month", F.lit(0).cast("bigint").alias("hires"))
     by_month = hires.unionByName(calendar).groupBy("company_ein", "month").agg(F.sum("hires").alias("hires"))
     running = Window.partitionBy("company_ein").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    members = by_month.select("company_ein", "month", F.sum("hires").over(running).alias("members"))
+    members = by_month.select("company_ein", "month", F.sum("hires").over(running).cast("bigint").alias("members"))
     counted = covered.join(members, ["company_ein", "month"]).filter(F.col("members") > 0)
 
     cur = current_claims(read_table(spark, folder, "claims")).filter(
         F.col("company_ein").isNotNull() & F.col("claim_type").isNotNull() & F.col("service_date").isNotNull())
     monthly = cur.groupBy("company_ein", F.col("claim_type").alias("plan_type"),
                           month_start("service_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("amount"))
+        F.count(F.lit(1)).alias("claim_count"), F.sum("amount").cast(ts.MONEY_SUM).alias("total_amount"))
     joined = counted.join(monthly, ["company_ein", "plan_type", "month"], "left")
-    out = joined.groupBy("company_ein", "plan_type").agg(
+    return joined.select(
+        "company_ein", "plan_type", "month", "members",
+        F.coalesce(F.col("claim_count"), F.lit(0)).alias("claim_count"),
+        F.coalesce(F.col("total_amount"), F.lit(0).cast(ts.MONEY_SUM)).alias("total_amount"),
+        (F.coalesce(F.col("total_amount"), F.lit(0)).cast("double") / F.col("members").cast("double"))
+        .alias("cost_per_member"))
+
+
+def claims_per_covered_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim cost per covered employee-month, per company and plan type, over every covered month.
+
+    The monthly rows of :func:`covered_member_months` summed per company and
+    plan type; the cost is the total divided by the member-months.
+    """
+    monthly = covered_member_months(spark, folder)
+    out = monthly.groupBy("company_ein", "plan_type").agg(
         F.count(F.lit(1)).alias("covered_months"),
         F.sum("members").cast("bigint").alias("member_months"),
-        F.coalesce(F.sum("claims"), F.lit(0)).cast("bigint").alias("claim_count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(ts.MONEY_SUM).alias("total_amount"))
+        F.sum("claim_count").cast("bigint").alias("claim_count"),
+        F.sum("total_amount").cast(ts.MONEY_SUM).alias("total_amount"))
     return out.withColumn("cost_per_member_month",
                           F.col("total_amount").cast("double") / F.col("member_months").cast("double"))
