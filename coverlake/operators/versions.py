@@ -95,3 +95,19 @@ def change_history(df: DataFrame, key: str, order: Sequence[str], tracked: Seque
         key, (F.col("_before") + F.col("_rank")).cast("int").alias("version"), *tracked, "valid_from",
         F.when(F.col("_has_next_local"), F.col("_next_local")).otherwise(F.col("_next_bucket_from")).alias("valid_to"),
         ~(F.col("_has_next_local") | F.col("_later_bucket")).alias("is_current"))
+
+
+def not_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``new`` that are not in ``stored``, compared on every column.
+
+    A stored row equal to a new row has the same row hash, so only stored rows
+    whose hash occurs in the batch take part in the exact comparison. The
+    batch's hashes are the small side of a semi join, which adaptive
+    execution broadcasts when they are measured to be small; the stored
+    table is then scanned but not shuffled.
+    """
+    cols = new.columns
+    row_hash = F.xxhash64(*cols)
+    hashes = new.select(row_hash.alias("_h")).distinct()
+    candidates = stored.select(*cols).withColumn("_h", row_hash).join(hashes, "_h", "left_semi").drop("_h")
+    return new.subtract(candidates)

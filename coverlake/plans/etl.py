@@ -24,7 +24,7 @@ from coverlake.functions.dates import parse_iso_date
 from coverlake.operators import cleaning, enrich
 from coverlake.operators.quality import column_profile, rule_failures, rule_flags
 from coverlake.operators.sequence import dense_positions, fill_nulls
-from coverlake.operators.versions import latest_per_key
+from coverlake.operators.versions import latest_per_key, not_stored
 from coverlake.session import cut_lineage, scratch_path
 from coverlake.sources.sinks import MarkStore, VersionedTable, write_csv_report
 from coverlake.sources.tables import read_table
@@ -261,22 +261,6 @@ class Interrupted(RuntimeError):
     """Raised by a run told to stop between its data write and its mark save."""
 
 
-def _not_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``new`` that are not in ``stored``, compared on every column.
-
-    A stored row equal to a new row has the same row hash, so only stored rows
-    whose hash occurs in the batch take part in the exact comparison. The
-    batch's hashes are the small side of a semi join, which adaptive
-    execution broadcasts when they are measured to be small; the stored
-    table is then scanned but not shuffled.
-    """
-    cols = new.columns
-    row_hash = F.xxhash64(*cols)
-    hashes = new.select(row_hash.alias("_h")).distinct()
-    candidates = stored.select(*cols).withColumn("_h", row_hash).join(hashes, "_h", "left_semi").drop("_h")
-    return new.subtract(candidates)
-
-
 class EmployeeEtlJob:
     """Batched employee ETL with stored state in ``state_dir``.
 
@@ -349,7 +333,7 @@ class EmployeeEtlJob:
                 .unionByName(newest.select(*OUTPUT))
             self.clean.replace(merged)
         else:
-            self.clean.append(_not_stored(clean.select(*OUTPUT).distinct(), stored_before))
+            self.clean.append(not_stored(clean.select(*OUTPUT).distinct(), stored_before))
         if stop_before_marks:
             raise Interrupted(f"stopped after writing batch {batch_id}")
         for source, newest_day in (("employees", stats["mx"]), ("plans", plans_max), ("claims", claims_max)):

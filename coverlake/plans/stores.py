@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.dates import month_start, utc_date
-from coverlake.operators.versions import current_claims, upsert
+from coverlake.operators.versions import current_claims, not_stored, upsert
 from coverlake.session import cut_lineage
 from coverlake.sources.sinks import VersionedTable, path_exists
 from coverlake.sources.tables import SCHEMAS
@@ -32,7 +32,7 @@ class ClaimStore:
     def merge(self, load: DataFrame) -> DataFrame:
         """Merge one load; returns the recomputed current rows of the claims it touched."""
         seen = self.deliveries.read()
-        fresh = cut_lineage(load.select(*SCHEMAS["claims"].fieldNames()).distinct().subtract(seen))
+        fresh = cut_lineage(not_stored(load.select(*SCHEMAS["claims"].fieldNames()).distinct(), seen))
         touched = fresh.select("claim_id").distinct()
         history = seen.join(touched, "claim_id", "left_semi").unionByName(fresh)
         changed = cut_lineage(current_claims(history))

@@ -225,9 +225,9 @@ def test_notes_key_catalog_counts_first_pairs(spark):
 
 
 def test_append_compares_whole_rows_including_nulls(spark):
-    from coverlake.plans.etl import _not_stored
+    from coverlake.operators.versions import not_stored
     schema = "a long, b string, c date"
     stored = spark.createDataFrame([(1, None, None), (2, "x", None), (3, "y", dt.date(2023, 1, 1))], schema)
     new = spark.createDataFrame([(1, None, None), (2, "x", dt.date(2023, 1, 1)), (4, None, None)], schema)
-    got = sorted(tuple(r) for r in _not_stored(new, stored).collect())
+    got = sorted(tuple(r) for r in not_stored(new, stored).collect())
     assert got == [(2, "x", dt.date(2023, 1, 1)), (4, None, None)]
