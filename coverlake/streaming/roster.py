@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.operators.quality import rule_failures
+from coverlake.operators.versions import not_stored
 from coverlake.plans.etl import CLEAN_SCHEMA, ERROR_SCHEMA, OUTPUT, batched_entry, clean_rows
 from coverlake.session import scratch_path
 from coverlake.sources.sinks import VersionedTable
@@ -25,7 +26,7 @@ def stream_roster(employees: DataFrame, lookup: DataFrame, responses: DataFrame,
         runs = clean_rows(entry, lookup, responses, run_keys=["batch_id"])
         errors.commit(version, rule_failures(entry).select("row_id", "field", "error_reason"))
         stored = clean.read(upto=version - 1)
-        clean.commit(version, runs.select(*OUTPUT).distinct().subtract(stored), append=True)
+        clean.commit(version, not_stored(runs.select(*OUTPUT).distinct(), stored), append=True)
 
     run_to_end(employees.writeStream.foreachBatch(process), checkpoint)
 
