@@ -56,3 +56,50 @@ def test_money_sums_are_exact(spark):
     rows = [(0, "0.10")] * 3 + [(95, "0.95")]
     daily = ts.daily_totals(claims(spark, [(o, Decimal(a)) for o, a in rows])).collect()
     assert sorted(r["daily_cost"] for r in daily) == [Decimal("0.30"), Decimal("0.95")]
+
+
+def test_member_months_on_hand_made_feeds(spark, scratch):
+    # Made-up feeds for the test: one company with Medical and Dental plans and a handful of people and claims.
+    import datetime as dt
+    import os
+
+    from coverlake.plans import roster
+    from coverlake.sources.tables import SCHEMAS
+
+    a, b = "10-0000001", "10-0000002"
+    at = dt.datetime(2023, 6, 1)
+    d = dt.date
+    plans = [(a, "Medical", "C1", d(2023, 1, 15), d(2023, 3, 10), 1, at),
+             (a, "Dental", "C2", d(2023, 2, 1), d(2023, 2, 28), 1, at),
+             (a, "Vision", "C3", d(2023, 5, 1), d(2023, 4, 1), 1, at),
+             (a, "Vision", "C3", d(2023, 5, 1), None, 1, at)]
+    people = [(1, "P One", None, "p1@b.example", a, "2022-12-01", None, 1, "r1.csv", 2, at),
+              (2, "P Two", None, "p2@a.example", None, "2023-02-20", None, 1, "r1.csv", 3, at),
+              (3, "P Three", None, "p3@b.example", a, "not a date", None, 1, "r1.csv", 4, at),
+              (4, "P Four", None, "p4@b.example", a, "2023-01-05", None, 1, "r1.csv", 5, at),
+              (4, "P Four", None, "p4@b.example", a, "2023-03-31", None, 2, "r2.csv", 2, at),
+              (5, "P Five", None, "p5@b.example", b, "2023-01-01", None, 2, "r2.csv", 3, at)]
+    t1, t2 = dt.datetime(2023, 5, 1), dt.datetime(2023, 5, 2)
+    claims = [(1, a, d(2023, 1, 20), Decimal("100.00"), "Medical", 1, t1),
+              (1, a, d(2023, 1, 20), Decimal("100.00"), "Medical", 1, t1),
+              (2, a, d(2023, 2, 10), Decimal("50.00"), "Medical", 1, t1),
+              (2, a, d(2023, 2, 10), Decimal("80.00"), "Medical", 2, t2),
+              (3, a, d(2023, 4, 2), Decimal("999.00"), "Medical", 1, t1),
+              (4, a, d(2023, 2, 5), Decimal("-20.00"), "Dental", 1, t1),
+              (5, a, d(2023, 3, 5), Decimal("30.00"), "medical", 1, t1),
+              (6, None, d(2023, 2, 5), Decimal("10.00"), "Medical", 1, t1)]
+    for name, rows in (("plans", plans), ("employees", people), ("claims", claims),
+                       ("domain_lookup", [("a.example", a)])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+
+    monthly = {(r["plan_type"], r["month"]): (r["members"], r["claim_count"], r["total_amount"], r["cost_per_member"])
+               for r in roster.covered_member_months(spark, scratch).collect()}
+    assert monthly == {
+        ("Medical", d(2023, 1, 1)): (1, 1, Decimal("100.00"), 100.0),
+        ("Medical", d(2023, 2, 1)): (2, 1, Decimal("80.00"), 40.0),
+        ("Medical", d(2023, 3, 1)): (3, 0, Decimal("0.00"), 0.0),
+        ("Dental", d(2023, 2, 1)): (2, 1, Decimal("-20.00"), -10.0)}
+    totals = {r["plan_type"]: (r["covered_months"], r["member_months"], r["claim_count"], r["total_amount"],
+                               r["cost_per_member_month"])
+              for r in roster.claims_per_covered_member(spark, scratch).collect()}
+    assert totals == {"Medical": (3, 6, 2, Decimal("180.00"), 30.0), "Dental": (1, 2, 1, Decimal("-20.00"), -10.0)}
