@@ -30,3 +30,18 @@ def test_filters_reach_the_scan(spark, tiny_dir):
 def test_roster_report_has_no_python(spark, tiny_dir):
     text = plan_text(reports.roster_mismatch(spark, tiny_dir))
     assert "Python" not in text
+
+
+def test_new_rows_meet_the_store_in_a_broadcast_semi_join(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from coverlake.operators.versions import not_stored
+    from coverlake.sources.tables import read_table
+    claims = read_table(spark, tiny_dir, "claims")
+    new = claims.filter(F.col("batch_id") == 1).distinct()
+    text = plan_text(not_stored(new, claims.filter(F.col("batch_id") > 1)))
+    semi_line = next(line for line in text.splitlines() if "LeftSemi" in line)
+    assert "BroadcastHashJoin" in semi_line and "BuildRight" in semi_line
+    semi = text[text.index("LeftSemi"):]
+    store_side = semi.split("BroadcastExchange")[0]
+    assert "Exchange" not in store_side
