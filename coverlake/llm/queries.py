@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.llm import mixing, quality_rules
-from coverlake.llm.tables import table
+from coverlake.llm import mixing, quality_model, quality_rules, tokens, toxicity
+from coverlake.llm.tables import crc_bucket, table
+from coverlake.llm.tokens import default_tokenizer
+from coverlake.session import scratch_path
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +20,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
     plan = mixing.plan_mix(table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def token_index(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as coded token ids, read them back, and return each document's place and checksum.
+
+    ``tokenizer`` is a ``tokenizers`` file; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+    """
+    path = scratch_path(spark, "tokens")
+    tokens.write_tokens(table(spark, folder, "documents"), path, tokenizer or default_tokenizer())
+    return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned quality score for every document; every third labelled row is held out from learning."""
+    docs = table(spark, folder, "documents")
+    model = quality_model.fit(docs, table(spark, folder, "labels"), lambda doc_id: crc_bucket(doc_id, 3) != 1)
+    scored = docs.select("doc_id", (crc_bucket(F.col("doc_id"), 3) == 1).alias("held_out"),
+                         quality_model.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; every fifth labelled row is held out from learning."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit(docs, table(spark, folder, "labels"), lambda doc_id: crc_bucket(doc_id, 5) != 0)
+    scored = docs.select("doc_id", (crc_bucket(F.col("doc_id"), 5) == 0).alias("held_out"),
+                         toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
