@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.llm import mixing, quality_model, quality_rules, tokens, toxicity
+from coverlake.llm.repeated_passages import remove_repeated_passages
+from coverlake.llm.repeated_strings import remove_repeated_strings
 from coverlake.llm.tables import crc_bucket, table
 from coverlake.llm.tokens import default_tokenizer
 from coverlake.session import scratch_path
@@ -29,7 +31,7 @@ def token_index(spark: SparkSession, folder: str, tokenizer: str | None = None)
     """
     path = scratch_path(spark, "tokens")
     tokens.write_tokens(table(spark, folder, "documents"), path, tokenizer or default_tokenizer())
-    return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return tokens.read_tokens(spark, path, checksum=True).withColumnRenamed("ids", "ids_crc32")
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +50,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", (crc_bucket(F.col("doc_id"), 5) == 0).alias("held_out"),
                          toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that earlier documents have in the same run of 50, and a digest of the rest."""
+    return remove_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that earlier documents have in the same 50-byte string, and a digest of the rest."""
+    return remove_repeated_strings(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

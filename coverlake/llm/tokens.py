@@ -20,6 +20,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,7 +55,7 @@ class PieceEncoder:
     white space, take the plain path over the whole text.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 700_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -67,19 +69,26 @@ class PieceEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str) -> np.ndarray:
-        if not self.by_piece or _OTHER_SPACE.search(text):
-            return np.array(self._ids(text), dtype="<u4")
-        pieces = _PIECES.findall(text)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text. Pieces not met before are encoded together."""
         known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
+        pieces = [_PIECES.findall(t) if self.by_piece and not _OTHER_SPACE.search(t) else None for t in texts]
+        new = list(set().union(*filter(None, pieces)).difference(known))
         if new:
-            if len(known) + len(new) > self.remember:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            coded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            known.update((p, np.array(c.ids, dtype="<u4").tobytes()) for p, c in zip(new, coded, strict=True))
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4")
+            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            fresh = {p: array("I", c.ids).tobytes() for p, c in zip(new, coded, strict=True)}
+            if len(known) < self.remember:
+                known.update(fresh)
+            else:  # frequent pieces are known by now
+                known = {**{x: known[x] for p in filter(None, pieces) for x in set(p) if x in known}, **fresh}
+        return [np.array(self._ids(t), dtype="<u4") if p is None else
+                np.frombuffer(b"".join([known[x] for x in p]), dtype="<u4") for t, p in zip(texts, pieces, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> PieceEncoder:
+    """One encoder per Python worker, which serves many tasks."""
+    return PieceEncoder(path)
 
 
 def _blocks(path: str, end_id: int):
@@ -88,8 +97,11 @@ def _blocks(path: str, end_id: int):
     def run(batches):
         from pyspark import TaskContext
 
-        encoder, shard = PieceEncoder(path), TaskContext.get().partitionId()
+        from coverlake.llm import tokens
+
+        encoder, shard = tokens._encoder(path), TaskContext.get().partitionId()
         number, docs, lengths, ids, size = 0, [], [], [], 0
+        end = np.array([end_id], dtype="<u4")
 
         def block():
             row = [[shard], [number], [docs], [lengths], [np.concatenate(ids).astype("<u4").tobytes()]]
@@ -98,15 +110,17 @@ def _blocks(path: str, end_id: int):
                                               ["shard", "block", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                coded = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id))
-                docs.append(doc_id)
-                lengths.append(len(coded))
-                ids.append(coded)
-                size += len(coded)
-                if size >= BLOCK_IDS:
-                    yield block()
-                    number, docs, lengths, ids, size = number + 1, [], [], [], 0
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                for doc_id, coded in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                    docs.append(doc_id)
+                    lengths.append(len(coded) + 1)
+                    ids += [coded, end]
+                    size += lengths[-1]
+                    if size >= BLOCK_IDS:
+                        yield block()
+                        number, docs, lengths, ids, size = number + 1, [], [], [], 0
         if docs:
             yield block()
 
@@ -164,7 +178,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id
     ids.mapInPandas(_coded(frequencies), CODED_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
-def _decoded(frequencies: np.ndarray):
+def _decoded(frequencies: np.ndarray, checksum: bool):
     """Task: coded blocks to one row per document."""
 
     def run(frames):
@@ -177,22 +191,25 @@ def _decoded(frequencies: np.ndarray):
                 ends = np.cumsum(row.lengths)
                 parts = [ids[e - n:e].tobytes() for e, n in zip(ends, row.lengths, strict=True)]
                 yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, dtype="Int64"), "shard": row.shard, "block": row.block,
-                                    "before": ends - row.lengths, "n_tokens": row.lengths, "ids": parts})
+                                    "before": ends - row.lengths, "n_tokens": row.lengths,
+                                    "ids": [zlib.crc32(p) for p in parts] if checksum else parts})
 
     return run
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, checksum: bool = False) -> DataFrame:
     """Documents of a token table: ``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian 32-bit).
 
+    With ``checksum``, ``ids`` is the crc32 of those bytes, taken where they are decoded.
+
     ``start`` counts the ids of all documents before it. It adds a document's
     place in its block to the ids of earlier blocks and shards, so only one row
     per block is ordered.
     """
     frequencies = np.array(spark.read.parquet(f"{path}/table").first()[0], dtype=np.int64)
     blocks = spark.read.parquet(f"{path}/blocks")
-    docs = blocks.mapInPandas(_decoded(frequencies), "doc_id bigint, shard int, block int, before bigint, "
-                                                     "n_tokens bigint, ids binary")
+    docs = blocks.mapInPandas(_decoded(frequencies, checksum), "doc_id bigint, shard int, block int, before bigint, "
+                              f"n_tokens bigint, ids {'bigint' if checksum else 'binary'}")
     sizes = blocks.select("shard", "block", "n_ids")
     in_shard = sizes.withColumn("earlier", F.sum("n_ids").over(Window.partitionBy("shard").orderBy("block")) - F.col("n_ids"))
     shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("n"))

@@ -128,7 +128,7 @@ def learn_beginnings(texts: list[str], labels: list[int], shortest: int = 3, lon
     A beginning counts if it is fifty times as common among toxic texts as
     among clean ones, and held by so many toxic texts that chance is ruled out
     for all beginnings tried together. Of beginnings that contain each other the one with most
-    toxic texts is taken, the longest among equals.
+    toxic texts is taken, or a longer one that has nearly as many.
     """
     def beginnings(text: str) -> set[str]:
         words = {w[:longest] for w in re.findall(r"[^\W\d_]+", text.lower()) if len(w) >= shortest}
@@ -151,7 +151,7 @@ def learn_beginnings(texts: list[str], labels: list[int], shortest: int = 3, lon
     good = [b for b in frequent if 50 * without[b] * len(toxic) <= within[b] * len(clean)]
     for b in sorted(good, key=lambda b: (-within[b], -len(b), b)):
         if not any(b.startswith(c) or c.startswith(b) for c in chosen):
-            chosen.append(b)
+            chosen.append(max((c for c in good if c.startswith(b) and 20 * within[c] >= 19 * within[b]), key=len))
     return sorted(chosen)
 
 
