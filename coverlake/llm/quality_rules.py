@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.llm.tables import let, words_of
+from coverlake.llm.tables import let, run_hashes, words_of
 
 WINDOW = 5
 
@@ -35,17 +35,6 @@ def count_of(text: Column, characters: str) -> Column:
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in a run of ``window`` words that occurs twice or more in the text."""
-    def runs(h: Column) -> Column:
-        # Shifted word hashes joined by XOR depend on the words and their order, like a hash of the run.
-        def run(x: Column, i: Column) -> Column:
-            for k in range(1, window):
-                x = x.bitwiseXOR(F.shiftleft(F.get(h, i + k), k))
-            return x
-
-        whole = F.size(h) >= window
-        return F.when(whole, F.slice(F.transform(h, run), 1, F.greatest(F.size(h) - (window - 1), F.lit(1)))).otherwise(
-            F.array().cast("array<bigint>"))
-
     def covered(run: Column) -> Column:
         # Equal runs are neighbours after sorting, which costs n log n for any number of repeats.
         order = F.sort_array(F.transform(run, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -62,7 +51,7 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
                                     (acc["total"] + F.least(F.lit(window), p - acc["last"])).alias("total")),
             lambda acc: acc["total"])
 
-    return let(let(F.transform(words, lambda w: F.xxhash64(w)), runs), lambda r: F.when(
+    return let(run_hashes(words, window), lambda r: F.when(
         F.size(F.array_distinct(r)) == F.size(r), F.lit(0)).otherwise(covered(r)))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.llm import mixing, quality_model, quality_rules, tokens, toxicity
+from coverlake.llm import html_text, mixing, quality_model, quality_rules, tokens, toxicity
+from coverlake.llm.decontaminate import find_leaks
 from coverlake.llm.repeated_passages import remove_repeated_passages
 from coverlake.llm.repeated_strings import remove_repeated_strings
+from coverlake.llm.similar_sets import link_similar
 from coverlake.llm.tables import crc_bucket, table
 from coverlake.llm.tokens import default_tokenizer
 from coverlake.session import scratch_path
@@ -62,3 +64,19 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that earlier documents have in the same 50-byte string, and a digest of the rest."""
     return remove_repeated_strings(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by nearly equal sets of four-word shingles."""
+    return link_similar(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item or a near copy of one."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

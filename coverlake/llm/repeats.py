@@ -112,17 +112,27 @@ def _dealt(block: int, buckets: int, keys: np.ndarray, docs: np.ndarray, spread:
     order = np.lexsort((docs, keys))
     keep = order[np.flatnonzero(np.diff(keys[order], prepend=keys[order[0]] + np.uint64(1)))]
     bucket = (spread[keep] >> np.uint64(34)).astype(np.int64) % buckets
-    by_bucket = np.argsort(bucket, kind="stable")
+    by_bucket = np.lexsort((docs[keep], bucket))
     keep, bucket = keep[by_bucket], bucket[by_bucket]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
     rows = []
     for a, b in zip(cuts, [*cuts[1:], len(keep)], strict=True):
         part = keep[a:b]
-        rows.append((int(bucket[a]), block, keys[part].tobytes(), docs[part].tobytes(),
+        rows.append((int(bucket[a]), block, keys[part].tobytes(), planes(docs[part]),
                      b"" if group is None else group[part].astype(np.uint32).tobytes()))
     return keep, bucket, rows
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers byte by byte of equal weight, so that shuffles compress their common high bytes."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
 ASKED = "bucket int, block int, keys binary, docs binary, grams binary"
 TOLD = "block int, bucket int, level int, place binary, docs binary, mixed binary"
 
@@ -133,7 +143,7 @@ def _answer(level: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block")
         parts = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-        keys, docs = np.concatenate(parts), np.concatenate([np.frombuffer(d, np.int64) for d in rows["docs"]])
+        keys, docs = np.concatenate(parts), np.concatenate([from_planes(d, np.int64) for d in rows["docs"]])
         order = np.lexsort((docs, keys))
         new = np.diff(keys[order], prepend=keys[order[0]] + np.uint64(1)) != 0
         first = np.empty_like(docs)
@@ -150,7 +160,7 @@ def _answer(level: int):
             at += len(part)
             news = np.flatnonzero(mixed[mine] | (first[mine] != docs[mine])).astype(np.uint32)
             if len(news):
-                out.append((block, bucket, level, news.tobytes(), first[mine][news].tobytes(), mixed[mine][news].tobytes()))
+                out.append((block, bucket, level, planes(news), planes(first[mine][news]), mixed[mine][news].tobytes()))
         return pd.DataFrame(out, columns=["block", "bucket", "level", "place", "docs", "mixed"])
 
     return run
@@ -184,8 +194,8 @@ class Block:
         first, mixed = docs[keep].copy(), np.zeros(len(keep), dtype=bool)
         for row in told.to_pylist():
             if row["level"] == level:
-                at = np.searchsorted(bucket, row["bucket"]) + np.frombuffer(row["place"], np.uint32)
-                first[at] = np.frombuffer(row["docs"], np.int64)
+                at = np.searchsorted(bucket, row["bucket"]) + from_planes(row["place"], np.uint32)
+                first[at] = from_planes(row["docs"], np.int64)
                 mixed[at] = np.frombuffer(row["mixed"], bool)
         order = np.argsort(keys[keep])
         where = order[np.searchsorted(keys[keep], keys, sorter=order)]

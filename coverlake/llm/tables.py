@@ -28,3 +28,19 @@ def let(value: Column, body) -> Column:
 def crc_bucket(doc_id: Column, buckets: int) -> Column:
     """crc32 of the id written as text, modulo ``buckets``: a stable split of labelled rows."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(buckets))
+
+
+def run_hashes(words: Column, window: int) -> Column:
+    """A hash of every run of ``window`` words, in order; an empty array if there are fewer words."""
+    def runs(h: Column) -> Column:
+        # Shifted word hashes joined by XOR depend on the words and their order, like a hash of the run.
+        def run(x: Column, i: Column) -> Column:
+            for k in range(1, window):
+                x = x.bitwiseXOR(F.shiftleft(F.get(h, i + k), k))
+            return x
+
+        return F.when(F.size(h) >= window, F.slice(
+            F.transform(h, run), 1, F.greatest(F.size(h) - (window - 1), F.lit(1)))).otherwise(
+                F.array().cast("array<bigint>"))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)

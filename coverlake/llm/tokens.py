@@ -55,7 +55,7 @@ class PieceEncoder:
     white space, take the plain path over the whole text.
     """
 
-    def __init__(self, path: str, remember: int = 700_000):
+    def __init__(self, path: str, remember: int = 350_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -72,17 +72,16 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text. Pieces not met before are encoded together."""
         known = self.known
-        pieces = [_PIECES.findall(t) if self.by_piece and not _OTHER_SPACE.search(t) else None for t in texts]
+        pieces = [_PIECES.findall(t) if self.by_piece and (t.isascii() or not _OTHER_SPACE.search(t)) else None
+                  for t in texts]
         new = list(set().union(*filter(None, pieces)).difference(known))
-        if new:
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {p: array("I", c.ids).tobytes() for p, c in zip(new, coded, strict=True)}
-            if len(known) < self.remember:
-                known.update(fresh)
-            else:  # frequent pieces are known by now
-                known = {**{x: known[x] for p in filter(None, pieces) for x in set(p) if x in known}, **fresh}
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {p: array("I", c.ids).tobytes() for p, c in zip(new, coded, strict=True)}
+        if len(known) < self.remember:  # frequent pieces come early
+            known.update(fresh)
+        get = known.get
         return [np.array(self._ids(t), dtype="<u4") if p is None else
-                np.frombuffer(b"".join([known[x] for x in p]), dtype="<u4") for t, p in zip(texts, pieces, strict=True)]
+                np.frombuffer(b"".join([get(x) or fresh[x] for x in p]), dtype="<u4") for t, p in zip(texts, pieces, strict=True)]
 
 
 @lru_cache(maxsize=1)
