@@ -13,7 +13,11 @@ from coverlake.llm.tables import table
 from coverlake.session import scratch_path
 
 STAGES = [
-    ("mix sources", stages.mix_sources),
+    ("toxicity", stages.drop_toxic),
+    ("near copies", stages.drop_near_copies),
+    ("benchmark leaks", stages.drop_benchmark_leaks),
+    ("source mix", stages.mix_sources),
+    ("token output", stages.write_tokens),
 ]
 
 
