@@ -11,7 +11,10 @@ def made_up_docs():
     """Texts of a small vocabulary that share passages, lines and whole copies; made up for the test."""
     rng = random.Random(5)
     words = [a + b for a in "th on er an re".split() for b in "ing ed ly s at".split()] + ["é", "the", "a"]
-    say = lambda n: " ".join(rng.choice(words) for _ in range(n))
+
+    def say(n):
+        return " ".join(rng.choice(words) for _ in range(n))
+
     shared = [say(n) for n in (49, 50, 51, 60, 90, 130)]
     docs = []
     for i in range(60):
