@@ -31,9 +31,14 @@ ATTRIBUTES = T.StructType([
 ATTRIBUTE_NAMES = ATTRIBUTES.fieldNames()
 
 
-def first_success(responses: DataFrame, key: str = "company_ein", attempts: int = 3) -> DataFrame:
-    """Per key: the lowest-numbered successful attempt (status 200) and its parsed payload fields."""
-    ok = responses.filter((F.col("status") == 200) & F.col("attempt").between(1, attempts))
+def first_success(responses: DataFrame, key: str = "company_ein", attempts: int | None = None) -> DataFrame:
+    """Per key: the lowest-numbered successful attempt (status 200) and its parsed payload fields.
+
+    With ``attempts``, later attempts are not consulted.
+    """
+    ok = responses.filter(F.col("status") == 200)
+    if attempts is not None:
+        ok = ok.filter(F.col("attempt").between(1, attempts))
     best = ok.groupBy(key).agg(F.min(F.struct("attempt", "payload")).alias("_b"))
     parsed = F.from_json(F.col("_b.payload"), ATTRIBUTES)
     return best.select(key, F.col("_b.attempt").alias("_attempt"), parsed.alias("_p")).select(
@@ -59,8 +64,8 @@ def fetch_with_retries(fetch: Callable[[str, int], tuple[int, str | None]], atte
     """Wrap ``fetch(key, attempt) -> (status, payload_json)`` into a per-batch pandas function.
 
     Each key is tried up to ``attempts`` times, sleeping ``backoff * attempt``
-    seconds between attempts (not after the last). Failures leave NULL
-    attributes. ``fetch`` must be idempotent: a lost executor can repeat it.
+    seconds between attempts (not after the last). An exception, such as a
+    timeout, counts as a failed attempt. Failures leave NULL attributes. ``fetch`` must be idempotent: a lost executor can repeat it.
     """
     def run(batches):
         for pdf in batches:
@@ -69,7 +74,10 @@ def fetch_with_retries(fetch: Callable[[str, int], tuple[int, str | None]], atte
                 record = {c: None for c in ATTRIBUTE_NAMES}
                 made = attempts
                 for attempt in range(1, attempts + 1):
-                    status, payload = fetch(key, attempt)
+                    try:
+                        status, payload = fetch(key, attempt)
+                    except Exception:  # whatever the client raises, the next attempt may succeed
+                        status, payload = None, None
                     if status == 200:
                         data = json.loads(payload) if payload else {}
                         record = {c: (None if data.get(c) is None else str(data.get(c))) for c in ATTRIBUTE_NAMES}

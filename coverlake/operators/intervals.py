@@ -68,13 +68,18 @@ def coverage_islands(df: DataFrame, keys: Sequence[str], start: str, end: str,
                      label: str | None = None) -> DataFrame:
     """Maximal runs of covered days per key: ``keys, s, e, le, ls``.
 
-    Input rows must be valid intervals. Two stages: merge inside
-    ``(keys, start month)``, then merge those islands per key.
+    Input rows must be valid intervals. Rows that start on the same day are
+    first combined, before any shuffle, so windows hold one row per day at most.
+    Then two stages: merge inside ``(keys, start month)``, and merge those
+    islands per key.
     """
     lab = F.col(label) if label else F.lit(None).cast("string")
     base = df.select(*keys, F.col(start).alias("s"), F.col(end).alias("e"),
-                     lab.alias("le"), lab.alias("ls"),
-                     (F.year(start) * 12 + F.month(start)).alias("_bucket"))
+                     lab.alias("label"))
+    base = base.groupBy(*keys, "s").agg(
+        F.max(F.struct("e", "label")).alias("_last"), F.min(F.struct("label")).getField("label").alias("ls"))
+    base = base.select(*keys, "s", F.col("_last.e").alias("e"), F.col("_last.label").alias("le"), "ls",
+                       (F.year("s") * 12 + F.month("s")).alias("_bucket"))
     local = _merge_stage(base, list(keys) + ["_bucket"]).drop("_bucket")
     return _merge_stage(local, list(keys))
 

@@ -131,14 +131,15 @@ def employer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Employers none of whose three attempts succeeded."""
-    r = read_table(spark, folder, "enrich_responses").filter(F.col("attempt").between(1, 3))
+    """Employers none of whose first three attempts succeeded, with the status of their last attempt."""
+    r = read_table(spark, folder, "enrich_responses")
+    early = F.col("attempt").between(1, 3)
     out = r.groupBy("company_ein").agg(
-        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(early, 1)).alias("attempts"),
         F.max(F.struct("attempt", "status")).getField("status").alias("last_status"),
         F.array_sort(F.collect_set("status")).alias("statuses"),
-        F.max(F.when(F.col("status") == 200, 1).otherwise(0)).alias("_ok"))
-    return out.filter(F.col("_ok") == 0).select("company_ein", "attempts", "last_status", "statuses")
+        F.max(F.when(early & (F.col("status") == 200), 1).otherwise(0)).alias("_ok"))
+    return out.filter((F.col("_ok") == 0) & (F.col("attempts") > 0)).select("company_ein", "attempts", "last_status", "statuses")
 
 
 def coverage_at_hire(spark: SparkSession, folder: str, plan_type: str = "Medical") -> DataFrame:

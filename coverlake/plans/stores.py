@@ -36,9 +36,10 @@ class ClaimStore:
         touched = fresh.select("claim_id").distinct()
         history = seen.join(touched, "claim_id", "left_semi").unionByName(fresh)
         changed = cut_lineage(current_claims(history))
-        self.deliveries.append(fresh)
+        # Deliveries are recorded last: after a stop in between, the load counts as new and is merged again.
         merged = upsert(self.current.read(), changed, "claim_id")
         self.current.replace(cut_lineage(merged))
+        self.deliveries.append(fresh)
         return changed
 
 

@@ -26,7 +26,7 @@ def cluster_conf(total_cores: int, input_tb: float = 100.0) -> dict[str, str]:
     """
     target = max(total_cores * 4, int(input_tb * 1024 * 1024 / 256))
     return {
-        "spark.sql.shuffle.partitions": str(min(target, 200_000)),
+        "spark.sql.shuffle.partitions": str(target),
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",

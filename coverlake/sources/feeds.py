@@ -23,7 +23,8 @@ from coverlake.functions.text import normalize_name
 from coverlake.sources.tables import FEED_COLUMNS
 
 # A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The possessive groups never backtrack, so a line may hold any number of quotes.
+FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 INTEGER_TEXT = r"^[+-]?\d+$"
 REAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 MONEY_TEXT = r"^[+-]?\d+(\.\d{1,2})?$"

@@ -47,26 +47,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     its field names in order; without it, every column is typed integer, real
     or text from all of its values. Empty fields and ``null_tokens`` are NULL.
     ``on_malformed='fail'`` raises :class:`MalformedFile` for a duplicate name
-    or a ragged row before returning anything; ``'quarantine'`` returns
-    ``(rows, bad_lines)`` with the good rows of every file.
+    or a ragged row, a file without rows or one with other columns before
+    returning anything; ``'quarantine'`` returns ``(rows, bad_lines)``, where
+    the lines of files with other columns than the first count as bad.
     """
     files = _bodies(spark, path)
     lines = feeds.feed_lines(files, extra=("file_name",))
     data = lines.filter((F.col("line_no") > 1) & ~F.col("blank"))
-    bad = data.filter(F.col("n_fields") != F.size("header")).select(
-        "file_name", "line_no", "raw_line", F.size("header").alias("expected_fields"),
-        F.col("n_fields").alias("found_fields"))
-    heads = lines.filter(F.col("line_no") == 1).select("file_name", "names").distinct().collect()
+    heads = lines.filter(F.col("line_no") == 1).groupBy("names").agg(F.min("file_name").alias("file_name")).orderBy(
+        "file_name").limit(10).collect()
     if not heads:
         raise MalformedFile(f"{path}: no files")
     names = heads[0]["names"]
+    fits = (F.col("n_fields") == F.size("header")) & (F.col("names") == F.array(*[F.lit(n) for n in names]))
+    bad = data.filter(~fits).select(
+        "file_name", "line_no", "raw_line", F.size("header").alias("expected_fields"),
+        F.col("n_fields").alias("found_fields"))
     problems = [h["file_name"] for h in heads if len(set(h["names"])) < len(h["names"]) or h["names"] != names]
     if schema is not None and names != schema.fieldNames():
         problems.append(f"columns {names} differ from {schema.fieldNames()}")
     if on_malformed == "fail":
         if problems or bad.limit(1).count():
             raise MalformedFile(f"{path}: {problems or 'ragged rows'}")
-    good = data.filter(F.col("n_fields") == F.size("header"))
+        filled = data.select("file_id").distinct()
+        if lines.join(filled, "file_id", "left_anti").limit(1).count():
+            raise MalformedFile(f"{path}: a file has a header but no rows")
+    good = data.filter(fits)
     nulls = [""] + list(null_tokens)
     cells = good.select(*[F.when(~F.col("fields")[i].isin(*nulls), F.col("fields")[i]).alias(n)
                           for i, n in enumerate(names)])
