@@ -133,15 +133,26 @@ def numbered_boundaries(valid: DataFrame, keys: Sequence[str], start: str, end:
                          F.lead("b").over(w).alias("next_b"))
 
 
-def _plan_segment_indexes(valid: DataFrame, bounds: DataFrame, keys: Sequence[str], label: str,
-                          start: str, end: str) -> DataFrame:
-    """Each distinct plan with its multiplicity and one row per segment index it covers."""
-    plans = valid.groupBy(*keys, label, start, end).agg(F.count(F.lit(1)).alias("_n"))
-    first = bounds.select(*keys, F.col("b").alias(start), F.col("idx").alias("_i_s"))
-    after = bounds.select(*keys, F.date_sub(F.col("b"), 1).alias(end), F.col("idx").alias("_i_e"))
-    indexed = plans.join(first, list(keys) + [start]).join(after, list(keys) + [end])
-    return indexed.select(*keys, label, start, end, "_n",
-                          F.explode(F.sequence(F.col("_i_s"), F.col("_i_e") - 1)).alias("idx"))
+def _label_runs(valid: DataFrame, keys: Sequence[str], label: str, start: str, end: str) -> DataFrame:
+    """Stretches ``[b, next_b - 1]`` of one label with the number of its intervals in force.
+
+    Starts and day-after-ends are summed per day before the window, which so
+    holds one row per day at most.
+    """
+    changes = (valid.select(*keys, label, F.col(start).alias("b"), F.lit(1).alias("_d"))
+               .unionByName(valid.select(*keys, label, F.date_add(F.col(end), 1).alias("b"), F.lit(-1).alias("_d")))
+               .groupBy(*keys, label, "b").agg(F.sum("_d").alias("_d")).filter(F.col("_d") != 0))
+    w = Window.partitionBy(*keys, label).orderBy("b")
+    return changes.select(*keys, label, "b", F.lead("b").over(w).alias("next_b"),
+                          F.sum("_d").over(w.rowsBetween(UNBOUNDED, 0)).alias("plan_count")).filter(F.col("plan_count") > 0)
+
+
+def _cut_at_boundaries(runs: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per run ``[b, next_b - 1]`` and segment index that it covers."""
+    first = bounds.select(*keys, "b", F.col("idx").alias("_first"))
+    after = bounds.select(*keys, F.col("b").alias("next_b"), F.col("idx").alias("_after"))
+    indexed = runs.join(first, [*keys, "b"]).join(after, [*keys, "next_b"]).drop("b", "next_b")
+    return indexed.withColumn("idx", F.explode(F.sequence("_first", F.col("_after") - 1))).drop("_first", "_after")
 
 
 def segments(plans: DataFrame, keys: Sequence[str] = PLAN_KEYS, start: str = "start_date",
@@ -149,13 +160,12 @@ def segments(plans: DataFrame, keys: Sequence[str] = PLAN_KEYS, start: str = "st
     """Elementary segments between consecutive boundaries, one row per covering label.
 
     ``plan_count`` counts the valid plan rows of that label containing the segment.
-    Work follows the output: each distinct plan expands only to the segments it covers.
+    Plans are counted per label before anything is expanded, so the rows made equal the output.
     """
     valid = valid_plans(plans, keys, label, start, end)
     bounds = numbered_boundaries(valid, keys, start, end)
-    covered = _plan_segment_indexes(valid, bounds, keys, label, start, end)
-    counts = covered.groupBy(*keys, "idx", label).agg(F.sum("_n").alias("plan_count"))
-    return counts.join(bounds, list(keys) + ["idx"]).select(
+    covered = _cut_at_boundaries(_label_runs(valid, keys, label, start, end), bounds, keys)
+    return covered.join(bounds, list(keys) + ["idx"]).select(
         *keys, F.col("b").alias("seg_start"), F.date_sub(F.col("next_b"), 1).alias("seg_end"),
         label, F.col("plan_count").cast("bigint").alias("plan_count"))
 
@@ -269,7 +279,9 @@ def attribute_points(valid: DataFrame, points: DataFrame, keys: Sequence[str], d
     elementary segment; points find their segment with a sweep over boundaries.
     """
     bounds = numbered_boundaries(valid, keys, start, end)
-    covered = _plan_segment_indexes(valid, bounds, keys, label, start, end)
+    # Of one label's intervals with the same start, the longest covers all that the others do.
+    longest = valid.groupBy(*keys, label, F.col(start).alias("b")).agg(F.date_add(F.max(end), 1).alias("next_b"))
+    covered = _cut_at_boundaries(longest.withColumn(start, F.col("b")), bounds, keys)
     winner = covered.groupBy(*keys, "idx").agg(
         F.min(F.struct((-F.unix_date(start)).alias("k"), F.col(label).alias("l"))).getField("l").alias(label))
     payload = [c for c in points.columns if c not in set(keys) | {day}]

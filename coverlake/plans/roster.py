@@ -146,17 +146,19 @@ def coverage_at_hire(spark: SparkSession, folder: str, plan_type: str = "Medical
     """Whether each current person's employer had a valid plan of ``plan_type`` on the hire date.
 
     People are taken by their last row in file order, with the employer
-    repaired from the email domain; the check is a sweep over the employer's
-    plan start and end events, so no person is joined to every plan.
+    repaired from the email domain. Plans in force are counted once per
+    company and hire date, by a sweep over plan starts and ends, and then
+    joined back to the people. Someone without an employer or a readable hire
+    date has no count and the status ``unknown``.
     """
     people = _current_people(spark, folder).withColumn("start_date", parse_iso_date("start_date"))
-    dated = people.filter(F.col("company_ein").isNotNull() & F.col("start_date").isNotNull())
-    points = dated.select("company_ein", F.lit(plan_type).alias("plan_type"), "start_date", "person_id")
-    valid = iv.valid_plans(read_table(spark, folder, "plans"))
+    known = F.col("company_ein").isNotNull() & F.col("start_date").isNotNull()
+    points = people.filter(known).select("company_ein", F.lit(plan_type).alias("plan_type"), "start_date").distinct()
+    valid = iv.valid_plans(read_table(spark, folder, "plans")).filter(F.col("plan_type") == plan_type)
     active = iv.active_count_at(valid, points, iv.PLAN_KEYS, "start_date", start="start_date", end="end_date")
-    status = (F.when(F.col("active") > 0, "covered").when(F.col("key_has_interval"), "not covered on date")
+    status = (F.when(~known, "unknown").when(F.col("active") > 0, "covered").when(F.col("key_has_interval"), "not covered on date")
               .otherwise("no plan"))
-    return active.select("person_id", "company_ein", "start_date", F.col("active").alias("plans_in_force"),
+    return people.join(active, ["company_ein", "start_date"], "left").select("person_id", "company_ein", "start_date", F.col("active").alias("plans_in_force"),
                          status.alias("status"))
 
 

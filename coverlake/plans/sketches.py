@@ -16,9 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.dates import month_start, strip_ws, utc_date
+from coverlake.functions.dates import strip_ws, utc_date
 from coverlake.functions.text import email_domain, empty_to_null
 from coverlake.operators.versions import current_claims
+from coverlake.session import cut_lineage
 from coverlake.sources.tables import read_table
 
 
@@ -85,21 +86,20 @@ def heavy_hitter_companies(spark: SparkSession, folder: str, min_share: float =
     """
     keys = read_table(spark, folder, "claims").select(F.col("company_ein").alias("key")).filter(F.col("key").isNotNull())
     summaries = keys.mapInPandas(misra_gries(counters), "key string, count long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("est_rows"))
+    merged = cut_lineage(summaries.groupBy("key").agg(F.sum("count").alias("est_rows")))  # read twice below
     total = merged.filter(F.col("key").isNull()).select(F.sum("est_rows")).scalar()
     heavy = merged.filter(F.col("key").isNotNull() & (F.col("est_rows") >= total * (0.75 * min_share)))
     return heavy.select(F.col("key").alias("company_ein"), F.col("est_rows").cast("bigint").alias("est_rows"))
 
 
 def claims_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each claim row kept independently with probability ``fraction``; the same seed gives the same rows."""
-    return read_table(spark, folder, "claims").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each claim row kept independently with probability ``fraction``; the same seed gives the same rows.
 
-
-def monthly_series(claims: DataFrame) -> DataFrame:
-    counted = claims.filter(F.col("company_ein").isNotNull() & F.col("service_date").isNotNull())
-    return counted.groupBy("company_ein", month_start("service_date").alias("month")).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("cost"))
+    The draw is a hash of the seed and the row's place in its file, so it does
+    not depend on how the files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return read_table(spark, folder, "claims").filter(F.pmod(place, F.lit(1 << 52)) < int(fraction * (1 << 52)))
 
 
 def fit_trend(series: DataFrame, key: str = "company_ein", t: str = "t", y: str = "cost") -> DataFrame:
@@ -114,41 +114,42 @@ def fit_trend(series: DataFrame, key: str = "company_ein", t: str = "t", y: str
     return fitted.withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
 
 
-def claim_cost_forecast(spark: SparkSession, folder: str, horizon_months: int = 3) -> DataFrame:
-    """Each employer's expected claim cost for the 90 days after its last claim month.
+def claim_cost_forecast(spark: SparkSession, folder: str, period_days: int = 30, ahead: int = 3) -> DataFrame:
+    """Each employer's expected claim cost for the 90 days after the latest load.
 
-    A least-squares trend over the employer's monthly costs (current claim
-    versions, months without claims counted as 0 between its first and last
-    month), summed over the next ``horizon_months`` months and floored at 0.
+    Costs of current claim versions are summed in periods of ``period_days``
+    counted back from the day of the latest load, the same for all employers.
+    A least-squares trend over an employer's periods, from its first claim on
+    and with 0 where it has none, gives the next ``ahead`` periods, each at
+    least 0. Claims dated after the latest load are left out.
     """
-    series = monthly_series(current_claims(read_table(spark, folder, "claims")))
-    span = series.groupBy("company_ein").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    months = span.select("company_ein", "first", "last", F.explode(
-        F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    full = months.join(series, ["company_ein", "month"], "left").select(
-        "company_ein", "month", F.coalesce("cost", F.lit(0.0)).alias("cost"),
-        F.months_between("month", "first").cast("double").alias("t"))
-    fit = fit_trend(full)
-    ahead = sum(F.greatest(F.col("a") + F.col("b") * (F.col("t_last") + k), F.lit(0.0))
-                for k in range(1, horizon_months + 1))
-    recent = full.join(span, "company_ein").filter(F.col("month") > F.add_months("last", -horizon_months)).groupBy(
-        "company_ein").agg(F.sum("cost").alias("last_90d_cost"))
-    out = fit.join(span, "company_ein").join(recent, "company_ein")
-    return out.select(
-        "company_ein", F.col("n").alias("history_months"),
-        F.add_months("last", 1).alias("forecast_start"),
-        F.date_sub(F.add_months("last", 1 + horizon_months), 1).alias("forecast_end"),
-        F.round("last_90d_cost", 2).alias("last_90d_cost"),
-        F.round(ahead, 2).alias("forecast_90d_cost"),
-        F.round("b", 4).alias("monthly_trend"))
+    claims = read_table(spark, folder, "claims")
+    as_of = utc_date(claims.select(F.max("loaded_at")).scalar())
+    current = current_claims(claims).filter(F.col("company_ein").isNotNull()).withColumn("as_of", as_of)
+    back = F.floor(F.datediff("as_of", "service_date") / period_days).cast("int")
+    series = current.filter(F.col("service_date") <= F.col("as_of")).groupBy("company_ein", back.alias("back"), "as_of").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("cost"))
+    span = series.groupBy("company_ein", "as_of").agg(
+        F.max("back").alias("first"), F.sum(F.when(F.col("back") < ahead, F.col("cost")).otherwise(0.0)).alias("recent"))
+    full = span.select("company_ein", "first", F.explode(F.sequence(F.lit(0), "first")).alias("back")).join(
+        series, ["company_ein", "back"], "left").select(
+        "company_ein", F.coalesce("cost", F.lit(0.0)).alias("cost"), (F.col("first") - F.col("back")).cast("double").alias("t"))
+    expected = sum(F.greatest(F.col("a") + F.col("b") * (F.col("t_last") + k), F.lit(0.0)) for k in range(1, ahead + 1))
+    return fit_trend(full).join(span, "company_ein").select(
+        "company_ein", F.col("n").alias("history_periods"),
+        F.date_add("as_of", 1).alias("forecast_start"), F.date_add("as_of", period_days * ahead).alias("forecast_end"),
+        F.round("recent", 2).alias("last_90d_cost"), F.round(expected, 2).alias("forecast_90d_cost"),
+        F.round("b", 4).alias("trend_per_period"))
 
 
 def claim_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Robust z-scores of each claim's amount and arrival delay against its employer's history.
 
     Centre and spread are the employer's approximate median and median
-    absolute deviation (scaled to a normal's standard deviation); the score
-    is the larger of the two absolute z-scores.
+    absolute deviation (scaled to a normal's standard deviation). Where over
+    half of the values are equal, that deviation is 0 and the mean absolute
+    deviation takes its place. The score is the larger of the two absolute
+    z-scores.
     """
     claims = read_table(spark, folder, "claims").filter(F.col("company_ein").isNotNull())
     lag = F.datediff(utc_date("loaded_at"), F.col("service_date")).cast("double")
@@ -158,12 +159,16 @@ def claim_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
                                           F.percentile_approx("lag_days", 0.5).alias("_m_lag"))
     dev = rows.join(med, "company_ein").withColumn("_d_amt", F.abs(F.col("_amt") - F.col("_m_amt"))) \
         .withColumn("_d_lag", F.abs(F.col("lag_days") - F.col("_m_lag")))
-    mad = dev.groupBy("company_ein").agg(F.percentile_approx("_d_amt", 0.5).alias("_s_amt"),
-                                         F.percentile_approx("_d_lag", 0.5).alias("_s_lag"))
+
+    def spread(d):
+        median = F.percentile_approx(d, 0.5)
+        return F.when(median > 0, median * 1.4826).otherwise(F.avg(d) * 1.2533)
+
+    mad = dev.groupBy("company_ein").agg(spread("_d_amt").alias("_s_amt"), spread("_d_lag").alias("_s_lag"))
     scored = dev.join(mad, "company_ein")
 
     def z(d, s):
-        return F.when(F.col(s) > 0, F.col(d) / (F.col(s) * 1.4826))
+        return F.when(F.col(s) > 0, F.col(d) / F.col(s))
 
     out = scored.select("claim_id", "company_ein", "service_date", "amount", "batch_id", "lag_days",
                         z("_d_amt", "_s_amt").alias("amount_z"), z("_d_lag", "_s_lag").alias("lag_z"))
@@ -181,14 +186,20 @@ def employer_votes(known: DataFrame, feature: str) -> DataFrame:
 
 
 def predict_employers(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Predict employers from the same person, the same email, then the email domain, by majority vote."""
+    """Predict employers from the same person, the same email, then the email domain, by majority vote.
+
+    Rows that share none of these with a known row get the most frequent employer, with its share as confidence.
+    """
     features = ["person_id", "email_norm", "domain"]
     out = rows
     for f in features:
         out = out.join(employer_votes(known, f), f, "left")
-    pred = F.coalesce(*[F.col(f"ein_by_{f}") for f in features])
-    method = F.coalesce(*[F.when(F.col(f"ein_by_{f}").isNotNull(), F.lit(f)) for f in features])
-    conf = F.coalesce(*[F.col(f"conf_by_{f}") for f in features])
+    per_employer = known.groupBy("company_ein").agg(F.count(F.lit(1)).alias("n"))
+    usual = per_employer.agg(F.max(F.struct("n", "company_ein")).alias("top"), F.sum("n").alias("all")).select(
+        F.struct(F.col("top.company_ein").alias("ein"), (F.col("top.n") / F.col("all")).alias("share"))).scalar()
+    pred = F.coalesce(*[F.col(f"ein_by_{f}") for f in features], usual.getField("ein"))
+    method = F.coalesce(*[F.when(F.col(f"ein_by_{f}").isNotNull(), F.lit(f)) for f in features], F.lit("most frequent"))
+    conf = F.coalesce(*[F.col(f"conf_by_{f}") for f in features], usual.getField("share"))
     return out.withColumn("predicted_ein", pred).withColumn("method", method).withColumn("confidence", conf)
 
 

@@ -17,11 +17,11 @@ v AS (
 ),
 c AS (
     SELECT p.person_id, p.company_ein, p.start_date,
-           (SELECT count(*) FROM v WHERE v.company_ein = p.company_ein
-               AND p.start_date BETWEEN v.start_date AND v.end_date) AS plans_in_force,
+           CASE WHEN p.company_ein IS NOT NULL AND p.start_date IS NOT NULL THEN (SELECT count(*) FROM v WHERE v.company_ein = p.company_ein
+               AND p.start_date BETWEEN v.start_date AND v.end_date) END AS plans_in_force,
            EXISTS (SELECT 1 FROM v WHERE v.company_ein = p.company_ein) AS has_plan
-    FROM people p WHERE p.company_ein IS NOT NULL AND p.start_date IS NOT NULL
+    FROM people p
 )
 SELECT person_id, company_ein, start_date, plans_in_force,
-       CASE WHEN plans_in_force > 0 THEN 'covered' WHEN has_plan THEN 'not covered on date' ELSE 'no plan' END AS status
+       CASE WHEN plans_in_force IS NULL THEN 'unknown' WHEN plans_in_force > 0 THEN 'covered' WHEN has_plan THEN 'not covered on date' ELSE 'no plan' END AS status
 FROM c

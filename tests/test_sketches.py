@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coverlake.plans import sketches
 from coverlake.sources.tables import read_table
+from tests.helpers import claims
 
 
 def test_quantiles_meet_the_rank_bound(spark, sf_dir):
@@ -97,11 +98,13 @@ def test_anomaly_scores_match_pandas(spark, tiny_dir):
 def test_employer_prediction_held_out_accuracy(spark, sf_dir):
     feats = sketches.roster_features(read_table(spark, sf_dir, "employees"), read_table(spark, sf_dir, "domain_lookup"))
     known = feats.filter(F.col("employer").isNotNull()).withColumn("company_ein", F.col("employer"))
-    held = known.filter(F.abs(F.xxhash64("source_file", "source_line")) % 10 == 0)
+    # The query meets only rows without a registered email domain.
+    open_domain = known.join(read_table(spark, sf_dir, "domain_lookup").select("domain"), "domain", "left_anti")
+    held = open_domain.filter(F.abs(F.xxhash64("source_file", "source_line")) % 10 == 0)
     train = known.join(held.select("source_file", "source_line"), ["source_file", "source_line"], "left_anti")
     pred = sketches.predict_employers(held.select("source_file", "source_line", "person_id", "email_norm", "domain",
                                                   F.col("employer").alias("truth")), train)
-    scored = pred.filter(F.col("predicted_ein").isNotNull())
+    scored = pred.filter(F.col("method") != "most frequent")
     covered = scored.count() / max(held.count(), 1)
     accuracy = scored.filter(F.col("predicted_ein") == F.col("truth")).count() / max(scored.count(), 1)
     assert covered > 0.5 and accuracy > 0.8
@@ -110,19 +113,41 @@ def test_employer_prediction_held_out_accuracy(spark, sf_dir):
 def test_forecast_matches_a_numpy_fit(spark, tiny_dir):
     from coverlake.operators.versions import current_claims
     got = {r["company_ein"]: r for r in sketches.claim_cost_forecast(spark, tiny_dir).collect()}
-    cur = current_claims(read_table(spark, tiny_dir, "claims")).filter(
-        "company_ein IS NOT NULL AND service_date IS NOT NULL").toPandas()
-    cur["month"] = pd.to_datetime(cur["service_date"]).dt.to_period("M")
+    claims = read_table(spark, tiny_dir, "claims")
+    as_of = claims.select(F.to_date(F.max("loaded_at"))).first()[0]
+    cur = current_claims(claims).filter(F.col("company_ein").isNotNull() & (F.col("service_date") <= as_of)).toPandas()
+    cur["back"] = [(as_of - d).days // 30 for d in cur["service_date"]]
     cur["amount"] = cur["amount"].astype(float).fillna(0.0)
+    assert {(r["forecast_start"] - as_of).days for r in got.values()} == {1}
+    assert {(r["forecast_end"] - as_of).days for r in got.values()} == {90}
     for ein, grp in list(cur.groupby("company_ein"))[:15]:
-        monthly = grp.groupby("month")["amount"].sum()
-        months = pd.period_range(monthly.index.min(), monthly.index.max(), freq="M")
-        y = monthly.reindex(months, fill_value=0.0).to_numpy()
+        first = grp["back"].max()
+        y = np.bincount(first - grp["back"], weights=grp["amount"], minlength=first + 1)
         t = np.arange(len(y), dtype=float)
         b, a = np.polyfit(t, y, 1) if len(y) > 1 else (0.0, y[0])
         ahead = sum(max(a + b * (t[-1] + k), 0.0) for k in (1, 2, 3))
         assert math.isclose(got[ein]["forecast_90d_cost"], round(ahead, 2), rel_tol=1e-6, abs_tol=0.02)
-        assert got[ein]["history_months"] == len(y)
+        assert got[ein]["history_periods"] == len(y)
+
+
+def test_a_huge_claim_among_equal_ones_stands_out(spark, scratch):
+    claims(spark, [(i, 100) for i in range(100)] + [(100, 1_000_000)]).write.parquet(f"{scratch}/claims.parquet")
+    scores = sketches.claim_anomaly_scores(spark, scratch).orderBy(F.desc("score")).collect()
+    assert scores[0]["amount"] == 1_000_000 and scores[0]["amount_z"] > 50 > 1 > scores[1]["amount_z"]
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf_dir):
+    want = sorted(map(tuple, sketches.claims_sample(spark, sf_dir).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sorted(map(tuple, sketches.claims_sample(spark, sf_dir).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_every_row_without_an_employer_gets_one(spark, sf_dir):
+    got = sketches.employer_prediction(spark, sf_dir)
+    assert got.count() > 0 and got.filter("predicted_ein IS NULL OR confidence IS NULL").count() == 0
 
 
 def test_identity_clusters_follow_long_chains(spark):
