@@ -43,48 +43,50 @@ class ClaimStore:
         return changed
 
 
-FACT_COLUMNS = ["claim_sk", "claim_id", "company_ein", "service_date", "service_month", "amount", "claim_type",
-                "batch_id", "loaded_at", "claim_age_days", "is_reversal"]
-
-
-def claim_fact_rows(current: DataFrame, as_of) -> DataFrame:
-    """Fact columns for current claim rows, with load audit columns."""
+def claim_fact_rows(current: DataFrame) -> DataFrame:
+    """Stored fact columns for current claim rows, with load audit columns."""
     return current.select(
         F.sha2(F.concat(F.lit("claim:"), F.col("claim_id").cast("string")), 256).alias("claim_sk"),
         "claim_id", "company_ein", "service_date", month_start("service_date").alias("service_month"),
-        "amount", "claim_type", "batch_id", "loaded_at",
-        F.datediff(F.lit(as_of), F.col("service_date")).alias("claim_age_days"),
-        (F.col("amount") < 0).alias("is_reversal"),
-        F.col("batch_id").alias("source_batch_id"), F.current_timestamp().alias("ingested_at"))
+        "amount", "claim_type", "batch_id", "loaded_at", (F.col("amount") < 0).alias("is_reversal"),
+        F.col("batch_id").alias("source_batch_id"), F.current_timestamp().alias("ingested_at"),
+        F.lit(False).alias("is_placeholder"))
 
 
-def merge_claim_fact(spark: SparkSession, path: str, changed: DataFrame, as_of) -> None:
+def merge_claim_fact(spark: SparkSession, path: str, changed: DataFrame) -> None:
     """Replace the changed claims in the fact stored at ``path``, partitioned by service month.
 
     Only the partitions holding a changed claim, before or after the change,
     are rewritten (dynamic partition overwrite). The new partition content is
-    materialised first, because a plan must not overwrite files it reads.
+    materialised first, because a plan must not overwrite files it reads. A
+    month that loses its last claim is overwritten with one placeholder row,
+    which ``read_claim_fact`` leaves out.
     """
-    new_rows = claim_fact_rows(changed, as_of)
+    new_rows = claim_fact_rows(changed)
     if not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
         new_rows.write.mode("overwrite").partitionBy("service_month").parquet(path)
         return
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path).filter(~F.col("is_placeholder"))
     ids = changed.select("claim_id").distinct()
     old_months = stored.join(ids, "claim_id", "left_semi").select("service_month")
-    months = old_months.unionByName(new_rows.select("service_month")).distinct().withColumnRenamed(
-        "service_month", "_month")
+    months = cut_lineage(old_months.unionByName(new_rows.select("service_month")).distinct().withColumnRenamed(
+        "service_month", "_month"))
     # NULL service dates share one partition, so months match NULL-safely.
     in_months = stored.join(months, stored["service_month"].eqNullSafe(months["_month"]), "left_semi")
     kept = in_months.join(ids, "claim_id", "left_anti")
     content = cut_lineage(kept.unionByName(new_rows.select(*kept.columns)))
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("service_month").parquet(path))
-
-
-def as_of_date(claims: DataFrame):
-    """UTC date of the latest load in ``claims``."""
-    return claims.select(utc_date(F.max("loaded_at"))).first()[0]
+    filled = content.select("service_month").distinct()
+    emptied = months.join(filled, filled["service_month"].eqNullSafe(months["_month"]), "left_anti").select(
+        F.col("_month").alias("service_month"), F.lit(True).alias("is_placeholder"))
+    (content.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("service_month").parquet(path))
+
+
+def read_claim_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored claim fact, with claim ages as of the latest load of any claim in it."""
+    rows = spark.read.parquet(path).filter(~F.col("is_placeholder")).drop("is_placeholder")
+    as_of = utc_date(rows.select(F.max("loaded_at")).scalar())
+    return rows.withColumn("claim_age_days", F.datediff(as_of, F.col("service_date")))
 
 
 class PeopleStore:

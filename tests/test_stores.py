@@ -1,12 +1,13 @@
 """Stored tables merged load by load equal the tables computed over everything at once."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from coverlake.operators.versions import current_claims
-from coverlake.plans.stores import ClaimStore, as_of_date, merge_claim_fact
-from coverlake.sources.tables import read_table
+from coverlake.plans.stores import ClaimStore, merge_claim_fact, read_claim_fact
+from coverlake.sources.tables import SCHEMAS, read_table
 
 
 def test_claim_store_merges_loads(spark, tiny_dir, scratch):
@@ -14,16 +15,30 @@ def test_claim_store_merges_loads(spark, tiny_dir, scratch):
     cuts = claims.approxQuantile("batch_id", [0.3, 0.6], 0.0)
     store = ClaimStore(spark, os.path.join(scratch, "claims"))
     fact_path = os.path.join(scratch, "fact")
-    as_of = as_of_date(claims)
     bounds = [float("-inf"), *cuts, float("inf")]
     for lo, hi in zip(bounds, bounds[1:]):
         load = claims.filter((F.col("batch_id") > lo) & (F.col("batch_id") <= hi))
         changed = store.merge(load)
-        merge_claim_fact(spark, fact_path, changed, as_of)
+        merge_claim_fact(spark, fact_path, changed)
     store.merge(claims.filter(F.col("batch_id") <= cuts[0]))
     want = sorted(map(tuple, current_claims(claims).collect()))
     assert sorted(map(tuple, store.current.read().collect())) == want
-    fact = spark.read.parquet(fact_path)
+    fact = read_claim_fact(spark, fact_path)
     assert fact.count() == len(want)
     assert fact.select("claim_id").distinct().count() == len(want)
     assert "ingested_at" in fact.columns and "source_batch_id" in fact.columns
+
+
+def test_a_corrected_claim_leaves_its_old_month(spark, scratch):
+    """Made-up loads: claim 1 moves from January, where it was alone, to March, and back."""
+    store, path = ClaimStore(spark, os.path.join(scratch, "claims")), os.path.join(scratch, "fact")
+    ages = []
+    for batch, month in enumerate([1, 3, 1], start=1):
+        rows = [(1, "E1", dt.date(2023, month, 5), None, "Medical", batch, dt.datetime(2023, 6, batch, 12))]
+        if batch == 1:
+            rows.append((2, "E1", dt.date(2023, 2, 1), None, "Medical", 1, dt.datetime(2023, 6, 1, 12)))
+        merge_claim_fact(spark, path, store.merge(spark.createDataFrame(rows, SCHEMAS["claims"])))
+        fact = {r["claim_id"]: r for r in read_claim_fact(spark, path).collect()}
+        assert read_claim_fact(spark, path).count() == 2 and fact[1]["service_date"].month == month
+        ages.append(fact[2]["claim_age_days"])
+    assert ages == [120, 121, 122]
