@@ -10,9 +10,9 @@ full, so no link is lost and none is wrong.
 
 Equal sets are folded into one first. In each key's group all sets are compared
 with the smallest id; other pairs are compared only if the links found so far
-leave them in different components, and only if their parity sketches, which
-never overstate how many shingles differ, allow a link. Document texts travel to the block of
-their partners once per block, never to one task per group.
+leave them in different components. Texts travel only for pairs whose parity
+sketches, which never overstate how many shingles differ, allow a link, and to
+each block of partners once, never to one task per group.
 
 Odd rows: NULL, blank and empty texts have an empty set and link with nothing.
 Rows with a NULL id are left out. Rows sharing an id count as one document of
@@ -48,29 +48,58 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(scramble(words.of(first, first + size)))
 
 
-SKETCH_BITS = 1024
+def sketch(members: np.ndarray) -> bytes:
+    """Whether each of about as many hash classes as there are members holds an odd number of them.
 
+    Sets differ in at least as many members as their sketches in bits, however
+    long they are. A longer sketch folds to a shorter one's length.
+    """
+    classes = max(256, 1 << len(members).bit_length())
+    held = np.bincount((members & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.packbits(held & 1).tobytes()
 
-def sketch(members: np.ndarray) -> bytes:
-    """For each hash class whether its number of members is odd: sets differ in at least as many members as bits."""
-    return np.packbits(np.bincount((members >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+def _folded(bits: bytes, length: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, length // 8), axis=0)
+
+
+def _may_link(percent: int, differ: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes x and y that differ in at least ``differ`` members can be similar."""
+    return (100 + percent) * np.maximum(differ, np.abs(x - y)) <= (100 - percent) * (x + y)
+
+
+def _possible(percent: int):
+    """Task: the pairs whose sizes and sketches allow a link."""
+
+    def run(frames):
+        for rows in frames:
+            lengths = np.minimum(rows["sketch"].map(len), rows["other_sketch"].map(len))
+            differ = [np.bitwise_count(_folded(a, n) ^ _folded(b, n)).sum(dtype=np.int64)
+                      for a, b, n in zip(rows["sketch"], rows["other_sketch"], lengths, strict=True)]
+            x, y = rows["n_shingles"].to_numpy(np.int64), rows["other_size"].to_numpy(np.int64)
+            yield rows.loc[_may_link(percent, np.array(differ, np.int64), x, y), ["doc_id", "other"]]
+
+    return run
 
 
 def _open_pairs(percent: int):
     """Task: pairs of a group in different components that may be similar, without those the group's head was in."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["number", "doc_id"])
-        docs, component, sizes = (rows[c].to_numpy(np.int64) for c in ("doc_id", "component", "n_shingles"))
-        bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
         found = set()
-        starts = np.flatnonzero(np.diff(rows["number"].to_numpy(), prepend=-1))
-        for first, end in zip(starts, [*starts[1:], len(rows)], strict=True):
-            for i in range(first + 2, end):
-                others = np.arange(first + 1, i)[component[first + 1:i] != component[i]]
-                differ = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
-                may = (100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[i])
-                found.update((docs[i], docs[j]) for j in others[may])
+        for _, group in rows.sort_values(["number", "doc_id"]).groupby("number"):
+            docs, component, sizes = (group[c].to_numpy(np.int64)[1:] for c in ("doc_id", "component", "n_shingles"))
+            bits = group["sketch"].tolist()[1:]
+            lengths = np.array([len(b) for b in bits])
+            at_length = {n: np.stack([_folded(b, n) if len(b) >= n else np.zeros(n // 8, np.uint64) for b in bits])
+                         for n in np.unique(lengths).tolist()}
+            for i in range(1, len(docs)):
+                others = np.flatnonzero(component[:i] != component[i])
+                shared, differ = np.minimum(lengths[others], lengths[i]), np.zeros(len(others), np.int64)
+                for n, folded in at_length.items():
+                    now = np.flatnonzero(shared == n)
+                    differ[now] = np.bitwise_count(folded[others[now]] ^ folded[i]).sum(1, dtype=np.int64)
+                found.update((docs[i], docs[j]) for j in others[_may_link(percent, differ, sizes[others], sizes[i])])
         return pd.DataFrame(list(found), columns=["doc_id", "other"], dtype="int64")
 
     return run
@@ -221,18 +250,24 @@ def link_similar(docs: DataFrame, percent: int = 85, size: int = 4, id_column: s
 
     equal = filled.join(folded, ["n_shingles", "content"]).select("doc_id", F.col("first").alias("via"))
     member = F.explode("members").alias("doc_id")
-    links = linked(groups.select(member, F.element_at("members", 1).alias("other")).filter("doc_id <> other"))
+    heads = groups.select(member, F.element_at("members", 1).alias("other")).filter("doc_id <> other").distinct()
+    traits = filled.select("doc_id", "n_shingles", "sketch")
+    of_other = traits.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_size"),
+                             F.col("sketch").alias("other_sketch"))
+    links = linked(heads.join(of_other, "other").join(traits, "doc_id").mapInPandas(
+        _possible(percent), "doc_id bigint, other bigint"))
 
     def components(links: DataFrame) -> DataFrame:
         return connected_components(links.unionAll(links.select("via", "via").distinct()), "doc_id", "via")
 
     so_far = components(links)
-    open_groups = groups.withColumn("number", F.monotonically_increasing_id()).select("number", member).join(
+    larger = cut_lineage(groups.filter(F.size("members") > 2).distinct().withColumn("number", F.monotonically_increasing_id()))
+    open_groups = larger.select("number", member).join(
         so_far, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_groups = cut_lineage(open_groups)
     several = open_groups.groupBy("number").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter(
         "a <> b").select("number")
-    described = open_groups.join(several, "number").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    described = open_groups.join(several, "number").join(traits, "doc_id")
     pairs = described.groupBy(F.pmod(F.xxhash64("number"), F.lit(blocks * 8))).applyInPandas(
         _open_pairs(percent), "doc_id bigint, other bigint")
     return sets.join(components(links.unionAll(linked(pairs)).unionAll(equal)), "doc_id", "left").select(

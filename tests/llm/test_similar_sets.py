@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from coverlake.llm.similar_sets import link_similar
+from coverlake.llm.similar_sets import _folded, link_similar, sketch
 
 
 def near_copies():
@@ -45,5 +46,20 @@ def test_components_match_all_pairs(spark, block_bytes):
     assert len({r.component_id for r in rows}) < len(rows) * 0.6
 
 
+def test_sketches_never_overstate_and_mostly_tell_sets_apart():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 700, 40_000):
+        members = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        for shift in (0, size // 10, size // 2, size):
+            a, b = members[:size], members[shift:shift + size + size // 5]
+            x, y = sketch(a), sketch(b)
+            n = min(len(x), len(y))
+            differ = int(np.bitwise_count(_folded(x, n) ^ _folded(y, n)).sum())
+            true = len(np.setxor1d(a, b))
+            assert differ <= true
+            if size > 100 and shift >= size // 2:
+                assert differ > 0.4 * size
+
+
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], "doc_id long, text string, block string")).count() == 0
