@@ -26,16 +26,18 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlake.llm import rans
 
 BLOCK_IDS = 1 << 20
-BATCH_TEXTS = 256
+BATCH_CHARS = 1 << 19
 _SPACE = r" \t\n\x0b\f\r"
-# Where byte-level tokenizers split around white space: a word takes one space before it along.
-_PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
+# Where byte-level tokenizers split: around white space, a word taking one space before it along, and
+# after ASCII letters that neither a letter nor a non-ASCII character follows.
+_PIECES = re.compile(rf" ?[A-Za-z]++(?![^\x00-\x7f])| ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
 _OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
 
 BLOCK_SCHEMA = "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
@@ -63,7 +65,7 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
         self.remember = remember
-        probe = "It's  a\n\nprobe, isn't it? \t12 <|x|> "
+        probe = "It's  a\n\nprobe,isn't it? \t12 a1b2 x-y_z (caf\u00e9) <|x|> Don'ts. "
         self.by_piece = self._ids(probe) == [i for p in _PIECES.findall(probe) for i in self._ids(p)]
 
     def _ids(self, text: str) -> list[int]:
@@ -90,6 +92,15 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def _portions(batch: pa.RecordBatch):
+    """The rows of ``batch`` in slices of about ``BATCH_CHARS`` of text, so that long texts take no more memory than short ones."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    portion = np.cumsum(sizes, dtype=np.int64) // BATCH_CHARS
+    cuts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
+    for first, end in zip(cuts, [*cuts[1:], len(batch)], strict=True):
+        yield batch.slice(first, end - first)
+
+
 def _blocks(path: str, end_id: int):
     """Task: documents in order to blocks of ids."""
 
@@ -109,8 +120,7 @@ def _blocks(path: str, end_id: int):
                                               ["shard", "block", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for at in range(0, len(batch), BATCH_TEXTS):
-                part = batch.slice(at, BATCH_TEXTS)
+            for part in _portions(batch):
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for doc_id, coded in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
                     docs.append(doc_id)

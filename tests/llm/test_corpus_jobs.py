@@ -75,6 +75,14 @@ def test_range_coding_round_trip():
     assert (rans.decode(stream, marks, len(ids), table, 1) == ids[step:]).all()
 
 
+def test_pieces_encode_like_whole_texts():
+    encoder = tokens.PieceEncoder(tokens.default_tokenizer())
+    texts = ["It's don't we'll,I'D x'sy 'tis", "a1b2,c3 \u00e9 caf\u00e9a a\u00e9,b", "na\u00efve abc\u4e2d e\u0301a", " ,a .b  c ",
+             "tab\tend \n\n  z ", "<|endoftext|>a<s>b", "A\x00b a\x7fb", "hello\u2019s it", "wide\u3000space a\xa0b", ""]
+    assert encoder.by_piece
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [encoder._ids(t) for t in texts]
+
+
 def test_tokens_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
