@@ -148,9 +148,23 @@ class Segments:
         return np.concatenate([scramble(total + name), scramble(total[segment] - members + name[segment])])
 
 
+KEY_BYTES = 5
+
+
+def _short(keys: np.ndarray) -> bytes:
+    """The low bytes of each key. Keys of a bucket that differ above them only add pairs to compare."""
+    return np.ascontiguousarray(keys).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def _widened(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
+    out[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
+    return out.view(np.uint64).ravel()
+
+
 def _groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Task: the documents of one bucket that share a key, as the distinct groups they form."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]])
+    keys = np.concatenate([_widened(k) for k in rows["keys"]])
     docs = np.concatenate([from_planes(d, np.int64) for d in rows["docs"]])
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
@@ -205,7 +219,7 @@ def link_similar(docs: DataFrame, percent: int = 85, size: int = 4, id_column: s
             bucket = (keys >> np.uint64(34)).astype(np.int64) % blocks
             order = np.lexsort((ids, bucket))
             cuts = np.searchsorted(bucket[order], np.arange(blocks + 1))
-            out = [(b, keys[order[i:j]].tobytes(), planes(ids[order[i:j]]))
+            out = [(b, _short(keys[order[i:j]]), planes(ids[order[i:j]]))
                    for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if i < j]
         columns = list(zip(*out, strict=True)) or [[], [], []]
         return pa.table({"bucket": pa.array(columns[0], pa.int32()), "keys": pa.array(columns[1], pa.binary()),
