@@ -2,35 +2,44 @@
 
 A page is cut into blocks at block-level tags. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments are left out by their
-elements and class names. The first pass decides blocks by link density,
+elements and whole class names. The first pass decides blocks by link density,
 length and the density of stop words; short blocks stay open. The second pass
 gives each open block the label of its nearest decided neighbours.
 
-Odd rows: a NULL, blank or text-free page gives an empty text. Unclosed and
-stray tags are tolerated. Repeated rows are read each on its own.
+Odd rows: a NULL, blank or text-free page gives an empty text. Elements without
+an end tag end where HTML ends them, at the latest with their parent; stray
+tags are tolerated. Repeated rows are read each on its own.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
-                   "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
-                   "tfoot th thead title tr ul".split())
-FURNITURE = frozenset("nav header footer aside form menu button dialog".split())
+# Quotes delimit a value only after an equals sign; a lost end tag of a title does not take the page along.
+TOKEN = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(script|style|noscript|template|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+                   r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head|<(?:body|meta|link|script|style|div|p|h1)\b)|\Z)"
+                   r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>", re.S | re.I)
+ATTRIBUTES = re.compile(r"([^\s=/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))")
+BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
+                   "figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table "
+                   "tbody td tfoot th thead tr ul".split())
+FURNITURE = frozenset("nav header footer aside menu button dialog head select svg".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
-    "footer header menu nav navbar navigation newsletter notice notices popup promo promoted related search share sharing "
-    "sidebar signup social sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies footer header menu nav navbar navigation newsletter notice notices popup promo promoted related search "
+    "share sharing sidebar signup social sponsored subscribe toolbar widget "
+    "ad-container comment-list commentlist comment-respond cookie-banner cookie-notice main-navigation nav-menu related-posts "
+    "share-buttons site-footer site-header site-navigation social-links".split())
+COMMENTS = frozenset("comment comments comment-list commentlist comment-respond".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ANCHORS = HEADINGS | frozenset("section p li dt dd span a".split())  # their ids are link targets named after their content
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has he in is it of on or that the this to was were will with "
@@ -38,65 +47,140 @@ STOP_WORDS = frozenset(
     "als auf aus das dem den der die ein eine er für im ist mit nicht sich sie und von werden zu "
     "al como con del el esta las lo los más no para por su y".split())
 
+# Which open elements a start tag ends, and the elements that shield those around them.
+_TABLE = frozenset(["table"])
+_SCOPE = frozenset("table td th caption button foreignobject article main".split())
+_SECTIONS = frozenset("thead tbody tfoot".split())
+_ENDED_BY = {
+    "li": (frozenset(["li"]), BLOCKS - {"li", "address", "div", "p"}),
+    "tr": (frozenset(["tr"]), _TABLE),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), BLOCKS - {"dt", "dd", "address", "div", "p"})),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), _TABLE | {"tr"})),
+    **dict.fromkeys(_SECTIONS, (_SECTIONS, _TABLE)),
+    **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS - HEADINGS)),
+    "a": (frozenset(["a"]), BLOCKS),
+}
+_P = frozenset(["p"])
+_INLINE_ONLY = frozenset(["head", "select", "svg"])  # a block-level tag cannot be inside them, so it ends them
+
 
 @dataclass
 class TextBlock:
+    """``main`` is 2 in an article, 1 in a main element; ``held`` is 1 for an article in furniture, 2 in reader comments."""
+
     text: str
     linked: int
-    main: bool
+    main: int
+    held: int = 0
     good: bool | None = None
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
-    if name in FURNITURE:
-        return True
-    if name in ("html", "body", "main", "article"):
-        return False
-    words = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return bool(words) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
+@dataclass
+class Element:
+    name: str
+    skipped: bool = False
+    main: int = 0
+    held: int = 0
+    link: bool = False
+
+
+def _names(name: str, attributes: str) -> set[str]:
+    """The furniture names among the element's classes, id and role."""
+    found: set[str] = set()
+    for key, *values in ATTRIBUTES.findall(attributes):
+        key = key.lower()
+        if key in ("class", "role", "id"):
+            words = FURNITURE_NAMES.intersection("".join(values).lower().split())
+            found |= words & COMMENTS if key == "id" and name in ANCHORS else words
+    return found
+
+
+def _inside(parent: Element, name: str, attributes: str) -> Element:
+    """The element that a start tag opens in ``parent``."""
+    new = Element(name, parent.skipped, parent.main, parent.held, parent.link)
+    if name == "main":
+        new.skipped, new.main, new.held = False, max(1, parent.main), 0
+    elif name == "article":
+        new.skipped, new.main = False, 2
+    elif name == "a":
+        new.link = "href" in attributes.lower()
+    names = _names(name, attributes) if attributes and name not in ("main", "article") else ()
+    if names or name in FURNITURE or (name == "form" and parent.main):  # elsewhere a form can hold the whole page
+        new.skipped = True
+        new.held = max(parent.held, 1 if COMMENTS.isdisjoint(names) else 2)
+    return new
 
 
 def blocks_of(page: str) -> list[TextBlock]:
-    """The page's blocks in order, without those inside furniture."""
+    """The page's blocks in order, without those inside furniture unless an article or main element holds them."""
     out: list[TextBlock] = []
     parts: list[str] = []
-    state = {"linked": 0}
-    skip, depth, link, main, at = "", 0, False, 0, 0
+    stack, opened, linked, at = [Element("body")], Counter(), 0, 0
+    around = stack[0]
 
     def close() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(TextBlock(text, state["linked"], main > 0))
+            out.append(TextBlock(text, linked, around.main, around.held))
         parts.clear()
-        state["linked"] = 0
+        linked = 0
+
+    def end(names: frozenset[str], shields: frozenset[str]) -> None:
+        """End the nearest open element of ``names`` and all inside it, unless one of ``shields`` is nearer."""
+        if not any(opened[n] for n in names):
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].name in names:
+                opened.subtract(e.name for e in stack[i:])
+                del stack[i:]
+                return
+            if stack[i].name in shields:
+                return
+
+    def read(text: str) -> None:
+        nonlocal linked, around
+        if stack[-1].name == "head" and text.strip():
+            end(frozenset(["head"]), BLOCKS)
+        if not stack[-1].skipped:
+            parts.append(text)
+            around = stack[-1]
+            linked += len(text) * stack[-1].link
 
     for token in TOKEN.finditer(page):
-        if not skip and token.start() > at:
-            parts.append(page[at:token.start()])
-            state["linked"] += (token.start() - at) * link
+        if token.start() > at:
+            read(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
-        ends = bool(token[2])
-        if skip:
-            if name == skip and not token[4].endswith("/"):
-                depth += -1 if ends else 1
-                skip = skip if depth else ""
-            continue
-        if not ends and name not in EMPTY_TAGS and _is_furniture(name, token[4]):
+        if name in BLOCKS:
             close()
-            skip, depth = name, 1
-        elif name in BLOCKS:
-            close()
-            if name in ("article", "main"):
-                main = max(0, main + (-1 if ends else 1))
-        elif name == "br":
+        if token[2]:
+            if name in HEADINGS:
+                end(HEADINGS, _SCOPE)
+            elif name in ("table", "article", "main"):
+                end(frozenset([name]), frozenset())
+            elif name in ("td", "th", "tr", "thead", "tbody", "tfoot", "caption"):
+                end(frozenset([name]), _TABLE)
+            else:
+                end(frozenset([name]), _SCOPE if name in BLOCKS or name == "a" else BLOCKS)
+            continue
+        if name in BLOCKS:
+            end(_INLINE_ONLY, _SCOPE)
+            if name not in ("td", "th", "tr", "thead", "tbody", "tfoot", "caption"):
+                end(_P, _SCOPE)
+        if name in _ENDED_BY:
+            end(*_ENDED_BY[name])
+        if name == "br" and not stack[-1].skipped:
             parts.append(" ")
-        elif name == "a":
-            link = not ends
-    if not skip:
-        parts.append(page[at:])
+        if name in EMPTY_TAGS or name in ("html", "body") or (name == "svg" and token[4].endswith("/")):
+            continue
+        new = _inside(stack[-1], name, token[4])
+        if name in BLOCKS or name == "a" or new.skipped:
+            stack.append(new)
+            opened[name] += 1
+    read(page[at:])
     close()
     return out
 
@@ -108,7 +192,7 @@ def decide(blocks: list[TextBlock], long_words: int = 20, stop_density: float =
         if block.linked > link_density * len(block.text):
             block.good = False
         elif len(words) >= long_words:
-            block.good = block.main or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= stop_density * len(words)
+            block.good = bool(block.main) or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= stop_density * len(words)
     before, after, last = [], [], None
     for block in blocks:
         last = last if block.good is None else block.good
@@ -119,13 +203,21 @@ def decide(blocks: list[TextBlock], long_words: int = 20, stop_density: float =
         after.append(last)
     for block, left, right in zip(blocks, before, reversed(after), strict=True):
         if block.good is None:
-            block.good = block.main if left is None and right is None else bool(left or right)
+            block.good = bool(block.main) if left is None and right is None else bool(left or right)
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in order, joined by line ends."""
-    blocks = blocks_of(page or "")
-    if any(b.main for b in blocks):
+    """The article of a page: its blocks in order, joined by line ends.
+
+    An article inside furniture is a teaser or a comment if the page has another
+    one; otherwise the furniture was only named like one, and the article counts.
+    """
+    page = page or ""
+    found = blocks_of(page)
+    blocks = [b for b in found if not b.held]
+    if not any(b.main == 2 for b in blocks):
+        blocks = [b for b in found if b.held < 2] or found
+    if any(b.main and not b.held for b in blocks):
         blocks = [b for b in blocks if b.main]
     decide(blocks)
     return "\n".join(b.text for b in blocks if b.good)

@@ -159,3 +159,21 @@ def test_main_text():
     <form><input>Name</form><script>var a = "</p>";</script></article><div id=comments><p>First!</p></div><footer>x</footer>"""
     assert html_text.main_text(page) == "Title & more\nIt was a dark night. Rain fell.\nShort."
     assert [html_text.main_text(x) for x in (None, "", " ", "<p>", "<nav>a")] == [""] * 5
+
+
+PROSE = "It was a dark night and the rain fell on the roof of the old house by the river while all of them were asleep."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<div class="site has-sidebar"><article><p>{}</article></div>', "{}"),
+    ('<div id="page" class="no-comments"><p>{}</div>', "{}"),
+    ('<article><h2 id="search-methods">How</h2><section id="related"><p>{}</section></article>', "How\n{}"),
+    ('<article><p class="notice">N<p>{}<ul><li class="social">S<li>item</ul>end</article>', "{}\nitem\nend"),
+    ("<html><head><title>T</title><meta name=a><p>{}", "{}"),
+    ('<form class="sidebar"><main><p>{}</main></form>', "{}"),
+    ('<div class="widget"><article>{}</article></div>', "{}"),
+    ('<article>{}</article><div class="comments"><article>First!</article></div>', "{}"),
+    ('<article>He <span class="ad">Buy</span>said "hi"<select><option>o<p title="a"">z</article>', 'He said "hi"\nz'),
+])
+def test_only_furniture_is_skipped(page, text):
+    assert html_text.main_text(page.replace("{}", PROSE)) == text.replace("{}", PROSE)
