@@ -2,8 +2,9 @@
 
 A page is cut into blocks at block-level tags. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments are left out by their
-elements and whole class names. The first pass decides blocks by link density,
-length and the density of stop words; short blocks stay open. The second pass
+elements and whole class names. Blocks of an article or main element are its
+text. On other pages the first pass decides blocks by link density, sentences,
+length and the density of stop words; other blocks stay open. The second pass
 gives each open block the label of its nearest decided neighbours.
 
 Odd rows: a NULL, blank or text-free page gives an empty text. Elements without
@@ -46,6 +47,8 @@ STOP_WORDS = frozenset(
     "au avec ce dans de des du elle en est et il la le les ne pas pour par plus que qui se sur un une "
     "als auf aus das dem den der die ein eine er für im ist mit nicht sich sie und von werden zu "
     "al como con del el esta las lo los más no para por su y".split())
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+SENTENCE_END = re.compile(r"[.!?\u2026][\"'\u00bb\u201d\u2019)\]]*(?:\s|$)|[\u3002\uff01\uff1f\u0964\u061f\u06d4\u1362\u0589]")
 
 # Which open elements a start tag ends, and the elements that shield those around them.
 _TABLE = frozenset(["table"])
@@ -185,14 +188,29 @@ def blocks_of(page: str) -> list[TextBlock]:
     return out
 
 
-def decide(blocks: list[TextBlock], long_words: int = 20, stop_density: float = 0.2, link_density: float = 0.5) -> None:
+def _is_prose(text: str, stop_density: float, language: str) -> bool:
+    """Whether a long text has sentences or enough stop words, or is in a language without a list of them."""
+    if SENTENCE_END.search(text) or (language and language not in STOP_WORD_LANGUAGES):
+        return True
+    if 2 * sum(c > "\u024f" for c in text) > len(text):  # not in Latin letters
+        return True
+    words = text.lower().split()
+    return sum(w.strip(",;:") in STOP_WORDS for w in words) >= stop_density * len(words)
+
+
+def decide(blocks: list[TextBlock], language: str = "", long_chars: int = 100, stop_density: float = 0.2,
+           link_density: float = 0.5) -> None:
     """Both passes; sets ``good`` of every block."""
     for block in blocks:
-        words = block.text.lower().split()
-        if block.linked > link_density * len(block.text):
+        if block.main:
+            block.good = True
+        elif block.linked > link_density * len(block.text):
             block.good = False
-        elif len(words) >= long_words:
-            block.good = bool(block.main) or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= stop_density * len(words)
+        elif len(block.text) >= long_chars:
+            block.good = _is_prose(block.text, stop_density, language)
+        elif SENTENCE_END.search(block.text):
+            block.good = True
+    some = any(b.good for b in blocks)
     before, after, last = [], [], None
     for block in blocks:
         last = last if block.good is None else block.good
@@ -203,7 +221,7 @@ def decide(blocks: list[TextBlock], long_words: int = 20, stop_density: float =
         after.append(last)
     for block, left, right in zip(blocks, before, reversed(after), strict=True):
         if block.good is None:
-            block.good = bool(block.main) if left is None and right is None else bool(left or right)
+            block.good = bool(left or right) or not some
 
 
 def main_text(page: str | None) -> str:
@@ -219,7 +237,8 @@ def main_text(page: str | None) -> str:
         blocks = [b for b in found if b.held < 2] or found
     if any(b.main and not b.held for b in blocks):
         blocks = [b for b in blocks if b.main]
-    decide(blocks)
+    language = re.search(r"<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", page, re.I)
+    decide(blocks, language[1].lower() if language else "")
     return "\n".join(b.text for b in blocks if b.good)
 
 

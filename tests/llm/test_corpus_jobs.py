@@ -177,3 +177,15 @@ PROSE = "It was a dark night and the rain fell on the roof of the old house by t
 ])
 def test_only_furniture_is_skipped(page, text):
     assert html_text.main_text(page.replace("{}", PROSE)) == text.replace("{}", PROSE)
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p>Rain fell<p>Short one", "Rain fell\nShort one"),
+    ("<p><a href=x>Home</a><p>Rain fell.<p><a href=x>News</a>", "Rain fell."),
+    ("<p><a href=x>Home</a><p>昨日は雨が降りました。川の水は高くなりました", "昨日は雨が降りました。川の水は高くなりました"),
+    ("<html lang=pl><p>" + "deszcz nad rzeką " * 9, ("deszcz nad rzeką " * 9).strip()),
+    ("<article><p>One<p><a href=x>A link</a><p>Two</article>", "One\nA link\nTwo"),
+    ("<html lang=en><p>" + "weather sport cars " * 9 + f"<p>{PROSE}", PROSE),
+])
+def test_short_and_foreign_text_stays(page, text):
+    assert html_text.main_text(page) == text
