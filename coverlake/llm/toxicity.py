@@ -31,42 +31,58 @@ from pyspark.sql import functions as F
 from coverlake.llm.training import labelled_sample
 
 WORDS = {
-    "negation": "not no never neither without isn't aren't don't nicht kein keine nie ne pas jamais sin nunca",
+    "negation": "not no never neither without cannot nicht kein keine nie ne n' pas jamais sin nunca",
     "report": "said says called quoted wrote claimed alleged sagte nannte dit appelé dijo llamó",
-    "target": "you your you're he she they him her them du dich ihr euch tu toi vous usted ustedes",
-    "future": "will shall gonna should must",
-    "harm": "kill hurt shoot stab beat burn murder",
+    "target": "your you're he she they him her them tu usted ustedes du ihr",
+    "you": "you yourself yourselves ya vous",
+    "object": "dich euch toi te t' os",  # you, where a verb can follow
+    "future": "will shall gonna going wanna want should must werde werden wird wirst "
+              "vais va allons vont veux voy vamos van quiero",
+    "harm": "kill hurt shoot stab beat burn murder strangle slaughter "
+            "tuer tue frapper égorger poignarder étrangler buter massacrer "
+            "töten umbringen erschießen erstechen abstechen totschlagen ermorden erwürgen verprügeln schlagen verletzen "
+            "matar mato matarte mataros matarlo matarla matarlos golpear golpearte apuñalar apuñalarte disparar dispararte "
+            "degollar degollarte asesinar asesinarte",
+    "threat": "tuerai tuerons frapperai égorgerai poignarderai étranglerai töte erschieße ersteche ermorde erwürge "
+              "mataré mataremos golpearé apuñalaré dispararé degollaré asesinaré",  # these hold the future themselves
 }
 TAGS = {word: tag for tag, words in WORDS.items() for word in words.split()}
 CLAUSE_END = re.compile(r"[.!?;:,\n()\"]")
+WORD = re.compile(r"[^\W\d_]{1,2}'(?=[^\W\d_]{3})|[^\W\d_]+(?:'[^\W\d_]+)?")  # French t' and n' are words of their own
+SEPARATED = re.compile(r"\b(bring|stech|schlag)(?:en?)? ((?:[^\W\d_]+ ){1,3})(um|ab|tot)\s*$")  # "bringe dich um" is umbringen
 REACH = 160  # characters of a clause read on either side of a hit; clauses can be whole texts
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """After ``opener``, rewrites symbols within the next ``reach`` words."""
+    """After ``opener``, or before it if ``back``, rewrites symbols within ``reach`` words."""
 
     opener: str
     reach: int
     rewrite: dict[str, str]
+    back: bool = False
 
     def run(self, symbols: list[str]) -> list[str]:
         left, out = 0, []
-        for symbol in symbols:
+        for symbol in reversed(symbols) if self.back else symbols:
             out.append(self.rewrite.get(symbol, symbol) if left else symbol)
             left = self.reach if symbol == self.opener else max(0, left - 1)
-        return out
+        return out[::-1] if self.back else out
 
 
 # Composed in this order: what one writes, the next reads.
 GRAMMAR = (
-    Transducer("future", 4, {"harm": "threat"}),
+    Transducer("future", 6, {"harm": "threat"}),
+    Transducer("you", 3, {"harm": "attack"}, back=True),
+    Transducer("object", 3, {"harm": "attack"}, back=True),
+    Transducer("object", 5, {"harm": "attack", "insult": "aimed"}),
     Transducer("target", 5, {"insult": "aimed"}),
-    Transducer("negation", 3, {"insult": "denied", "aimed": "denied", "threat": "denied"}),
-    Transducer("report", 8, {"insult": "quoted", "aimed": "quoted", "threat": "quoted"}),
+    Transducer("you", 5, {"insult": "aimed"}),
+    Transducer("negation", 3, {"insult": "denied", "aimed": "denied", "threat": "denied", "attack": "denied"}),
+    Transducer("report", 8, {"insult": "quoted", "aimed": "quoted", "threat": "quoted", "attack": "quoted"}),
 )
-FEATURES = ("insult", "aimed", "threat", "denied", "quoted")
-PRIOR = np.array([-4.0, 8.0, 8.0, 8.0, 1.0, 1.0])  # bias, then FEATURES
+FEATURES = ("insult", "aimed", "threat", "attack", "harm", "denied", "quoted")
+PRIOR = np.array([-4.0, 8.0, 8.0, 8.0, 6.0, 0.0, 1.0, 1.0])  # bias, then FEATURES
 
 
 @dataclass
@@ -88,10 +104,10 @@ class ToxicityModel:
             import ahocorasick
 
             self._search = ahocorasick.Automaton()
-            for word in [*self.beginnings, *WORDS["harm"].split()]:
+            for word in [*self.beginnings, *WORDS["harm"].split(), *WORDS["threat"].split(), "bring", "stech", "schlag"]:
                 self._search.add_word(word, len(word))
             self._search.make_automaton()
-        low = text.lower()
+        low = text.lower().replace("\u2019", "'")
         found, done = Counter(), -1
         for end, size in self._search.iter(low):
             start = end - size + 1
@@ -103,7 +119,7 @@ class ToxicityModel:
             done = stop.start() if stop else min(len(low), end + REACH)
             while done < len(low) and low[done].isalpha():
                 done += 1  # never cut a word in two
-            symbols = [self._tag(w) for w in re.findall(r"[^\W\d_]+(?:'[^\W\d_]+)?", low[left:done])]
+            symbols = [self._tag(w) for w in WORD.findall(SEPARATED.sub(r"werde \2\3\1en", low[left:done]))]
             for transducer in GRAMMAR:
                 symbols = transducer.run(symbols)
             found.update(symbols)
@@ -112,6 +128,8 @@ class ToxicityModel:
     def _tag(self, word: str) -> str:
         if word in TAGS:
             return TAGS[word]
+        if word.endswith(("'ll", "n't")):
+            return "future" if word.endswith("'ll") else "negation"
         return "insult" if any(word.startswith(b) for b in self.beginnings) else "word"
 
     def features(self, text: str) -> list[float]:

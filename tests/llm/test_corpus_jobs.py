@@ -137,6 +137,20 @@ def test_grammar_reads_clauses():
     assert model.score("I will not hurt anyone; fine.") < 0.5 < model.score("what an idiot")
 
 
+@pytest.mark.parametrize("text", [
+    "I'll kill you", "I\u2019ll kill you", "I am going to kill you", "kill yourself", "Je vais t'\u00e9gorger", "je te tue",
+    "Ich werde dich umbringen", "Ich bringe dich um!", "Te voy a matar", "te matar\u00e9"])
+def test_threats_in_four_languages(text):
+    """The threats are made up for the test."""
+    assert toxicity.ToxicityModel().score(text) > 0.5
+
+
+@pytest.mark.parametrize("text", ["I won't hurt you", "Je ne vais pas te tuer", "Ich bringe dich nicht um", "No voy a matarte",
+                                  "Ich bringe dich um acht nach Hause", "They killed time"])
+def test_denied_threats_are_clean(text):
+    assert toxicity.ToxicityModel().score(text) < 0.5
+
+
 def test_leaks(spark):
     rng = random.Random(6)
 
