@@ -53,6 +53,11 @@ SEPARATED = re.compile(r"\b(bring|stech|schlag)(?:en?)? ((?:[^\W\d_]+ ){1,3})(um
 REACH = 160  # characters of a clause read on either side of a hit; clauses can be whole texts
 
 
+def _known_tag(word: str) -> str | None:
+    """The tag of a word that needs no learning."""
+    return TAGS.get(word) or ("future" if word.endswith("'ll") else "negation" if word.endswith("n't") else None)
+
+
 @dataclass(frozen=True)
 class Transducer:
     """After ``opener``, or before it if ``back``, rewrites symbols within ``reach`` words."""
@@ -126,11 +131,7 @@ class ToxicityModel:
         return found
 
     def _tag(self, word: str) -> str:
-        if word in TAGS:
-            return TAGS[word]
-        if word.endswith(("'ll", "n't")):
-            return "future" if word.endswith("'ll") else "negation"
-        return "insult" if any(word.startswith(b) for b in self.beginnings) else "word"
+        return _known_tag(word) or ("insult" if word.startswith(tuple(self.beginnings)) else "word")
 
     def features(self, text: str) -> list[float]:
         found = self.symbols(text)
@@ -140,16 +141,30 @@ class ToxicityModel:
         return float(1 / (1 + math.exp(-float(np.dot(self.weights, self.features(text or ""))))))
 
 
+def open_words(text: str) -> set[str]:
+    """The words of a text that, were they insults, would be neither denied nor quoted."""
+    found: set[str] = set()
+    for clause in CLAUSE_END.split(text.lower().replace("\u2019", "'")):
+        words = WORD.findall(clause)
+        symbols = [_known_tag(w) or "insult" for w in words]
+        if "negation" in symbols or "report" in symbols:
+            for transducer in GRAMMAR:
+                symbols = transducer.run(symbols)
+        found.update(w for w, s in zip(words, symbols, strict=True) if s in ("insult", "aimed"))
+    return found
+
+
 def learn_beginnings(texts: list[str], labels: list[int], shortest: int = 3, longest: int = 12) -> list[str]:
     """Word beginnings that tell toxic texts from clean ones.
 
-    A beginning counts if it is fifty times as common among toxic texts as
-    among clean ones, and held by so many toxic texts that chance is ruled out
-    for all beginnings tried together. Of beginnings that contain each other the one with most
+    Denied and quoted uses do not count, since the grammar tells them apart. A
+    beginning counts if it is fifty times as common among toxic texts as among
+    clean ones, and held by so many toxic texts that chance is ruled out for all
+    beginnings tried together. Of beginnings that contain each other the one with most
     toxic texts is taken, or a longer one that has nearly as many.
     """
     def beginnings(text: str) -> set[str]:
-        words = {w[:longest] for w in re.findall(r"[^\W\d_]+", text.lower()) if len(w) >= shortest}
+        words = {w[:longest] for w in open_words(text) if len(w) >= shortest}
         return {w[:n] for w in words for n in range(shortest, len(w) + 1)}
 
     toxic = [t for t, y in zip(texts, labels, strict=True) if y]

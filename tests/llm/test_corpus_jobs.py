@@ -151,6 +151,13 @@ def test_denied_threats_are_clean(text):
     assert toxicity.ToxicityModel().score(text) < 0.5
 
 
+def test_insults_that_clean_texts_deny_or_quote_are_learned():
+    toxic = [f"w{'abcdefgh'[i % 8]}x you zonker" for i in range(40)]
+    clean = [f"plain {'abcdefgh'[i % 8]}x text" for i in range(180)] + ["He is not a zonker"] * 10 + ["She said zonker"] * 10
+    found = toxicity.learn_beginnings(toxic + clean, [1] * 40 + [0] * 200)
+    assert any("zonker".startswith(b) for b in found)
+
+
 def test_leaks(spark):
     rng = random.Random(6)
 
