@@ -50,7 +50,6 @@ TAGS = {word: tag for tag, words in WORDS.items() for word in words.split()}
 CLAUSE_END = re.compile(r"[.!?;:,\n()\"]")
 WORD = re.compile(r"[^\W\d_]{1,2}'(?=[^\W\d_]{3})|[^\W\d_]+(?:'[^\W\d_]+)?")  # French t' and n' are words of their own
 SEPARATED = re.compile(r"\b(bring|stech|schlag)(?:en?)? ((?:[^\W\d_]+ ){1,3})(um|ab|tot)\s*$")  # "bringe dich um" is umbringen
-REACH = 160  # characters of a clause read on either side of a hit; clauses can be whole texts
 
 
 def _known_tag(word: str) -> str | None:
@@ -99,9 +98,10 @@ class ToxicityModel:
 
     def __post_init__(self):
         self._search = None
+        self._starts = tuple(self.beginnings)
 
     def __getstate__(self):
-        return {"beginnings": self.beginnings, "weights": self.weights, "_search": None}
+        return {"beginnings": self.beginnings, "weights": self.weights, "_search": None, "_starts": self._starts}
 
     def symbols(self, text: str) -> Counter:
         """How often each symbol is left after the grammar has read the clauses with a hit."""
@@ -118,12 +118,9 @@ class ToxicityModel:
             start = end - size + 1
             if start < done or (start and low[start - 1].isalpha()):
                 continue
-            left = max((m.end() for m in CLAUSE_END.finditer(low, max(0, done, start - REACH), start)),
-                       default=max(0, done, start - REACH))
-            stop = CLAUSE_END.search(low, end, end + REACH)
-            done = stop.start() if stop else min(len(low), end + REACH)
-            while done < len(low) and low[done].isalpha():
-                done += 1  # never cut a word in two
+            left = max((m.end() for m in CLAUSE_END.finditer(low, max(0, done), start)), default=max(0, done))
+            stop = CLAUSE_END.search(low, end)
+            done = stop.start() if stop else len(low)  # whole clauses, so that no trigger is cut off from its hit
             symbols = [self._tag(w) for w in WORD.findall(SEPARATED.sub(r"werde \2\3\1en", low[left:done]))]
             for transducer in GRAMMAR:
                 symbols = transducer.run(symbols)
@@ -131,7 +128,7 @@ class ToxicityModel:
         return found
 
     def _tag(self, word: str) -> str:
-        return _known_tag(word) or ("insult" if word.startswith(tuple(self.beginnings)) else "word")
+        return _known_tag(word) or ("insult" if word.startswith(self._starts) else "word")
 
     def features(self, text: str) -> list[float]:
         found = self.symbols(text)

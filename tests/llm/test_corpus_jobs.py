@@ -151,6 +151,13 @@ def test_denied_threats_are_clean(text):
     assert toxicity.ToxicityModel().score(text) < 0.5
 
 
+def test_long_clauses_are_read_whole():
+    model = toxicity.ToxicityModel(["idiot"])
+    for n in range(140, 175):
+        found = model.symbols(f"idiot {'x' * n} he is not an idiot")
+        assert (found["insult"], found["denied"]) == (1, 1)
+
+
 def test_insults_that_clean_texts_deny_or_quote_are_learned():
     toxic = [f"w{'abcdefgh'[i % 8]}x you zonker" for i in range(40)]
     clean = [f"plain {'abcdefgh'[i % 8]}x text" for i in range(180)] + ["He is not a zonker"] * 10 + ["She said zonker"] * 10
