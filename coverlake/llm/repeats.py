@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 _ODD = 0x9E3779B97F4A7C15  # an odd multiplier, so its powers can be undone modulo 2**64
 _MASK = (1 << 64) - 1
-_PLACE = np.uint64((1 << 25) - 1)
+PLACE_BITS = 25  # of a gram's packed hash and place; longer sequences are searched piece by piece
 UNIT_HASH = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
@@ -77,6 +77,26 @@ class Stretches:
     rolling: Rolling
 
 
+def smallest_grams(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` grams, the place of the one with the smallest hash.
+
+    Hash and place share 64 bits, so pieces are no longer than the places that fit; they overlap by a run.
+    """
+    mask = np.uint64((1 << PLACE_BITS) - 1)
+    step = (1 << PLACE_BITS) - width + 1
+    places = []
+    for start in range(0, len(hashes) - width + 1, step):
+        piece = hashes[start:start + step + width - 1]
+        least, span = (piece & ~mask) | np.arange(len(piece), dtype=np.uint64), 1
+        while span * 2 <= width:
+            least = np.minimum(least[:-span], least[span:])
+            span *= 2
+        if span < width:
+            least = np.minimum(least[:len(least) - (width - span)], least[width - span:])
+        places.append((least & mask).astype(np.int64) + start)
+    return places[0] if len(places) == 1 else np.concatenate(places)
+
+
 def stretches(units: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> Stretches | None:
     """All windows of all documents of a block, gathered by their smallest gram."""
     if len(units) < window:
@@ -84,14 +104,7 @@ def stretches(units: np.ndarray, lengths: np.ndarray, window: int, gram: int) ->
     rolling = Rolling(units)
     count = len(units) - gram + 1
     hashes = scramble(rolling.of(slice(0, count), slice(gram, gram + count)))
-    least = (hashes & ~_PLACE) | np.arange(count, dtype=np.uint64)
-    width, span = window - gram + 1, 1
-    while span * 2 <= width:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    if span < width:
-        least = np.minimum(least[:len(least) - (width - span)], least[width - span:])
-    place = (least & _PLACE).astype(np.int64)
+    place = smallest_grams(hashes, window - gram + 1)
     ends = np.cumsum(lengths)
     owner = np.repeat(np.arange(len(lengths)), lengths)[:len(place)]
     starts = np.flatnonzero(np.arange(len(place)) + window <= ends[owner])

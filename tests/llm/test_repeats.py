@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from coverlake.llm import repeats
 from coverlake.llm.repeated_passages import remove_repeated_passages
 from coverlake.llm.repeated_strings import remove_repeated_strings
 
@@ -66,6 +68,18 @@ def test_repeated_strings_match_brute_force(spark, block_bytes):
             bytes(x for x, g in zip(b, gone[d], strict=True) if not g)) for d, b in data.items()}
 
 
+def test_places_beyond_the_packed_bits(monkeypatch):
+    """A sequence longer than the places that fit is searched like a short one."""
+    monkeypatch.setattr(repeats, "PLACE_BITS", 8)
+    text = np.random.default_rng(8).integers(0, 1 << 63, 3000, dtype=np.uint64)
+    text[2500:2600] = text[:100]
+    found = repeats.stretches(text, np.array([1250, 1750]), 50, 20)
+    places = repeats.smallest_grams(text, 31)
+    kept = text & ~np.uint64(255)
+    assert len(places) == 2970 and all(kept[p] == kept[i:i + 31].min() and i <= p < i + 31 for i, p in enumerate(places))
+    assert set(found.whole[found.doc == 0]) & set(found.whole[found.doc == 1])
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, block int, kept string")
     assert remove_repeated_passages(none).count() == remove_repeated_strings(none).count() == 0
