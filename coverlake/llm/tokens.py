@@ -54,7 +54,7 @@ class PieceEncoder:
     """Encodes texts piece by piece, remembering the ids of up to ``remember`` pieces.
 
     Tokenizers that do not split at white space, and texts with other kinds of
-    white space, take the plain path over the whole text.
+    white space or with an added token, take the plain path over the whole text.
     """
 
     def __init__(self, path: str, remember: int = 350_000):
@@ -62,11 +62,13 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = list(self.tokenizer.get_added_tokens_decoder().values())
+        self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
         self.known: dict[str, bytes] = {}
         self.remember = remember
         probe = "It's  a\n\nprobe,isn't it? \t12 a1b2 x-y_z (caf\u00e9) <|x|> Don'ts. "
-        self.by_piece = self._ids(probe) == [i for p in _PIECES.findall(probe) for i in self._ids(p)]
+        self.by_piece = self._ids(probe) == [i for p in _PIECES.findall(probe) for i in self._ids(p)] and not (
+            self.tokenizer.normalizer and any(t.normalized for t in added))  # those are found in normalized text only
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -74,8 +76,8 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text. Pieces not met before are encoded together."""
         known = self.known
-        pieces = [_PIECES.findall(t) if self.by_piece and (t.isascii() or not _OTHER_SPACE.search(t)) else None
-                  for t in texts]
+        pieces = [_PIECES.findall(t) if self.by_piece and (t.isascii() or not _OTHER_SPACE.search(t))
+                  and not self.added.search(t) else None for t in texts]
         new = list(set().union(*filter(None, pieces)).difference(known))
         coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         fresh = {p: array("I", c.ids).tobytes() for p, c in zip(new, coded, strict=True)}

@@ -81,6 +81,7 @@ def test_pieces_encode_like_whole_texts():
              "tab\tend \n\n  z ", "<|endoftext|>a<s>b", "A\x00b a\x7fb", "hello\u2019s it", "wide\u3000space a\xa0b", ""]
     assert encoder.by_piece
     assert [ids.tolist() for ids in encoder.encode(texts)] == [encoder._ids(t) for t in texts]
+    assert encoder.encode(["a <|endoftext|> b"])[0].tolist() == [64, 220, 50256, 275]
 
 
 def test_tokens_round_trip(spark, scratch):
@@ -90,7 +91,6 @@ def test_tokens_round_trip(spark, scratch):
     tokens.write_tokens(spark.createDataFrame(docs, "doc_id long, text string"), f"{scratch}/t", tokens.default_tokenizer())
     rows = tokens.read_tokens(spark, f"{scratch}/t").orderBy("start").collect()
     plain, at = Tokenizer.from_file(tokens.default_tokenizer()), 0
-    plain.encode_special_tokens = True
     assert [r.doc_id for r in rows] == [1, 2, 3, 7, 7]
     expected = {(i, zlib.crc32(np.array(plain.encode(t or "", add_special_tokens=False).ids + [2], "<u4").tobytes()))
                 for i, t in docs}
