@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.llm import html_text, mixing, quality_model, quality_rules, tokens, toxicity
+from coverlake.llm import html_text, mixing, pair_merging, quality_model, quality_rules, tokens, toxicity
+from coverlake.llm.centroids import cluster_vectors, scaled_components
 from coverlake.llm.decontaminate import find_leaks
 from coverlake.llm.repeated_passages import remove_repeated_passages
 from coverlake.llm.repeated_strings import remove_repeated_strings
 from coverlake.llm.similar_sets import link_similar
 from coverlake.llm.tables import crc_bucket, table
 from coverlake.llm.tokens import default_tokenizer
-from coverlake.session import scratch_path
+from coverlake.session import cut_lineage, scratch_path
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +83,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, folder, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    ``tokenizer`` is a ``tokenizers`` file; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+    """
+    path = tokenizer or default_tokenizer()
+    coded = table(spark, folder, "documents").select("doc_id", pair_merging.encode(F.col("text"), path).alias("ids"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2(pair_merging.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after three rounds, with the inertia of its cluster and of all."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), scaled_components(F.col("embedding")).alias("vector"))
+    by_hash = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
+    assigned, centroids = cluster_vectors(vectors, by_hash)
+    rows = cut_lineage(assigned)
+    inertia = {r["cluster"]: r["inertia"] for r in rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    known = spark.createDataFrame([(c, n, sum(inertia.values()), digests[c]) for c, n in inertia.items()],
+                                  "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return rows.join(F.broadcast(known), "cluster").select(  # one row per centroid
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

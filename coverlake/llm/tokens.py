@@ -18,7 +18,6 @@ gives an empty token table. Other columns are ignored.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -31,14 +30,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlake.llm import rans
+from coverlake.llm.pieces import cut_texts, gather, portions
 
 BLOCK_IDS = 1 << 20
-BATCH_CHARS = 1 << 19
-_SPACE = r" \t\n\x0b\f\r"
-# Where byte-level tokenizers split: around white space, a word taking one space before it along, and
-# after ASCII letters that neither a letter nor a non-ASCII character follows.
-_PIECES = re.compile(rf" ?[A-Za-z]++(?![^\x00-\x7f])| ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
-_OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
+BATCH_CHARS = 1 << 22
+NEW_PIECES = 1 << 13
 
 BLOCK_SCHEMA = "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 CODED_SCHEMA = ("shard int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, crc bigint, "
@@ -53,39 +49,54 @@ def default_tokenizer() -> str:
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the ids of up to ``remember`` pieces.
 
-    Tokenizers that do not split at white space, and texts with other kinds of
-    white space or with an added token, take the plain path over the whole text.
+    Tokenizers that do not split where :func:`cut_texts` cuts, and texts with an
+    added token, take the plain path over the whole text.
     """
 
-    def __init__(self, path: str, remember: int = 350_000):
+    def __init__(self, path: str, remember: int = 250_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         added = list(self.tokenizer.get_added_tokens_decoder().values())
-        self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
+        self.added = [t.content for t in added]
         self.known: dict[str, bytes] = {}
         self.remember = remember
         probe = "It's  a\n\nprobe,isn't it? \t12 a1b2 x-y_z (caf\u00e9) <|x|> Don'ts. "
-        self.by_piece = self._ids(probe) == [i for p in _PIECES.findall(probe) for i in self._ids(p)] and not (
+        pieces, _ = cut_texts(pa.array([probe]))
+        self.by_piece = self._ids(probe) == [i for p in pieces.to_pylist() for i in self._ids(p)] and not (
             self.tokenizer.normalizer and any(t.normalized for t in added))  # those are found in normalized text only
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text. Pieces not met before are encoded together."""
+    def _values(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces; those not met before are encoded a few thousand at a time."""
+        new, fresh = [p for p in pieces if p not in self.known], {}
+        for i in range(0, len(new), NEW_PIECES):
+            some = new[i:i + NEW_PIECES]
+            coded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            fresh.update((p, array("I", c.ids).tobytes()) for p, c in zip(some, coded, strict=True))
         known = self.known
-        pieces = [_PIECES.findall(t) if self.by_piece and (t.isascii() or not _OTHER_SPACE.search(t))
-                  and not self.added.search(t) else None for t in texts]
-        new = list(set().union(*filter(None, pieces)).difference(known))
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {p: array("I", c.ids).tobytes() for p, c in zip(new, coded, strict=True)}
+        values = [known[p] if p in known else fresh[p] for p in pieces]
         if len(known) < self.remember:  # frequent pieces come early
             known.update(fresh)
-        get = known.get
-        return [np.array(self._ids(t), dtype="<u4") if p is None else
-                np.frombuffer(b"".join([get(x) or fresh[x] for x in p]), dtype="<u4") for t, p in zip(texts, pieces, strict=True)]
+        return values
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text."""
+        whole = np.full(len(texts), not self.by_piece)
+        for content in self.added:
+            whole |= pc.fill_null(pc.match_substring(texts, content), False).to_numpy(zero_copy_only=False)
+        pieces, first = cut_texts(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
+        data, at = gather(pieces, self._values(pieces.dictionary.to_pylist()))
+        ids, ends = np.frombuffer(data, dtype="<u4"), (at[first] // 4).tolist()
+        out = [ids[a:b] for a, b in zip(ends, ends[1:])]
+        for i in np.flatnonzero(whole).tolist():
+            out[i] = np.array(self._ids(texts[i].as_py() or ""), dtype="<u4")
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -94,15 +105,6 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def _portions(batch: pa.RecordBatch):
-    """The rows of ``batch`` in slices of about ``BATCH_CHARS`` of text, so that long texts take no more memory than short ones."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    portion = np.cumsum(sizes, dtype=np.int64) // BATCH_CHARS
-    cuts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-    for first, end in zip(cuts, [*cuts[1:], len(batch)], strict=True):
-        yield batch.slice(first, end - first)
-
-
 def _blocks(path: str, end_id: int):
     """Task: documents in order to blocks of ids."""
 
@@ -122,9 +124,8 @@ def _blocks(path: str, end_id: int):
                                               ["shard", "block", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for part in _portions(batch):
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, coded in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
+            for part in portions(batch, batch.column(1), BATCH_CHARS):
+                for doc_id, coded in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
                     docs.append(doc_id)
                     lengths.append(len(coded) + 1)
                     ids += [coded, end]

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,8 +81,8 @@ def test_pieces_encode_like_whole_texts():
     texts = ["It's don't we'll,I'D x'sy 'tis", "a1b2,c3 \u00e9 caf\u00e9a a\u00e9,b", "na\u00efve abc\u4e2d e\u0301a", " ,a .b  c ",
              "tab\tend \n\n  z ", "<|endoftext|>a<s>b", "A\x00b a\x7fb", "hello\u2019s it", "wide\u3000space a\xa0b", ""]
     assert encoder.by_piece
-    assert [ids.tolist() for ids in encoder.encode(texts)] == [encoder._ids(t) for t in texts]
-    assert encoder.encode(["a <|endoftext|> b"])[0].tolist() == [64, 220, 50256, 275]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [encoder._ids(t) for t in texts]
+    assert encoder.encode(pa.array(["a <|endoftext|> b"]))[0].tolist() == [64, 220, 50256, 275]
 
 
 def test_tokens_round_trip(spark, scratch):
