@@ -38,8 +38,30 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, unquoted."""
-    return F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)
+    """The fields of one CSV line, unquoted. Lines without a quote are split at every comma, in one pass."""
+    return F.when(line.contains('"'), F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)).otherwise(F.split(line, ",", -1))
+
+
+def parsed_files(files: DataFrame) -> DataFrame:
+    """One row per file: ``header``, its normalised ``names``, and ``lines``, an array of the non-blank data lines.
+
+    A line has ``line_no``, ``raw_line`` and ``fields``. Each file is parsed
+    once and stays one row, so whether it may be loaded is decided in place.
+    """
+    lines = F.transform(F.split("body", "\n", -1), lambda line, at: F.struct(
+        (at + 1).cast("bigint").alias("line_no"), line.alias("raw_line"), split_fields(line).alias("fields")))
+    split = files.select("file_id", "source", lines.alias("all"))
+    data = F.filter("all", lambda x: (x["line_no"] > 1) & F.exists(x["fields"], lambda f: f != F.lit("")))
+    header = F.element_at("all", 1)["fields"]
+    return split.select("file_id", "source", header.alias("header"), F.transform(header, normalize_name).alias("names"), data.alias("lines"))
+
+
+def rejection() -> Column:
+    """The first reason why a file of :func:`parsed_files` may not be loaded, or NULL."""
+    return (F.when(F.size(F.array_distinct("names")) < F.size("names"), "duplicate column")
+            .when(F.coalesce(F.col("names") != expected_columns()[F.col("source")], F.lit(True)), "unexpected columns")
+            .when(F.size("lines") == 0, "no data rows")
+            .when(F.exists("lines", lambda x: F.size(x["fields"]) != F.size("header")), "ragged row"))
 
 
 def feed_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -68,33 +90,17 @@ def expected_columns() -> Column:
 
 def audit(files: DataFrame) -> DataFrame:
     """Per file: 'loaded', or 'rejected' with the first failing reason, and the count of data rows."""
-    header = split_fields(F.substring_index(F.col("body"), "\n", 1))
-    names = F.transform(header, normalize_name)
-    heads = files.select("file_id", "source", names.alias("names"), F.size(header).alias("n_header"))
-    lines = feed_lines(files)
-    data = lines.filter((F.col("line_no") > 1) & ~F.col("blank"))
-    per_file = data.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.max((F.col("n_fields") != F.size("header")).cast("int")).alias("_ragged"))
-    joined = heads.join(per_file, "file_id", "left")
-    reason = (F.when(F.size(F.array_distinct("names")) < F.size("names"), "duplicate column")
-              .when(F.coalesce(F.col("names") != expected_columns()[F.col("source")], F.lit(True)),
-                    "unexpected columns")
-              .when(F.coalesce(F.col("data_rows"), F.lit(0)) == 0, "no data rows")
-              .when(F.col("_ragged") == 1, "ragged row"))
-    return joined.select(
-        "file_id", "source", F.when(reason.isNull(), "loaded").otherwise("rejected").alias("status"),
-        reason.alias("reason"), F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"))
+    judged = parsed_files(files).select("file_id", "source", rejection().alias("reason"), F.size("lines").cast("bigint").alias("data_rows"))
+    return judged.select("file_id", "source", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"),
+                         "reason", "data_rows")
 
 
 def loadable_lines(files: DataFrame, source: str) -> DataFrame:
     """Non-blank data lines of the loaded files of one source, with fields named by the expected columns."""
-    of_source = files.filter(F.col("source") == source)
-    loaded = audit(of_source).filter(F.col("status") == "loaded").select("file_id")
-    lines = feed_lines(of_source).filter((F.col("line_no") > 1) & ~F.col("blank")).join(loaded, "file_id")
-    cols = FEED_COLUMNS[source]
-    return lines.select("file_id", "line_no", *[
-        F.when(F.col("fields")[i] != "", F.col("fields")[i]).alias(c) for i, c in enumerate(cols)])
+    loaded = parsed_files(files.filter(F.col("source") == source)).filter(rejection().isNull())
+    lines = loaded.select("file_id", F.explode("lines").alias("line"))
+    return lines.select("file_id", "line.line_no", *[
+        F.nullif(F.col("line.fields")[i], F.lit("")).alias(c) for i, c in enumerate(FEED_COLUMNS[source])])
 
 
 def typed_claims(files: DataFrame) -> DataFrame:
@@ -128,10 +134,9 @@ def typed_employees(files: DataFrame) -> DataFrame:
 
 def quarantined(files: DataFrame) -> DataFrame:
     """Non-blank data lines whose field count differs from their header's, from every file."""
-    lines = feed_lines(files).filter((F.col("line_no") > 1) & ~F.col("blank"))
-    bad = lines.filter(F.col("n_fields") != F.size("header"))
-    return bad.select("file_id", "line_no", "raw_line", F.size("header").cast("int").alias("expected_fields"),
-                      F.col("n_fields").cast("int").alias("found_fields"))
+    lines = parsed_files(files).select("file_id", F.size("header").alias("expected_fields"), F.explode("lines").alias("line"))
+    return lines.filter(F.size("line.fields") != F.col("expected_fields")).select(
+        "file_id", "line.line_no", "line.raw_line", "expected_fields", F.size("line.fields").alias("found_fields"))
 
 
 def header_names(files: DataFrame) -> DataFrame:

@@ -56,3 +56,35 @@ def test_json_lookup_and_record(spark, scratch):
     write(folder, "api.json", json.dumps({"status": "ok", "data": {"industry": "Retail", "revenue": "5M"}}, indent=2))
     rec = files.read_json_record(spark, os.path.join(folder, "api.json"), "data").first()
     assert (rec["industry"], rec["revenue"]) == ("Retail", "5M")
+
+
+CLAIMS = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType()), T.StructField("day", T.DateType()),
+                       T.StructField("cost", T.DecimalType(9, 2))])
+
+
+def test_a_loaded_csv_file_returns_every_value(spark, scratch):
+    tables = files.ReleasedTables(spark, f"{scratch}/tables")
+    notes = ["a\nb", 'say "hi"', "c\rd", " padded ", None, "a,b", "é\r\nß", "NA", '"', "\\", '\\"', "#x", "\t", "plain", "plain"]
+    rows = [(i, n, "2023-02-28" if i % 2 else None, "-1.50") for i, n in enumerate(notes)]
+    for name, some in (("spanning", rows), ("simple", [r for r in rows if not r[1] or not set(r[1]) & set("\n\r")])):
+        spark.createDataFrame(some, "id int, note string, day string, cost string").coalesce(1).write.csv(
+            f"{scratch}/{name}", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        loaded = files.load_csv(spark, f"{scratch}/{name}", CLAIMS, tables, "claims")
+        assert sorted((r.id, r.note, r.day and str(r.day), str(r.cost)) for r in loaded.collect()) == some
+        assert loaded.schema == CLAIMS
+
+
+@pytest.mark.parametrize("text", ["id,note,day,cost\n", "id,note,day,cost\n1,a,2023-01-01\n", "id,note,day,cost\n1,a,2023-01-01,1,2\n",
+                                  "id,day,note,cost\n1,a,2023-01-01,1\n", "id,note,day,cost\nx,a,2023-01-01,1\n",
+                                  'id,note,day,cost\n1,"a\nb",2023-01-01\n', "id,note,day,cost\n,,,\n"])
+def test_a_refused_csv_file_leaves_the_old_table(spark, scratch, text):
+    tables = files.ReleasedTables(spark, f"{scratch}/tables")
+    files.load_csv(spark, write(f"{scratch}/good", "a.csv", "id,note,day,cost\n1,a,2023-01-01,1\n"), CLAIMS, tables, "claims")
+    with pytest.raises(files.MalformedFile):
+        files.load_csv(spark, write(f"{scratch}/bad", "a.csv", text), CLAIMS, tables, "claims")
+    assert tables.read("claims").count() == 1
+
+
+def test_read_csv_keeps_line_breaks_inside_quotes(spark, scratch):
+    folder = write(f"{scratch}/breaks", "a.csv", 'id,note\n1,"first\nsecond"\n2,b\n')
+    assert sorted(map(tuple, files.read_csv(spark, folder).collect())) == [(1, "first\nsecond"), (2, "b")]
