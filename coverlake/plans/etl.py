@@ -26,7 +26,7 @@ from coverlake.operators.quality import column_profile, rule_failures, rule_flag
 from coverlake.operators.sequence import dense_positions, fill_nulls
 from coverlake.operators.versions import latest_per_key, not_stored
 from coverlake.session import cut_lineage, scratch_path
-from coverlake.sources.sinks import MarkStore, VersionedTable, write_csv_report
+from coverlake.sources.sinks import RunLog, VersionedTable, write_csv_report
 from coverlake.sources.tables import read_table
 
 FILE_ORDER = ["batch_id", "source_file", "source_line"]
@@ -42,18 +42,20 @@ CLEAN_SCHEMA = T.StructType([
 ])
 ERROR_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("field", T.StringType()),
                              T.StructField("error_reason", T.StringType())])
-METRICS_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in
-                               ["batch_id", "rows_read", "rows_in", "errors", "rows_stored"]])
 ROSTER_STRINGS = ["full_name", "title", "email", "company_ein", "start_date", "notes"]
 
 
-def positioned_roster(employees: DataFrame, per_batch: bool = False) -> DataFrame:
-    """Roster rows with ``row_id`` (file-order position, whole feed or within batch) and blanks as NULL."""
-    if per_batch:
-        rows = dense_positions(employees, FILE_ORDER, group="batch_id")
-    else:
-        rows = dense_positions(employees, FILE_ORDER)
-    rows = cleaning.blanks_to_null(rows, ROSTER_STRINGS)
+def positioned_roster(employees: DataFrame, per_batch: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Roster rows with ``row_id`` (file-order position, whole feed or within batch) and blanks as NULL.
+
+    With ``columns``, only these are sorted and stored along.
+    """
+    if columns:
+        employees = employees.select(*FILE_ORDER, *columns)
+    rows = dense_positions(employees, FILE_ORDER, group="batch_id" if per_batch else None)
+    rows = cleaning.blanks_to_null(rows, [c for c in ROSTER_STRINGS if c in rows.columns])
+    if "start_date" not in rows.columns:
+        return rows
     return rows.withColumn("raw_start_date", F.col("start_date")).withColumn(
         "start_date", parse_iso_date("start_date"))
 
@@ -96,27 +98,28 @@ def employee_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_validation_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every roster row failing the email or start-date rule, one row per failed rule."""
-    rows = positioned_roster(read_table(spark, folder, "employees"))
+    rows = positioned_roster(read_table(spark, folder, "employees"), columns=["email", "start_date"])
     return rule_failures(rows)
 
 
 def employee_etl_strict(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table without the rows that fail validation (fills and enrichment computed first)."""
     clean = employee_etl(spark, folder)
-    failed = employee_validation_errors(spark, folder).select("row_id").distinct()
-    return clean.join(failed, "row_id", "left_anti").select(*OUTPUT)
+    for _, fails in rule_flags():  # the run changes neither emails nor parsed dates
+        clean = clean.filter(~fails)
+    return clean
 
 
 def title_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Titles filled only from rows of the same name, with where each title came from."""
-    rows = positioned_roster(read_table(spark, folder, "employees"))
+    rows = positioned_roster(read_table(spark, folder, "employees"), columns=["full_name", "title"])
     filled = cleaning.fill_titles(rows, backfill="group", with_source=True)
     return filled.select("row_id", "full_name", "title", "title_source")
 
 
 def ein_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Employer of each roster row, filled from the email domain where missing, with its source."""
-    rows = positioned_roster(read_table(spark, folder, "employees"))
+    rows = positioned_roster(read_table(spark, folder, "employees"), columns=["person_id", "email", "company_ein"])
     out = cleaning.ein_with_source(rows, read_table(spark, folder, "domain_lookup"))
     return out.select("row_id", "person_id", "email_domain", "company_ein", "ein_source")
 
@@ -220,11 +223,6 @@ def employee_etl_keyed_merge(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select(*OUTPUT)
 
 
-def streaming_equivalent_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Every batch processed as a run without a mark filter; distinct rows of all runs."""
-    return batched_clean(spark, folder, mark_filter=False).select(*OUTPUT).distinct()
-
-
 def etl_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: rows read, rows entering, validation errors and stored rows after the run."""
     entry = batched_entry(read_table(spark, folder, "employees"))
@@ -267,26 +265,32 @@ class EmployeeEtlJob:
     ``run(batch_rows)`` processes one roster batch: it filters rows by the
     stored mark (minus ``lookback_days``), repairs, fills and enriches them,
     replaces the validation errors, adds new distinct rows to the clean table
-    (or upserts by ``merge_keys``), then saves the mark and a metrics row.
-    Batches whose marks were saved are recorded; ``pending`` lists the rest,
-    so a restart replays an interrupted batch against the old marks.
+    (or upserts by ``merge_keys``), then saves the marks and the run's metrics
+    in one write. A batch without that write is ``pending``: a restart replays
+    it against the old marks.
+
+    Attributes come from recorded ``responses``, or from a live ``service``
+    (see :func:`coverlake.operators.enrich.enrich_with_service`), which a
+    replayed batch does not ask again.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, lookup: DataFrame, responses: DataFrame,
-                 lookback_days: int = 0, merge_keys: list[str] | None = None):
+    def __init__(self, spark: SparkSession, state_dir: str, lookup: DataFrame, responses: DataFrame | None = None,
+                 lookback_days: int = 0, merge_keys: list[str] | None = None, service: enrich.Fetch | None = None,
+                 **service_options):
         self.spark = spark
         self.state = state_dir.rstrip("/")
         self.lookup = lookup
         self.responses = responses
         self.lookback_days = lookback_days
         self.merge_keys = merge_keys
+        self.service = service
+        self.service_options = service_options
         self.clean = VersionedTable(spark, f"{self.state}/clean", CLEAN_SCHEMA)
-        self.marks = MarkStore(spark, f"{self.state}/marks")
-        self.metrics = VersionedTable(spark, f"{self.state}/metrics", METRICS_SCHEMA)
+        self.runs = RunLog(spark, f"{self.state}/runs")
         self.errors_path = f"{self.state}/errors"
 
     def committed_batches(self) -> set[int]:
-        return {r["batch_id"] for r in self.metrics.read().select("batch_id").collect()}
+        return {r["batch_id"] for r in self.runs.metrics().select("batch_id").collect()}
 
     def pending(self, batch_ids) -> list[int]:
         done = self.committed_batches()
@@ -300,30 +304,35 @@ class EmployeeEtlJob:
         row = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(column).alias("mx")).first()
         return row["n"], row["mx"]
 
+    def _enriched(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        filled = repair_and_fill(rows, self.lookup)
+        if self.service is None:
+            return attach_enrichment(filled, self.responses)
+        filled = cut_lineage(filled)
+        attributes = enrich.enrich_with_service(filled, self.service, notes=f"{self.state}/calls/{batch_id}", **self.service_options)
+        return enrich.attach_attributes(filled, attributes)
+
     def run(self, batch_rows: DataFrame, batch_id: int, stop_before_marks: bool = False,
             plans: DataFrame | None = None, claims: DataFrame | None = None) -> dict:
         """One run. ``plans`` and ``claims``, when given, only move their own marks."""
-        marks = self.marks.load()
+        marks = self.runs.marks()
         mark = marks.get("employees")
-        # Positions are already materialised in the checkpoint folder; the rest reads them.
-        rows = positioned_roster(batch_rows)
-        rows_read = rows.count()
-        if mark is not None:
-            low = mark - dt.timedelta(days=self.lookback_days)
-            entering = rows.filter(F.col("start_date") > F.lit(low))
-        else:
-            entering = rows
-        entering = cut_lineage(entering)
-        stats = entering.agg(F.count(F.lit(1)).alias("n"), F.max("start_date").alias("mx")).first()
+        enters = F.lit(True) if mark is None else F.coalesce(
+            F.col("start_date") > F.lit(mark - dt.timedelta(days=self.lookback_days)), F.lit(False))
+        dated = batch_rows.select(parse_iso_date("start_date").alias("start_date"))
+        seen = dated.agg(F.count(F.lit(1)).alias("read"), F.count_if(enters).alias("n"),
+                         F.max(F.when(enters, F.col("start_date"))).alias("mx")).first()
         new_plans, plans_max = self._new_feed_rows(plans, "start_date", marks.get("plans"))
         new_claims, claims_max = self._new_feed_rows(claims, "service_date", marks.get("claims"))
-        stored_before = self.clean.read()
-        if stats["n"] == 0 and new_plans == 0 and new_claims == 0:
-            metrics = {"batch_id": batch_id, "rows_read": rows_read, "rows_in": 0, "errors": 0,
-                       "rows_stored": stored_before.count()}
-            self.metrics.append(self.spark.createDataFrame([metrics], METRICS_SCHEMA))
+        metrics = {"batch_id": batch_id, "rows_read": seen["read"], "rows_in": seen["n"], "errors": 0}
+        if seen["n"] == new_plans == new_claims == 0:  # nothing is sorted or stored but the record of the run
+            metrics["rows_stored"] = self.clean.read().count()
+            self.runs.save(marks, metrics)
             return metrics
-        clean = cut_lineage(clean_rows(entering, self.lookup, self.responses))
+        # Positions count all rows of the batch, those that do not enter too.
+        entering = cut_lineage(positioned_roster(batch_rows).filter(enters))
+        stored_before = self.clean.read()
+        clean = cut_lineage(self._enriched(entering, batch_id))
         errors = rule_failures(entering)
         write_csv_report(errors, self.errors_path)
         if self.merge_keys:
@@ -336,15 +345,12 @@ class EmployeeEtlJob:
             self.clean.append(not_stored(clean.select(*OUTPUT).distinct(), stored_before))
         if stop_before_marks:
             raise Interrupted(f"stopped after writing batch {batch_id}")
-        for source, newest_day in (("employees", stats["mx"]), ("plans", plans_max), ("claims", claims_max)):
+        for source, newest_day in (("employees", seen["mx"]), ("plans", plans_max), ("claims", claims_max)):
             known = [m for m in (marks.get(source), newest_day) if m is not None]
             if known:
                 marks[source] = max(known)
-        self.marks.save(marks)
-        metrics = {"batch_id": batch_id, "rows_read": rows_read, "rows_in": stats["n"],
-                   "errors": self.spark.read.option("header", True).csv(self.errors_path).count(),
-                   "rows_stored": self.clean.read().count()}
-        self.metrics.append(self.spark.createDataFrame([metrics], METRICS_SCHEMA))
+        metrics |= {"errors": errors.count(), "rows_stored": self.clean.read().count()}
+        self.runs.save(marks, metrics)
         return metrics
 
     def run_all(self, employees: DataFrame, stop_after: int | None = None) -> DataFrame:

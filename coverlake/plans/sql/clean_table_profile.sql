@@ -27,7 +27,7 @@ bf AS (
 ),
 ok AS (
     SELECT company_ein, arg_min(payload, attempt) AS payload
-    FROM enrich_responses WHERE status = 200 AND attempt BETWEEN 1 AND 3 GROUP BY company_ein
+    FROM enrich_responses WHERE status = 200 GROUP BY company_ein
 ),
 clean AS (
     SELECT bf.row_id, bf.person_id, bf.full_name, coalesce(bf.title, bf.earlier, bf.later) AS title, bf.email,

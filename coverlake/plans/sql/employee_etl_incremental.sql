@@ -37,7 +37,7 @@ bf AS (
 ),
 ok AS (
     SELECT company_ein, arg_min(payload, attempt) AS payload
-    FROM enrich_responses WHERE status = 200 AND attempt BETWEEN 1 AND 3 GROUP BY company_ein
+    FROM enrich_responses WHERE status = 200 GROUP BY company_ein
 ),
 runs AS (
     SELECT bf.batch_id, bf.source_file, bf.source_line,

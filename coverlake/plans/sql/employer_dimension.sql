@@ -5,7 +5,7 @@ WITH keys AS (
 doms AS (SELECT company_ein, list_sort(list(domain)) AS domains FROM domain_lookup GROUP BY company_ein),
 ok AS (
     SELECT company_ein, arg_min(payload, attempt) AS payload
-    FROM enrich_responses WHERE status = 200 AND attempt BETWEEN 1 AND 3 GROUP BY company_ein
+    FROM enrich_responses WHERE status = 200 GROUP BY company_ein
 )
 SELECT keys.company_ein, coalesce(doms.domains, []::VARCHAR[]) AS domains, t.expected,
        json_extract_string(ok.payload, '$.industry') AS industry,

@@ -1,4 +1,4 @@
-SELECT company_ein, count(*) AS attempts, arg_max(status, attempt) AS last_status,
+SELECT company_ein, count(*) FILTER (WHERE attempt BETWEEN 1 AND 3) AS attempts, arg_max(status, attempt) AS last_status,
        list_sort(list(DISTINCT status)) AS statuses
-FROM enrich_responses WHERE attempt BETWEEN 1 AND 3
-GROUP BY company_ein HAVING count(*) FILTER (WHERE status = 200) = 0
+FROM enrich_responses
+GROUP BY company_ein HAVING count(*) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) = 0

@@ -10,6 +10,7 @@ visible, and the previous state stays readable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -118,18 +119,28 @@ class VersionedTable:
         return self.commit(version, kept.unionByName(updates.select(*self.schema.fieldNames())))
 
 
-MARK_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("mark", T.DateType())])
+class RunLog:
+    """One row per run: what it read and stored, and the high-water marks after it, written together."""
 
-
-class MarkStore(VersionedTable):
-    """High-water marks per source, saved as one small versioned table."""
+    METRICS = ["batch_id", "rows_read", "rows_in", "errors", "rows_stored"]
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, MARK_SCHEMA)
-
-    def load(self) -> dict:
-        return {r["source"]: r["mark"] for r in self.read().collect()}
-
-    def save(self, marks: dict) -> None:
-        rows = sorted(marks.items())
-        self.replace(self.spark.createDataFrame(rows, MARK_SCHEMA))
+        self.spark = spark
+        self._rows = VersionedTable(spark, root, T.StructType([
+            T.StructField("run", T.LongType()), *[T.StructField(n, T.LongType()) for n in self.METRICS],
+            T.StructField("marks", T.MapType(T.StringType(), T.DateType()))]))
+
+    def marks(self) -> dict:
+        """The mark of each source after the latest run."""
+        latest = self._rows.read().agg(F.max_by("marks", "run")).first()
+        return latest[0] or {}
+
+    def metrics(self) -> DataFrame:
+        """One row per finished run."""
+        return self._rows.read().filter("batch_id IS NOT NULL").select(*self.METRICS)
+
+    def save(self, marks: dict, metrics: dict | None = None) -> None:
+        """Record a run in one write. Without ``metrics``, only the marks are set."""
+        run = 1 + (self._rows.read().agg(F.max("run")).first()[0] or 0)
+        row = (run, *[(metrics or {}).get(n) for n in self.METRICS], marks)
+        self._rows.append(self.spark.createDataFrame([row], self._rows.schema).coalesce(1))

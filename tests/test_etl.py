@@ -101,11 +101,11 @@ def test_mark_filter_and_advance(spark, scratch):
     folder = write_feeds(spark, scratch, rows)
     job = etl.EmployeeEtlJob(spark, os.path.join(scratch, "state"), spark.read.parquet(f"{folder}/domain_lookup.parquet"),
                              spark.read.parquet(f"{folder}/enrich_responses.parquet"))
-    job.marks.save({"employees": dt.date(2023, 3, 1)})
+    job.runs.save({"employees": dt.date(2023, 3, 1)})
     metrics = job.run(spark.read.parquet(f"{folder}/employees.parquet"), batch_id=1)
     assert metrics["rows_read"] == 4 and metrics["rows_in"] == 1
     assert [r["person_id"] for r in job.clean.read().collect()] == [3]
-    assert job.marks.load()["employees"] == dt.date(2023, 3, 2)
+    assert job.runs.marks()["employees"] == dt.date(2023, 3, 2)
     again = job.run(spark.read.parquet(f"{folder}/employees.parquet"), batch_id=2)
     assert again["rows_in"] == 0 and again["rows_stored"] == 1
 
@@ -152,7 +152,7 @@ def test_replay_after_lost_marks(spark, scratch):
         first.run(batch, 1)
         # The marks are lost: a job with a fresh mark folder over the same stored table.
         second = etl.EmployeeEtlJob(spark, state, lookup, changed, merge_keys=keys)
-        second.marks = type(first.marks)(spark, os.path.join(scratch, f"lost-marks-{expected}"))
+        second.runs = type(first.runs)(spark, os.path.join(scratch, f"lost-marks-{expected}"))
         second.run(batch, 1)
         assert second.clean.read().count() == expected
 
@@ -173,7 +173,7 @@ def test_batched_runs_equal_the_stepwise_job(spark, scratch):
     assert stepwise == batched
     metrics = {r["batch_id"]: tuple(r)[1:] for r in etl.etl_run_metrics(spark, folder).collect()}
     stored = {r["batch_id"]: (r["rows_read"], r["rows_in"], r["errors"], r["rows_stored"])
-              for r in job.metrics.read().collect()}
+              for r in job.runs.metrics().collect()}
     assert metrics == stored
     lost = {r["source_line"]: r["reason"] for r in etl.late_rows_lost(spark, folder).collect()}
     assert lost == {4: "not after mark", 6: "unparseable date", 8: "not after mark"}
@@ -184,14 +184,14 @@ def test_run_etl_marks_all_sources_and_skips_a_rerun(spark, tiny_dir, scratch):
     first = etl.run_etl(spark, tiny_dir, state, run_id=1)
     assert first["rows_in"] == first["rows_read"] == first["rows_stored"]
     job = etl.EmployeeEtlJob(spark, state, None, None)
-    marks = job.marks.load()
+    marks = job.runs.marks()
     expected = {r["source"]: r["mark"] for r in etl.source_marks(spark, tiny_dir).collect()}
     assert marks == expected
     versions_before = sorted(os.listdir(os.path.join(state, "clean")))
     second = etl.run_etl(spark, tiny_dir, state, run_id=2)
     assert second["rows_in"] == 0 and second["rows_stored"] == first["rows_stored"]
     assert sorted(os.listdir(os.path.join(state, "clean"))) == versions_before
-    assert job.marks.load() == expected
+    assert job.runs.marks() == expected
 
 
 def test_history_is_the_same_across_bucket_borders(spark, tiny_dir):
@@ -231,3 +231,58 @@ def test_append_compares_whole_rows_including_nulls(spark):
     new = spark.createDataFrame([(1, None, None), (2, "x", dt.date(2023, 1, 1)), (4, None, None)], schema)
     got = sorted(tuple(r) for r in not_stored(new, stored).collect())
     assert got == [(2, "x", dt.date(2023, 1, 1)), (4, None, None)]
+
+
+def test_a_service_is_asked_once_per_key_and_attempt(spark, scratch):
+    keys = spark.createDataFrame([("E1",), ("E2",), ("E3",), ("E4",)], "company_ein string")
+
+    def fetch(key, attempt):
+        # A made-up service that counts its calls: E1 times out once, E2 sends a damaged answer, E3 takes its task down once.
+        first_run = not os.path.exists(f"{scratch}/{key}-{attempt}")
+        with open(f"{scratch}/{key}-{attempt}", "a") as calls:
+            calls.write("x")
+        if (key, attempt) == ("E1", 1):
+            raise TimeoutError
+        if (key, attempt) == ("E2", 1):
+            return 200, "{damaged"
+        if (key, attempt, first_run) == ("E3", 1, True):
+            raise SystemExit(1)
+        return 200, json.dumps({"industry": f"{key}-{attempt}"})
+
+    notes = f"{scratch}/notes"
+    run = enrich.fetch_with_retries(fetch, sleep=lambda s: None, notes=enrich.CallNotes(notes))
+    batch = keys.toPandas()
+    with pytest.raises(SystemExit):
+        list(run([batch]))
+    rows = enrich.enrich_with_service(keys, fetch, sleep=lambda s: None, notes=notes).collect()
+    assert {r["company_ein"]: (r["industry"], r["attempts_made"]) for r in rows} == {
+        "E1": ("E1-2", 2), "E2": ("E2-2", 2), "E3": ("E3-2", 2), "E4": ("E4-1", 1)}
+    calls = [n for n in os.listdir(scratch) if n.startswith("E")]
+    assert len(calls) == 7 and all(os.path.getsize(f"{scratch}/{n}") == 1 for n in calls)
+
+
+def test_a_live_run_can_stop_at_any_write(spark, scratch, monkeypatch):
+    folder = write_feeds(spark, scratch, [emp(1, ein="E1"), emp(2, ein="E2", email="bad")])
+    batch = spark.read.parquet(f"{folder}/employees.parquet")
+    calls = f"{scratch}/calls"
+    os.makedirs(calls)
+
+    def fetch(key, attempt):  # a made-up service that counts its calls
+        with open(f"{calls}/{key}", "a") as seen:
+            seen.write("x")
+        return 200, json.dumps({"industry": "Retail"})
+
+    def job():
+        return etl.EmployeeEtlJob(spark, f"{scratch}/state", spark.read.parquet(f"{folder}/domain_lookup.parquet"), service=fetch)
+
+    for target, name in ((etl, "write_csv_report"), (etl.VersionedTable, "append"), (etl.RunLog, "save")):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            def stop(*args, **kwargs):
+                raise KeyboardInterrupt
+            patch.setattr(target, name, stop)
+            job().run(batch, 1)
+        assert job().pending([1]) == [1] and job().runs.marks() == {}
+    assert job().run(batch, 1) == {"batch_id": 1, "rows_read": 2, "rows_in": 2, "errors": 1, "rows_stored": 2}
+    assert {r["industry"] for r in job().clean.read().collect()} == {"Retail"}
+    assert [os.path.getsize(f"{calls}/{n}") for n in sorted(os.listdir(calls))] == [1, 1]
+    assert job().pending([1]) == [] and job().runs.marks() == {"employees": dt.date(2023, 1, 10)}
