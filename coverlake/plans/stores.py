@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.dates import month_start, utc_date
+from coverlake.operators.first_cover import first_cover, gaps_ever
+from coverlake.operators.intervals import PLAN_KEYS, valid_plans
 from coverlake.operators.versions import current_claims, not_stored, upsert
 from coverlake.session import cut_lineage
+from coverlake.sources.releases import ReleasedTables
 from coverlake.sources.sinks import VersionedTable, path_exists
 from coverlake.sources.tables import SCHEMAS
 from coverlake.streaming.claims import CURRENT_SCHEMA
@@ -100,3 +103,32 @@ class PeopleStore:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class GapHistoryStore:
+    """Every coverage gap the plan loads have shown, updated load by load.
+
+    Stored are the gaps and, per company and plan type, which load first
+    covered each run of days. A new load is compared with those runs, not with
+    earlier plans, and only the companies in it are computed again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = ReleasedTables(spark, root)
+
+    def merge(self, load: DataFrame) -> None:
+        """Add one load of plans; it must have a higher ``batch_id`` than those before."""
+        keys = list(PLAN_KEYS)
+        rows = valid_plans(load).select(*keys, "start_date", "end_date", "batch_id")
+        touched = cut_lineage(rows.select(*keys).distinct())
+        known = self.tables.exists("gaps")
+        if known:
+            rows = rows.unionByName(self.tables.read("covered").join(touched, keys, "left_semi"))
+        covered = cut_lineage(first_cover(rows, keys, "batch_id"))
+        new = {"covered": covered, "gaps": gaps_ever(covered, keys, "batch_id")}
+        if known:
+            new = {name: self.tables.read(name).join(touched, keys, "left_anti").unionByName(df) for name, df in new.items()}
+        self.tables.publish({name: self.tables.stage(name, df) for name, df in new.items()})
+
+    def read(self) -> DataFrame:
+        return self.tables.read("gaps")

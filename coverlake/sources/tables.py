@@ -63,6 +63,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("arrived_at", T.TimestampType()),
         T.StructField("body", T.StringType()),
     ]),
+    "terminations": T.StructType([
+        T.StructField("person_id", T.LongType()),
+        T.StructField("last_day", T.DateType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]),
 }
 
 # Columns of each feed as its CSV files deliver them, in order.

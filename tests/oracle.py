@@ -10,7 +10,8 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ["plans", "claims", "employees", "domain_lookup", "headcount_targets", "enrich_responses", "feed_files"]
+FEEDS = ["plans", "claims", "employees", "domain_lookup", "headcount_targets", "enrich_responses", "feed_files",
+         "terminations"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
