@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from coverlake.plans import checks, claims, coverage, etl, feeds, reports, roster, sketches
+from coverlake.plans import checks, claims, coverage, etl, feeds, history, reports, roster, sketches, warehouse, workforce
 from coverlake.streaming import claims as stream_claims
 from coverlake.streaming import roster as stream_roster
 
@@ -67,6 +67,19 @@ QUERIES = {
     "notes_field_catalog": roster.notes_field_catalog,
     "claims_per_covered_member": roster.claims_per_covered_member,
     "covered_member_months": roster.covered_member_months,
+    "plan_gap_history": history.plan_gap_history,
+    "claim_development": history.claim_development,
+    "claim_spike_causes": history.claim_spike_causes,
+    "monthly_headcount": workforce.monthly_headcount,
+    "retention_curve": workforce.retention_curve,
+    "member_eligibility": workforce.member_eligibility,
+    "annual_cost_drivers": workforce.annual_cost_drivers,
+    "open_roster_errors": workforce.open_roster_errors,
+    "coverage_lapses": coverage.coverage_lapses,
+    "claims_to_reprocess": claims.claims_to_reprocess,
+    "roster_mismatch_causes": roster.roster_mismatch_causes,
+    "industry_cost_benchmark": roster.industry_cost_benchmark,
+    "warehouse_build": warehouse.warehouse_build,
     "null_counts": checks.null_counts,
     "exact_duplicate_rows": checks.exact_duplicate_rows,
     "orphan_eins": checks.orphan_eins,

@@ -38,6 +38,11 @@ def month_start(d) -> Column:
     return F.trunc(col_(d), "month")
 
 
+def each_month(first, last) -> Column:
+    """The first day of every month from ``first`` to ``last``, both of them first days."""
+    return F.sequence(col_(first), col_(last), F.expr("INTERVAL 1 MONTH"))
+
+
 def day_number(d) -> Column:
     """Days since 1970-01-01; an integer ordering key for range frames."""
     return F.unix_date(col_(d))

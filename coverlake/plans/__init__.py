@@ -9,15 +9,16 @@ used by the tests as an independent statement of the result.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
 
 
 def duckdb_statement(name: str) -> str | None:
-    """The DuckDB statement of query ``name``, or None when it has none."""
+    """The DuckDB statement of query ``name``, or None when it has none. ``{{OTHER}}`` in it stands for another statement."""
     path = _HERE / "sql" / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: duckdb_statement(other[1]), path.read_text()) if path.exists() else None
 
 
 def duckdb_statement_names() -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.dates import month_start, utc_date
 from coverlake.operators import intervals as iv
 from coverlake.operators import timeseries as ts
+from coverlake.operators.first_cover import first_cover
 from coverlake.operators.versions import current_claims as _current
 from coverlake.sources.tables import read_table
 
@@ -60,12 +61,9 @@ def write_monthly_claim_costs(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("service_month").parquet(path)
 
 
-def fct_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Current claims with a stable surrogate key, service month, claim age and reversal flag."""
-    claims = read_table(spark, folder, "claims")
-    as_of = utc_date(claims.select(F.max("loaded_at")).scalar())
-    cur = _current(claims)
-    return cur.select(
+def claim_fact(current: DataFrame, as_of) -> DataFrame:
+    """The claim fact over current claim versions, with ages as of the day ``as_of``."""
+    return current.select(
         F.sha2(F.concat(F.lit("claim:"), F.col("claim_id").cast("string")), 256).alias("claim_sk"),
         "claim_id", "company_ein", "service_date", month_start("service_date").alias("service_month"),
         "amount", "claim_type", "batch_id", "loaded_at",
@@ -73,6 +71,12 @@ def fct_claims(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("amount") < 0).alias("is_reversal"))
 
 
+def fct_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Current claims with a stable surrogate key, service month, claim age and reversal flag."""
+    claims = read_table(spark, folder, "claims")
+    return claim_fact(_current(claims), utc_date(claims.select(F.max("loaded_at")).scalar()))
+
+
 def claim_id_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Claim IDs delivered more than once and how their versions differ."""
     claims = read_table(spark, folder, "claims")
@@ -179,3 +183,21 @@ def claims_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return attributed.groupBy("carrier_name", "plan_type", month_start("service_date").alias("service_month")).agg(
         F.sum("_rows").cast("bigint").alias("claim_count"),
         F.sum("_amount").cast(ts.MONEY_SUM).alias("total_amount"))
+
+
+def claims_to_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims that arrived before the plan covering them was loaded, with the carrier to bill now.
+
+    Plans become disjoint periods with the time since which each is covered, so
+    every service day finds its time in one sweep, however many plans cover it.
+    """
+    plans = iv.valid_plans(read_table(spark, folder, "plans"))
+    claims = _claim_points(_current(read_table(spark, folder, "claims")))
+    days = claims.select("company_ein", F.col("claim_type").alias("plan_type"), "service_date").distinct()
+    since = first_cover(plans.withColumn("since", F.unix_micros("loaded_at")), iv.PLAN_KEYS, "since")
+    covered = iv.attribute_points(since, days, iv.PLAN_KEYS, "service_date", label="since")
+    late = claims.join(covered.withColumnRenamed("plan_type", "claim_type"), ["company_ein", "claim_type", "service_date"]).filter(
+        F.col("since") > F.unix_micros("loaded_at"))
+    carriers = iv.attribute_points(plans, days, iv.PLAN_KEYS, "service_date").withColumnRenamed("plan_type", "claim_type")
+    return late.join(carriers, ["company_ein", "claim_type", "service_date"]).select(
+        "claim_id", "company_ein", "claim_type", "service_date", "amount", "loaded_at", F.timestamp_micros("since").alias("covered_at"), "carrier_name")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlake.functions.dates import utc_date
 from coverlake.operators import intervals as iv
 from coverlake.sources.tables import read_table
 
@@ -60,17 +61,31 @@ def carrier_switches(spark: SparkSession, folder: str) -> DataFrame:
     return iv.label_switches(stitched).withColumn("gap_days", F.col("gap_days").cast("int"))
 
 
+PERIOD = ["company_ein", "plan_type", "carrier_name", "start_date", "end_date"]
+
+
+def plan_fact(periods: DataFrame) -> DataFrame:
+    """The plan fact over distinct valid periods with their ``first_loaded_at``."""
+    sk = F.sha2(F.concat_ws("\u001f", *[F.col(c).cast("string") for c in PERIOD]), 256)
+    return periods.select(sk.alias("plan_sk"), *PERIOD, (F.datediff("end_date", "start_date") + 1).alias("duration_days"), "first_loaded_at")
+
+
 def fct_plans(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct valid coverage period, with a stable surrogate key and duration."""
-    keys = ["company_ein", "plan_type", "carrier_name", "start_date", "end_date"]
     valid = iv.valid_plans(read_table(spark, folder, "plans"))
-    periods = valid.groupBy(*keys).agg(F.min("loaded_at").alias("first_loaded_at"))
-    sk = F.sha2(F.concat_ws("\u001f", *[F.col(c).cast("string") for c in keys]), 256)
-    return periods.select(
-        sk.alias("plan_sk"), *keys,
-        (F.datediff("end_date", "start_date") + 1).alias("duration_days"), "first_loaded_at")
+    return plan_fact(valid.groupBy(*PERIOD).agg(F.min("loaded_at").alias("first_loaded_at")))
 
 
 def write_fct_plans(df: DataFrame, path: str) -> None:
     """Store the plan fact partitioned by the year of its start date."""
     df.withColumn("start_year", F.year("start_date")).write.mode("overwrite").partitionBy("start_year").parquet(path)
+
+
+def coverage_lapses(spark: SparkSession, folder: str) -> DataFrame:
+    """Company and plan type pairs whose coverage ended before the latest plan load, with no later period."""
+    plans = read_table(spark, folder, "plans")
+    as_of = utc_date(plans.select(F.max("loaded_at")).scalar())
+    last = iv.valid_plans(plans).groupBy(*iv.PLAN_KEYS).agg(F.max(F.struct("end_date", "carrier_name")).alias("last"))
+    return last.filter(F.col("last.end_date") < as_of).select(
+        *iv.PLAN_KEYS, F.col("last.end_date").alias("last_covered_day"), F.col("last.carrier_name").alias("last_carrier"),
+        F.datediff(as_of, F.col("last.end_date")).alias("uncovered_days"))

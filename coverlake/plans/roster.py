@@ -96,17 +96,20 @@ def _current_people(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.infer_from_domain(last, read_table(spark, folder, "domain_lookup"))
 
 
-def fct_employees(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per person with repaired employer, hire date, tenure and employer attributes."""
-    emp = read_table(spark, folder, "employees")
-    as_of = utc_date(emp.select(F.max("loaded_at")).scalar())
-    people = _current_people(spark, folder).withColumn("start_date", parse_iso_date("start_date"))
-    attrs = enrich.enrich_keys(people, read_table(spark, folder, "enrich_responses"))
-    out = enrich.attach_attributes(people, attrs)
+def employee_fact(people: DataFrame, responses: DataFrame, as_of) -> DataFrame:
+    """The employee fact over current people whose employer is repaired, with tenures as of the day ``as_of``."""
+    dated = people.withColumn("start_date", parse_iso_date("start_date"))
+    out = enrich.attach_attributes(dated, enrich.enrich_keys(dated, responses))
     return out.select("person_id", "full_name", "title", "email", "company_ein", "start_date",
                       F.datediff(as_of, F.col("start_date")).alias("tenure_days"), *enrich.ATTRIBUTE_NAMES)
 
 
+def fct_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per person with repaired employer, hire date, tenure and employer attributes."""
+    as_of = utc_date(read_table(spark, folder, "employees").select(F.max("loaded_at")).scalar())
+    return employee_fact(_current_people(spark, folder), read_table(spark, folder, "enrich_responses"), as_of)
+
+
 def roster_mismatch_repaired(spark: SparkSession, folder: str) -> DataFrame:
     """Expected headcount against distinct current people per repaired employer."""
     people = _current_people(spark, folder)
@@ -217,3 +220,41 @@ def claims_per_covered_member(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("total_amount").cast(ts.MONEY_SUM).alias("total_amount"))
     return out.withColumn("cost_per_member_month",
                           F.col("total_amount").cast("double") / F.col("member_months").cast("double"))
+
+
+def roster_mismatch_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """How far re-sent people, people now elsewhere and missing employers explain each roster mismatch."""
+    emp = read_table(spark, folder, "employees")
+    now = _current_people(spark, folder).filter(F.col("company_ein").isNotNull()).select("company_ein", "person_id", F.lit(1).alias("counted"))
+    # One row per employer and person, whether named in a roster row, counted now, or both.
+    stated = emp.filter(F.col("company_ein").isNotNull()).groupBy("company_ein", "person_id").agg(F.count(F.lit(1)).alias("rows"))
+    pairs = stated.join(now, ["company_ein", "person_id"], "full")
+    sums = pairs.groupBy("company_ein").agg(
+        F.sum("rows").alias("observed"), (F.sum("rows") - F.count("rows")).alias("repeated_rows"),
+        F.count_if(F.col("counted").isNull()).alias("moved_people"), F.count_if(F.col("rows").isNull()).alias("repaired_people"),
+        F.count("counted").alias("people"))
+    return read_table(spark, folder, "headcount_targets").join(sums, "company_ein", "left").select(
+        "company_ein", "expected", *[F.coalesce(c, F.lit(0)).alias(c) for c in (
+            "observed", "repeated_rows", "moved_people", "repaired_people", "people")])
+
+
+def industry_cost_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employer's claim cost per person beside the median of its industry.
+
+    Employers are ranked by cost within their industry; the one or two in the
+    middle give the exact median.
+    """
+    people = fct_employees(spark, folder).filter("company_ein IS NOT NULL AND industry IS NOT NULL").groupBy("company_ein", "industry").agg(
+        F.count(F.lit(1)).alias("people"))
+    costs = current_claims(read_table(spark, folder, "claims")).groupBy("company_ein").agg(F.sum("amount").cast(ts.MONEY_SUM).alias("cost"))
+    cost = F.coalesce("cost", F.lit(0)).cast(ts.MONEY_SUM)
+    rows = people.join(costs, "company_ein", "left").select(
+        "company_ein", "industry", "people", cost.alias("claim_cost"), (cost.cast("double") / F.col("people")).alias("cost_per_person"))
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("industry").orderBy("cost_per_person")))
+    sizes = rows.groupBy("industry").agg(F.count(F.lit(1)).alias("industry_employers"))
+    middle = F.abs(2 * F.col("rank") - F.col("industry_employers") - 1) <= 1
+    medians = ranked.join(sizes, "industry").filter(middle).groupBy("industry", "industry_employers").agg(
+        F.avg("cost_per_person").alias("industry_median"))
+    return rows.join(medians, "industry").select(
+        "company_ein", "industry", "people", "claim_cost", "cost_per_person", "industry_employers", "industry_median",
+        F.when(F.col("industry_median") > 0, F.col("cost_per_person") / F.col("industry_median")).alias("ratio_to_median"))

@@ -2,12 +2,19 @@
 
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from coverlake.operators.versions import current_claims
-from coverlake.plans.stores import ClaimStore, merge_claim_fact, read_claim_fact
+from coverlake.plans import claims as claim_queries
+from coverlake.plans import coverage, roster
+from coverlake.plans.history import plan_gap_history
+from coverlake.plans.stores import ClaimStore, GapHistoryStore, merge_claim_fact, read_claim_fact
+from coverlake.plans.warehouse import BuildRejected, Warehouse
 from coverlake.sources.tables import SCHEMAS, read_table
+from tests.helpers import D0
 
 
 def test_claim_store_merges_loads(spark, tiny_dir, scratch):
@@ -42,3 +49,43 @@ def test_a_corrected_claim_leaves_its_old_month(spark, scratch):
         assert read_claim_fact(spark, path).count() == 2 and fact[1]["service_date"].month == month
         ages.append(fact[2]["claim_age_days"])
     assert ages == [120, 121, 122]
+
+
+def test_gap_history_merged_load_by_load_equals_the_full_history(spark, scratch):
+    rng = random.Random(8)
+    rows = [(rng.choice(["E1", "E2"]), "Medical", "Acme", D0 + dt.timedelta(days=s), D0 + dt.timedelta(days=s + rng.randint(-2, 40)), load,
+             dt.datetime(2023, 1, 1)) for load in range(1, 6) for s in rng.choices(range(400), k=6)]
+    spark.createDataFrame(rows, SCHEMAS["plans"]).write.parquet(f"{scratch}/plans.parquet")
+    plans, store = spark.read.parquet(f"{scratch}/plans.parquet"), GapHistoryStore(spark, f"{scratch}/store")
+    for load in range(1, 6):
+        store.merge(plans.filter(F.col("batch_id") == load))
+    assert sorted(map(str, store.read().collect())) == sorted(
+        map(str, plan_gap_history(spark, scratch).withColumnsRenamed({"first_batch_id": "first_load", "closed_batch_id": "closed_load"}).collect()))
+
+
+FACTS = {"fct_claims": claim_queries.fct_claims, "fct_plans": coverage.fct_plans, "fct_employees": roster.fct_employees,
+         "employer_dimension": roster.employer_dimension}
+
+
+def test_a_warehouse_built_in_two_runs_equals_one_over_everything(spark, tiny_dir, scratch, monkeypatch):
+    early = f"{scratch}/early"
+    for name in ("plans", "claims", "employees", "domain_lookup", "headcount_targets", "enrich_responses"):
+        rows = read_table(spark, tiny_dir, name)
+        if "batch_id" in rows.columns:
+            rows = rows.filter(F.col("batch_id") <= rows.approxQuantile("batch_id", [0.5], 0.0)[0])
+        rows.write.parquet(f"{early}/{name}.parquet")
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    warehouse.build(early)
+    half = {name: warehouse.tables.read(name).count() for name in FACTS}
+
+    with monkeypatch.context() as patch, pytest.raises(BuildRejected):
+        patch.setattr("coverlake.plans.warehouse.claim_fact", lambda current, as_of: claim_queries.claim_fact(current.union(current), as_of))
+        warehouse.build(tiny_dir)
+    assert {name: warehouse.tables.read(name).count() for name in FACTS} == half
+
+    summary = sorted(map(tuple, warehouse.build(tiny_dir).collect()))
+    assert summary == sorted(map(tuple, Warehouse(spark, f"{scratch}/fresh").build(tiny_dir).collect()))
+    assert summary == sorted(map(tuple, warehouse.build(tiny_dir).collect()))  # nothing new
+    for name, fact in FACTS.items():
+        whole = fact(spark, tiny_dir)
+        assert sorted(map(str, warehouse.tables.read(name).select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
