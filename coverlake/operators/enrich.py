@@ -133,7 +133,7 @@ def fetch_with_retries(fetch: Fetch, attempts: int = 3, backoff: float = 0.5, sl
                     if record is not None or attempt == attempts:
                         break
                     sleep(backoff * attempt)
-                rows.append({"key": key, **(record or {}), "attempts_made": attempt})
+                rows.append({"key": key, **(record or dict.fromkeys(ATTRIBUTE_NAMES)), "attempts_made": attempt})
             yield pd.DataFrame(rows, columns=["key", *ATTRIBUTE_NAMES, "attempts_made"])
     return run
 
