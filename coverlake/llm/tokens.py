@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -33,8 +34,9 @@ from coverlake.llm import rans
 from coverlake.llm.pieces import cut_texts, gather, portions
 
 BLOCK_IDS = 1 << 20
-BATCH_CHARS = 1 << 22
-NEW_PIECES = 1 << 13
+BATCH_CHARS = 1 << 21
+NEW_PIECES = 1 << 12
+ARROW_BYTES = 1 << 23
 
 BLOCK_SCHEMA = "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 CODED_SCHEMA = ("shard int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, crc bigint, "
@@ -168,6 +170,21 @@ def _coded(frequencies: np.ndarray):
     return run
 
 
+@contextmanager
+def _small_batches(spark: SparkSession):
+    """Python workers get rows in batches of about ``ARROW_BYTES``, since a few blocks of ids are already large."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(ARROW_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_column: str = "doc_id",
                  text_column: str = "text", shards: int | None = None) -> None:
     """Write the token table of ``docs`` to the new folder ``path``.
@@ -179,15 +196,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_blocks(tokenizer, end_id), BLOCK_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/ids")
-    ids = spark.read.parquet(f"{path}/ids")
-    counts = ids.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()  # one row per id of the vocabulary
-    by_id = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, dtype=np.int64)
-    by_id[found["id"]] = found["n"]
-    frequencies = rans.FrequencyTable.from_counts(by_id).freq.astype(np.int64)
-    spark.createDataFrame([(frequencies.tolist(),)], "frequencies array<bigint>").coalesce(1).write.parquet(f"{path}/table")
-    ids.mapInPandas(_coded(frequencies), CODED_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
+    with _small_batches(spark):
+        ordered.mapInArrow(_blocks(tokenizer, end_id), BLOCK_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/ids")
+        ids = spark.read.parquet(f"{path}/ids")
+        counts = ids.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+        found = counts.toPandas()  # one row per id of the vocabulary
+        by_id = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, dtype=np.int64)
+        by_id[found["id"]] = found["n"]
+        frequencies = rans.FrequencyTable.from_counts(by_id).freq.astype(np.int64)
+        spark.createDataFrame([(frequencies.tolist(),)], "frequencies array<bigint>").coalesce(1).write.parquet(f"{path}/table")
+        ids.mapInPandas(_coded(frequencies), CODED_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def _decoded(frequencies: np.ndarray, checksum: bool):
