@@ -34,9 +34,9 @@ from coverlake.llm import rans
 from coverlake.llm.pieces import cut_texts, gather, portions
 
 BLOCK_IDS = 1 << 20
-BATCH_CHARS = 1 << 21
-NEW_PIECES = 1 << 12
-ARROW_BYTES = 1 << 23
+BATCH_CHARS = 1 << 24
+NEW_PIECES = 1 << 13
+ARROW_BYTES = 1 << 24
 
 BLOCK_SCHEMA = "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 CODED_SCHEMA = ("shard int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, crc bigint, "
@@ -55,7 +55,7 @@ class PieceEncoder:
     added token, take the plain path over the whole text.
     """
 
-    def __init__(self, path: str, remember: int = 250_000):
+    def __init__(self, path: str, remember: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
