@@ -36,7 +36,7 @@ from coverlake.llm.pieces import cut_texts, gather, portions
 BLOCK_IDS = 1 << 20
 BATCH_CHARS = 1 << 24
 NEW_PIECES = 1 << 13
-ARROW_BYTES = 1 << 24
+TEXT_BYTES, BLOCK_BYTES = 1 << 24, 1 << 22
 
 BLOCK_SCHEMA = "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 CODED_SCHEMA = ("shard int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, crc bigint, "
@@ -171,11 +171,11 @@ def _coded(frequencies: np.ndarray):
 
 
 @contextmanager
-def _small_batches(spark: SparkSession):
-    """Python workers get rows in batches of about ``ARROW_BYTES``, since a few blocks of ids are already large."""
+def _batches_of(spark: SparkSession, size: int):
+    """Python workers get rows in batches of about ``size`` bytes: a few long texts or blocks of ids are already large."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name, None)
-    spark.conf.set(name, str(ARROW_BYTES))
+    spark.conf.set(name, str(size))
     try:
         yield
     finally:
@@ -196,8 +196,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    with _small_batches(spark):
+    with _batches_of(spark, TEXT_BYTES):
         ordered.mapInArrow(_blocks(tokenizer, end_id), BLOCK_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/ids")
+    with _batches_of(spark, BLOCK_BYTES):
         ids = spark.read.parquet(f"{path}/ids")
         counts = ids.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
         found = counts.toPandas()  # one row per id of the vocabulary
