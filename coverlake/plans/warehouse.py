@@ -103,8 +103,10 @@ class Warehouse:
         for name, feed in FEEDS.items():
             per_company = self.tables.read(name).groupBy("company_ein").agg(F.count(F.lit(1)).alias("n")).join(known, "company_ein", "left")
             parts.append(per_company.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).alias("rows_out"), F.coalesce(F.sum(F.when(F.col("company_ein").isNull(), F.col("n"))), F.lit(0)).alias("no_employer"),
-                F.coalesce(F.sum(F.when(F.col("company_ein").isNotNull() & F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("unknown_employer")
+                F.coalesce(F.sum("n"), F.lit(0)).alias("rows_out"),
+                F.coalesce(F.sum(F.when(F.col("company_ein").isNull(), F.col("n"))), F.lit(0)).alias("no_employer"),
+                F.coalesce(F.sum(F.when(F.col("company_ein").isNotNull() & F.col("known").isNull(), F.col("n"))), F.lit(0))
+                .alias("unknown_employer")
             ).select(F.lit(name).alias("table_name"), F.lit(feed).alias("feed"), "*"))
         return reduce(DataFrame.unionByName, parts).join(self.tables.read("loads").drop("batch_id", "loaded_at"), "feed").select(
             "table_name", "rows_in", "rows_out", "rejected_rows", (F.col("rows_in") - F.col("rejected_rows") - F.col("rows_out")).alias("merged_rows"),

@@ -42,7 +42,8 @@ def test_one_call_writes_every_output(spark, scratch, monkeypatch):
         return sorted(map(tuple, rows.collect()))
 
     first = write(f"{scratch}/first", FILES)
-    assert run(first, 1) == [("E1", 1, 1, 1, 1, "Low", 2, 0, "Retail"), ("E5", 0, 0, 4, 0, "High", 0, 0, None), ("NA", 0, 0, None, 1, None, 1, 1, None)]
+    assert run(first, 1) == [("E1", 1, 1, 1, 1, "Low", 2, 0, "Retail"), ("E5", 0, 0, 4, 0, "High", 0, 0, None),
+                             ("NA", 0, 0, None, 1, None, 1, 1, None)]
     tables = ReleasedTables(spark, f"{scratch}/out/tables")
     counts = {name: tables.read(name).count() for name in tables.paths()}
     assert counts == {"plans": 3, "claims": 2, "employees": 3, "malformed_lines": 1, "coverage_periods": 2}
@@ -50,7 +51,8 @@ def test_one_call_writes_every_output(spark, scratch, monkeypatch):
         assert spark.read.csv(f"{scratch}/out/{report}", header=True).count() == rows
 
     # A feed without a loadable file keeps its old table; a run that fails while loading leaves all of them.
-    second = write(f"{scratch}/second", FILES | {"plans-1.csv": "company_ein,plan_type\nE1,Medical\n", "claims-1.csv": FILES["claims-1.csv"] + "4,E1,2023-05-06,1,Dental\n"})
+    second = write(f"{scratch}/second", FILES | {
+        "plans-1.csv": "company_ein,plan_type\nE1,Medical\n", "claims-1.csv": FILES["claims-1.csv"] + "4,E1,2023-05-06,1,Dental\n"})
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         def stop(files):
             raise KeyboardInterrupt
