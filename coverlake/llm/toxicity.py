@@ -33,23 +33,32 @@ from coverlake.llm.training import labelled_sample
 WORDS = {
     "negation": "not no never neither without cannot nicht kein keine nie ne n' pas jamais sin nunca",
     "report": "said says called quoted wrote claimed alleged sagte nannte dit appelé dijo llamó",
-    "target": "your you're he she they him her them tu usted ustedes du ihr",
-    "you": "you yourself yourselves ya vous",
+    "target": "your you're he they she him her them tu usted ustedes du ihr ihn",
+    "you": "you you'll ya vous",
+    "yourself": "yourself yourselves",
     "object": "dich euch toi te t' os",  # you, where a verb can follow
     "future": "will shall gonna going wanna want should must werde werden wird wirst "
               "vais va allons vont veux voy vamos van quiero",
-    "harm": "kill hurt shoot stab beat burn murder strangle slaughter "
-            "tuer tue frapper égorger poignarder étrangler buter massacrer "
-            "töten umbringen erschießen erstechen abstechen totschlagen ermorden erwürgen verprügeln schlagen verletzen "
-            "matar mato matarte mataros matarlo matarla matarlos golpear golpearte apuñalar apuñalarte disparar dispararte "
-            "degollar degollarte asesinar asesinarte",
-    "threat": "tuerai tuerons frapperai égorgerai poignarderai étranglerai töte erschieße ersteche ermorde erwürge "
-              "mataré mataremos golpearé apuñalaré dispararé degollaré asesinaré",  # these hold the future themselves
+    "harm": "hurt shoot beat burn frapper verprügeln schlagen verletzen golpear disparar",
+    "kill": "kill stab murder strangle slaughter "
+            "tuer tue égorger poignarder étrangler buter massacrer "
+            "töten umbringen erschießen erstechen abstechen totschlagen ermorden erwürgen "
+            "matar mato apuñalar degollar asesinar",
+    "attack": "matarte mataros golpearte apuñalarte dispararte degollarte asesinarte",  # these end in "you"
+    "maim": "maim matarlo matarla matarlos",  # these name somebody
+    "planned": "frapperai golpearé dispararé",  # these and the next hold the future themselves
+    "doom": "tuerai tuerons égorgerai poignarderai étranglerai töte erschieße ersteche ermorde erwürge "
+            "mataré mataremos apuñalaré degollaré asesinaré",
 }
+HITS = ("harm", "kill", "attack", "maim", "planned", "doom")
+LIMBS = "neck throat skull bones legs arms jaw teeth kneecaps"
 TAGS = {word: tag for tag, words in WORDS.items() for word in words.split()}
 CLAUSE_END = re.compile(r"[.!?;:,\n()\"]")
 WORD = re.compile(r"[^\W\d_]{1,2}'(?=[^\W\d_]{3})|[^\W\d_]+(?:'[^\W\d_]+)?")  # French t' and n' are words of their own
 SEPARATED = re.compile(r"\b(bring|stech|schlag)(?:en?)? ((?:[^\W\d_]+ ){1,3})(um|ab|tot)\s*$")  # "bringe dich um" is umbringen
+BROKEN = re.compile(r"\b(?:break|snap|crush|smash|slit|cut) (?:your|his|her|their) (?:[^\W\d_]+ )?"
+                    rf"(?:{LIMBS.replace(' ', '|')})\b")
+EVERYBODY = re.compile(r"\b(?:all|both|each) of (?=you\b|them\b)")
 
 
 def _known_tag(word: str) -> str | None:
@@ -74,12 +83,17 @@ class Transducer:
         return out[::-1] if self.back else out
 
 
-# Composed in this order: what one writes, the next reads.
+AT_YOU = {"harm": "attack", "kill": "attack", "planned": "threat", "doom": "threat"}
+
+# Composed in this order: what one writes, the next reads. Harm to come is a threat only if it is aimed at somebody.
 GRAMMAR = (
-    Transducer("future", 6, {"harm": "threat"}),
-    Transducer("you", 3, {"harm": "attack"}, back=True),
-    Transducer("object", 3, {"harm": "attack"}, back=True),
-    Transducer("object", 5, {"harm": "attack", "insult": "aimed"}),
+    Transducer("you", 1, {"future": "warning"}),
+    Transducer("future", 6, {"harm": "planned", "kill": "doom", "maim": "threat", "attack": "threat"}),
+    Transducer("target", 1, {"doom": "threat"}, back=True),
+    Transducer("yourself", 1, {"kill": "threat", "doom": "threat"}, back=True),
+    Transducer("you", 1, AT_YOU, back=True),
+    Transducer("object", 2, AT_YOU, back=True),
+    Transducer("object", 5, AT_YOU | {"insult": "aimed"}),
     Transducer("target", 5, {"insult": "aimed"}),
     Transducer("you", 5, {"insult": "aimed"}),
     Transducer("negation", 3, {"insult": "denied", "aimed": "denied", "threat": "denied", "attack": "denied"}),
@@ -109,7 +123,7 @@ class ToxicityModel:
             import ahocorasick
 
             self._search = ahocorasick.Automaton()
-            for word in [*self.beginnings, *WORDS["harm"].split(), *WORDS["threat"].split(), "bring", "stech", "schlag"]:
+            for word in [*self.beginnings, *(w for tag in HITS for w in WORDS[tag].split()), *LIMBS.split(), "bring", "stech", "schlag"]:
                 self._search.add_word(word, len(word))
             self._search.make_automaton()
         low = text.lower().replace("\u2019", "'")
@@ -121,7 +135,8 @@ class ToxicityModel:
             left = max((m.end() for m in CLAUSE_END.finditer(low, max(0, done), start)), default=max(0, done))
             stop = CLAUSE_END.search(low, end)
             done = stop.start() if stop else len(low)  # whole clauses, so that no trigger is cut off from its hit
-            symbols = [self._tag(w) for w in WORD.findall(SEPARATED.sub(r"werde \2\3\1en", low[left:done]))]
+            clause = EVERYBODY.sub("", BROKEN.sub("maim", SEPARATED.sub(r"werde \2\3\1en", low[left:done])))
+            symbols = [self._tag(w) for w in WORD.findall(clause)]
             for transducer in GRAMMAR:
                 symbols = transducer.run(symbols)
             found.update(symbols)
