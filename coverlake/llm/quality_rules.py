@@ -18,8 +18,9 @@ WINDOW = 5
 
 # Phrases that mark a line as site furniture rather than text.
 BOILERPLATE = (
-    "all rights reserved", "cookie", "privacy policy", "terms of use", "terms of service", "subscribe to",
-    "sign up for", "click here", "enable javascript", "read more", "share this", "log in to", "lorem ipsum",
+    "all rights reserved", "use cookies", "uses cookies", "accept all cookies", "cookie policy", "cookie settings", "privacy policy",
+    "terms of use", "terms of service", "subscribe to", "our newsletter", "sign up for", "click here", "enable javascript",
+    "read more", "share this", "log in to", "lorem ipsum",
 )
 
 
@@ -59,14 +60,18 @@ def line_passes(line: Column) -> Column:
     """Whether a line reads as prose.
 
     Fails on punctuation (over 4 % symbol characters, or an exclamation mark
-    for every 12 characters), navigation (two or more separators, or shouting
-    in capitals over more than 20 characters) and boilerplate phrases.
+    for every 12 characters), navigation (two or more separators, or shouting:
+    more than 20 characters without lower case, most letters being capitals)
+    and boilerplate phrases that make up most of the line.
     """
     size = F.length(line)
     punctuation = (count_of(line, r"[#*$%&|<>{}\[\]=~^_\\]") * 25 > size) | (count_of(line, "!") * 12 > size)
-    navigation = (count_of(line, "[|»›•]") >= 2) | line.rlike(r"^\P{Ll}*\p{Lu}\P{Ll}{20,}$")
+    shouting = line.rlike(r"^\P{Ll}*\p{Lu}\P{Ll}{20,}$") & (2 * count_of(line, r"\p{Lu}") > count_of(line, r"\p{L}"))
+    navigation = (count_of(line, "[|»›•]") >= 2) | shouting
     lower = F.lower(line)
-    boilerplate = (size < 200) & F.exists(F.array(*[F.lit(p) for p in BOILERPLATE]), lambda p: F.contains(lower, p))
+    phrases = F.aggregate(F.array(*[F.lit(p) for p in BOILERPLATE]), F.lit(0),
+                          lambda total, p: total + F.when(F.contains(lower, p), F.length(p)).otherwise(0))
+    boilerplate = (size < 200) & (2 * phrases > size)
     return ~(punctuation | navigation | boilerplate)
 
 
