@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(script|style|noscript|template|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                    r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head|<(?:body|meta|link|script|style|div|p|h1)\b)|\Z)"
                    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>", re.S | re.I)
-ATTRIBUTES = re.compile(r"([^\s=/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))")
+ATTRIBUTES = re.compile(r"(?<![^\s=/\"'])([^\s=/\"']++)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|(\S+))")
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table "
                    "tbody td tfoot th thead tr ul".split())
@@ -150,7 +150,7 @@ def blocks_of(page: str) -> list[TextBlock]:
             around = stack[-1]
             linked += len(text) * stack[-1].link
 
-    for token in TOKEN.finditer(page):
+    for token in TOKEN.finditer(page + ">"):  # a last tag without its end is still a tag; so no search for an end fails
         if token.start() > at:
             read(page[at:token.start()])
         at = token.end()
@@ -237,7 +237,7 @@ def main_text(page: str | None) -> str:
         blocks = [b for b in found if b.held < 2] or found
     if any(b.main and not b.held for b in blocks):
         blocks = [b for b in blocks if b.main]
-    language = re.search(r"<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", page, re.I)
+    language = re.search(r"<html\b[^<>]*?\slang\s*=\s*[\"']?([a-z]+)", page, re.I)
     decide(blocks, language[1].lower() if language else "")
     return "\n".join(b.text for b in blocks if b.good)
 
