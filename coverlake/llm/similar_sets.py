@@ -122,6 +122,8 @@ class Segments:
         """Number of segments, and whether parts beat one-deletion neighbourhoods."""
         top = self.edges[band + 1] - 1 if -1 < band < len(self.edges) - 1 else 1
         most = (100 - self.percent) * top // self.percent
+        if not most:  # only equal sets link, and those are folded already
+            return 0, False
         count = (most + 2) // 2
         sets = self.counts.get(band, 0) + self.counts.get(band + 1, 0)
         # Keys per set, and chance meetings of sets whose segment or parts are both empty.
@@ -135,6 +137,8 @@ class Segments:
 
     def _keys(self, members: np.ndarray, band: int) -> np.ndarray:
         count, by_parts = self.plans[band]
+        if not count:
+            return np.zeros(0, np.uint64)
         width = count * 3 if by_parts else count
         segment = (scramble(members + np.uint64(band)) >> np.uint64(32)).astype(np.int64) % width
         order = np.argsort(segment)

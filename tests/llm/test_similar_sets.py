@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from coverlake.llm.similar_sets import _folded, link_similar, sketch
+from coverlake.llm.similar_sets import Segments, _folded, link_similar, sketch
 
 
 def near_copies():
@@ -63,3 +63,12 @@ def test_sketches_never_overstate_and_mostly_tell_sets_apart():
 
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], "doc_id long, text string, block string")).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 6])
+def test_short_sets_share_keys_only_with_near_ones(size):
+    """Thousands of different short texts must not meet in one group."""
+    rng = np.random.default_rng(size)
+    segments = Segments(85, {Segments(85, largest=50).band(size): 5000}, 50)
+    keys = np.concatenate([segments.keys(rng.integers(0, 1 << 63, size, dtype=np.uint64)) for _ in range(5000)])
+    assert len(np.unique(keys)) >= len(keys) - 10
