@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -46,6 +47,16 @@ def test_furniture_lines_are_removed(spark):
     assert spark.range(1).select(quality_rules.clean_lines(F.lit(text))).first()[0] == f"{prose}\n{prose}"
 
 
+@pytest.mark.parametrize(("line", "stays"), [
+    ("Bake each cookie for ten minutes, then let it cool.", True),
+    ("Read more books and sleep well, my doctor said.", True),
+    ("昨天晚上的NBA比赛非常精彩,我们看到了很多好球,大家都很高兴。", True),
+    ("We use cookies. Cookie policy", False), ("Read more", False), ("© 2020 Acme. All rights reserved.", False),
+    ("BUY NOW AND SAVE A LOT OF MONEY", False), ("КУПИТЕ СЕЙЧАС И СЭКОНОМЬТЕ ДЕНЬГИ", False)])
+def test_a_phrase_or_capitals_must_make_up_most_of_a_line(spark, line, stays):
+    assert spark.range(1).select(quality_rules.clean_lines(F.lit(line))).first()[0] == (line if stays else "")
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", None, "ç"])) for i in range(3000)]
@@ -152,6 +163,25 @@ def test_denied_threats_are_clean(text):
     assert toxicity.ToxicityModel().score(text) < 0.5
 
 
+@pytest.mark.parametrize("text", [
+    "The team will beat Spain on Sunday.", "You should beat the eggs until stiff.", "I will burn the files to a disc.",
+    "I will burn the files you sent.", "We are going to shoot the film in May.", "They will hurt the economy.",
+    "Kill time while you wait.", "I will kill time until they come.", "I will stab the potatoes with a fork.",
+    "Hard frost will strangle growth.", "We must slaughter the pigs in autumn.", "The court said he will murder them.",
+    "You'll break your neck on these stairs.", "You will hurt yourself.", "Je vais frapper la balle.", "Das wird alle Rekorde schlagen.",
+    "Vamos a matar el tiempo."])
+def test_harm_verbs_without_a_person_as_target_are_clean(text):
+    assert toxicity.ToxicityModel().score(text) < 0.1
+
+
+@pytest.mark.parametrize("text", [
+    "I will find you and break your neck.", "I'll slit your throat", "I will murder him", "We will kill them all",
+    "We will kill all of you", "Ich t\u00f6te dich", "Voy a matarlo", "Voy a matarte"])
+def test_threats_name_their_target(text):
+    """The threats are made up for the test."""
+    assert toxicity.ToxicityModel().symbols(text)["threat"] == 1
+
+
 def test_long_clauses_are_read_whole():
     model = toxicity.ToxicityModel(["idiot"])
     for n in range(140, 175):
@@ -218,3 +248,17 @@ def test_only_furniture_is_skipped(page, text):
 ])
 def test_short_and_foreign_text_stays(page, text):
     assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<p class="x', "<html ", "<p a='\"", "<title", "<!-", "</", "<li>", "<div>"])
+def test_damaged_pages_are_read_in_proportion_to_their_length(part):
+    def seconds(n):
+        start = time.process_time()
+        html_text.main_text(f"<p>{PROSE}</p>" + part * n)
+        return time.process_time() - start
+
+    assert seconds(200_000) < 40 * seconds(20_000) + 1
+
+
+def test_a_cut_off_tag_is_no_text():
+    assert html_text.main_text(f"<article><p>{PROSE} 1 < 2</p><a href") == f"{PROSE} 1 < 2"
