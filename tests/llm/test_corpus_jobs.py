@@ -220,6 +220,41 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", " ", "<p>", "<nav>a")] == [""] * 5
 
 
+def test_leaks_with_a_phrase_that_all_items_share(spark):
+    """Documents holding only the phrase match nothing, and edited items are found as by trying every shared shingle."""
+    rng = random.Random(7)
+    phrase = "which of the following statements is true about"
+
+    def say(n):
+        return " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+
+    items = [(i, f"{phrase} {say(rng.randint(12, 40))}") for i in range(1000)]
+    docs = [(i, f"{say(40)} {phrase} {say(40)}") for i in range(1000)]
+    for i in range(60):
+        words = items[i][1].split()
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 1)] = rng.choice([["new"], []])
+        docs.append((1000 + i, f"{say(rng.randint(0, 9))} {' '.join(words)} {say(rng.randint(0, 9))}"))
+
+    def runs(text):
+        words = text.split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    expected = {}
+    for i in range(60):
+        text, item = runs(docs[1000 + i][1]), runs(items[i][1])
+        starts = {max(0, a - b) for a, x in enumerate(text) for b, y in enumerate(item) if x == y}
+        windows = [Counter(text[a:a + len(item)]) for a in starts]
+        similar = [(w & Counter(item)).total() / (w | Counter(item)).total() for w in windows]
+        if max(similar, default=0) >= 0.8:
+            expected[1000 + i, i] = max(similar)
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)
+    assert len(expected) > 20
+
+
 PROSE = "It was a dark night and the rain fell on the roof of the old house by the river while all of them were asleep."
 
 
