@@ -17,6 +17,8 @@ gives an empty token table. Other columns are ignored.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import zlib
 from array import array
@@ -107,6 +109,19 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def _free_encoder() -> None:
+    """Drop what encoding left in a Python worker that goes on to other stages, and hand the memory back."""
+    from coverlake.llm import tokens
+
+    if tokens._encoder.cache_info().currsize:
+        tokens._encoder.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library keeps freed memory otherwise
+        if trim:
+            trim(0)
+
+
 def _blocks(path: str, end_id: int):
     """Task: documents in order to blocks of ids."""
 
@@ -143,6 +158,7 @@ def _blocks(path: str, end_id: int):
 
 def _count_ids(batches):
     """Task: how often each id occurs in its blocks."""
+    _free_encoder()
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
         for value in batch.column(0):
@@ -158,6 +174,7 @@ def _coded(frequencies: np.ndarray):
     """Task: blocks of ids to coded blocks."""
 
     def run(frames):
+        _free_encoder()
         table = rans.FrequencyTable.from_frequencies(frequencies)
         for frame in frames:
             for row in frame.itertuples(index=False):
