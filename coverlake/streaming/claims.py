@@ -8,11 +8,11 @@ the calendar (one entry per company-day, claim or hour), not by row volume.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coverlake.operators.key_groups import map_groups
 from coverlake.operators.timeseries import MONEY_SUM
 from coverlake.session import scratch_path
 from coverlake.sources.sinks import VersionedTable
@@ -36,6 +36,10 @@ ALERT_SCHEMA = T.StructType([
 DAY_STATE_SCHEMA = T.StructType([
     T.StructField("company_ein", T.StringType()), T.StructField("day", T.IntegerType()),
     T.StructField("rows", T.LongType()), T.StructField("nn", T.LongType()), T.StructField("cents", T.LongType())])
+# What a row of the spike replay is, in the order in which the rows are taken.
+ALERTED, STATE, LOAD = range(3)
+# Loads times days that the replay works on at once.
+BLOCK_CELLS = 1 << 15
 
 
 def _upsert_sink(table: VersionedTable, keys: list[str]):
@@ -102,55 +106,48 @@ def streaming_load_counts(spark: SparkSession, folder: str, state: str | None =
     return table.read()
 
 
-def replay_spikes(days: int = 90, threshold_cents_factor: int = 2):
+def replay_spikes(days: int = 90, factor: int = 2):
     """Per company: apply its loads in order and report each day when it first qualifies as a spike.
 
-    Input rows are kind 'state' (the totals before this micro-batch), 'load'
-    (new rows of one load, per day) and 'alert' (days already alerted).
-    Sums are exact integer cents on dense calendar arrays.
+    Rows are sorted by kind and load. Kind ``ALERTED`` are days alerted before,
+    ``STATE`` the totals before this micro-batch and ``LOAD`` the total per day
+    of each new load. A table of loads by days holds the totals after each load,
+    a block of loads at a time; sums are exact integer cents. A window without
+    amounts sums to zero, which never makes a spike.
     """
-    span = 2 * days
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        company = pdf["company_ein"].iloc[0]
-        lo = int(pdf["day"].min()) - span
-        hi = int(pdf["day"].max())
-        size = hi - lo + 1
-        rows = np.zeros(size, dtype=np.int64)
-        nn = np.zeros(size, dtype=np.int64)
-        cents = np.zeros(size, dtype=np.int64)
-        alerted = set(pdf.loc[pdf["kind"] == "alert", "day"].astype(int).tolist())
-        base = pdf[pdf["kind"] == "state"]
-        idx = base["day"].to_numpy(dtype=np.int64) - lo
-        np.add.at(rows, idx, base["rows"].to_numpy(dtype=np.int64))
-        np.add.at(nn, idx, base["nn"].to_numpy(dtype=np.int64))
-        np.add.at(cents, idx, base["cents"].to_numpy(dtype=np.int64))
-        loads = pdf[pdf["kind"] == "load"].sort_values("batch_id")
-        out = []
-        for batch_id, part in loads.groupby("batch_id", sort=True):
-            i = part["day"].to_numpy(dtype=np.int64) - lo
-            np.add.at(rows, i, part["rows"].to_numpy(dtype=np.int64))
-            np.add.at(nn, i, part["nn"].to_numpy(dtype=np.int64))
-            np.add.at(cents, i, part["cents"].to_numpy(dtype=np.int64))
-            c_cents = np.concatenate([[0], np.cumsum(cents)])
-            c_nn = np.concatenate([[0], np.cumsum(nn)])
-            d = np.arange(size)
-
-            def window(c, a, b):
-                left = np.clip(d - a, 0, size)
-                right = np.clip(d - b + 1, 0, size)
-                return c[right] - c[left]
-
-            cur, cur_nn = window(c_cents, days - 1, 0), window(c_nn, days - 1, 0)
-            prev, prev_nn = window(c_cents, span - 1, days), window(c_nn, span - 1, days)
-            hit = (rows > 0) & (cur_nn > 0) & (prev_nn > 0) & (prev > 0) & \
-                  ((cur - prev) > threshold_cents_factor * prev)
-            for k in np.nonzero(hit)[0]:
-                day = int(k + lo)
-                if day not in alerted:
-                    alerted.add(day)
-                    out.append((company, day, int(batch_id), float(cur[k] - prev[k]) / float(prev[k])))
-        return pd.DataFrame(out, columns=["company_ein", "day", "first_batch_id", "pct_change"])
+    def run(kind: np.ndarray, batch_id: np.ndarray, day: np.ndarray, cents: np.ndarray) -> list[tuple]:
+        alerted, loaded = np.searchsorted(kind, [STATE, LOAD])
+        calendar, at = np.unique(day[alerted:], return_inverse=True)
+        known = at[:loaded - alerted]
+        at = at[loaded - alerted:]
+        numbers, load = np.unique(batch_id[loaded:], return_inverse=True)
+        current, earlier = np.searchsorted(calendar, calendar - (days - 1)), np.searchsorted(calendar, calendar - (2 * days - 1))
+        since = np.full(len(calendar), len(numbers))
+        np.minimum.at(since, at, load)
+        since[known] = 0
+        waiting = ~np.isin(calendar, day[:alerted])
+        totals = np.zeros(len(calendar), dtype=np.int64)
+        totals[known] = cents[alerted:loaded]
+        found = []
+        step = max(1, BLOCK_CELLS // max(1, len(calendar)))
+        for first in range(0, len(numbers), step):
+            size = min(step, len(numbers) - first)
+            begin, end = np.searchsorted(load, [first, first + size])
+            after = np.zeros((size, len(calendar)), dtype=np.int64)
+            after[load[begin:end] - first, at[begin:end]] = cents[loaded + begin:loaded + end]
+            after[0] += totals
+            np.cumsum(after, axis=0, out=after)
+            totals = after[-1].copy()
+            until = np.zeros((size, len(calendar) + 1), dtype=np.int64)
+            np.cumsum(after, axis=1, out=until[:, 1:])
+            before = until.take(current, axis=1)
+            now, prev = until[:, 1:] - before, before - until.take(earlier, axis=1)
+            hit = (prev > 0) & (now - prev > factor * prev) & waiting & (np.arange(first, first + size)[:, None] >= since)
+            for k in np.flatnonzero(hit.any(axis=0)).tolist():
+                row = int(hit[:, k].argmax())
+                found.append((int(calendar[k]), int(numbers[first + row]), float(now[row, k] - prev[row, k]) / float(prev[row, k])))
+                waiting[k] = False
+        return found
     return run
 
 
@@ -159,13 +156,9 @@ def stream_spike_alerts(claims: DataFrame, alerts: VersionedTable, day_state: Ve
     """Alert each (company, day) the first time it qualifies as a spike after a load.
 
     Within a micro-batch, loads are applied in ascending ``batch_id``. The
-    per-company replay holds one row per calendar day, so its size is bounded
-    by the calendar however many claims a company has.
+    per-company replay holds one row per day and load, so its size is bounded
+    by the calendar and the loads however many claims a company has.
     """
-    alert_out = T.StructType([T.StructField("company_ein", T.StringType()), T.StructField("day", T.IntegerType()),
-                              T.StructField("first_batch_id", T.LongType()),
-                              T.StructField("pct_change", T.DoubleType())])
-
     def process(batch: DataFrame, epoch: int) -> None:
         version = epoch + 1
         if alerts.is_committed(version) and day_state.is_committed(version):
@@ -176,17 +169,16 @@ def stream_spike_alerts(claims: DataFrame, alerts: VersionedTable, day_state: Ve
             F.coalesce(F.sum((F.col("amount") * 100).cast("long")), F.lit(0)).alias("cents"))
         state = day_state.read(upto=version - 1)
         seen = alerts.read(upto=version - 1)
-        touched = loads.select("company_ein").distinct()
-        frames = (loads.select("company_ein", "day", "batch_id", "rows", "nn", "cents", F.lit("load").alias("kind"))
+        touched = counted.select("company_ein").distinct()
+        none = F.lit(0).cast("long")
+        frames = (loads.filter(F.col("batch_id").isNotNull()).select("company_ein", F.lit(LOAD).alias("kind"), "batch_id", "day", "cents")
                   .unionByName(state.join(touched, "company_ein").select(
-                      "company_ein", "day", F.lit(None).cast("long").alias("batch_id"), "rows", "nn", "cents",
-                      F.lit("state").alias("kind")))
+                      "company_ein", F.lit(STATE).alias("kind"), none.alias("batch_id"), "day", "cents"))
                   .unionByName(seen.join(touched, "company_ein").select(
-                      "company_ein", F.unix_date("window_end").alias("day"), F.lit(None).cast("long").alias("batch_id"),
-                      F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("nn"),
-                      F.lit(0).cast("long").alias("cents"), F.lit("alert").alias("kind"))))
-        new = frames.groupBy("company_ein").applyInPandas(replay_spikes(), alert_out)
-        alerts.commit(version, new.select("company_ein", F.date_from_unix_date("day").alias("window_end"),
+                      "company_ein", F.lit(ALERTED).alias("kind"), none.alias("batch_id"), F.unix_date("window_end").alias("day"),
+                      none.alias("cents"))))
+        new = map_groups(frames, ["company_ein"], ["kind", "batch_id"], replay_spikes(), {"day": int, "first_batch_id": int, "pct_change": float})
+        alerts.commit(version, new.select("company_ein", F.date_from_unix_date(F.col("day").cast("int")).alias("window_end"),
                                           "first_batch_id", "pct_change"), append=True)
         merged = (state.unionByName(loads.select("company_ein", "day", "rows", "nn", "cents"))
                   .groupBy("company_ein", "day").agg(F.sum("rows").alias("rows"), F.sum("nn").alias("nn"),
