@@ -1,45 +1,73 @@
 """Which load first covered each day, and every gap that a sequence of loads ever showed.
 
-Both work on one key at a time with one number per calendar day, or on runs of
-days. Rows are reduced to one per start day and load before the shuffle, so a
-key's group is bounded by the calendar and the loads, not by its rows.
+Both sweep over the runs of days of one key at a time. Rows are reduced to one
+per start day and load before the shuffle, so a key's group is bounded by the
+calendar and the loads, not by its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import heappop, heappush
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from coverlake.operators.key_groups import map_groups
 
 NEVER = np.iinfo(np.int64).max
 
 
+def _first_loads(s: np.ndarray, e: np.ndarray, load: np.ndarray) -> list[tuple]:
+    """Disjoint runs ``(s, e, load)`` with the least load of the intervals covering them, which are sorted by start."""
+    runs: list[tuple] = []
+    active: list[tuple] = []  # (load, end) of the intervals begun so far, least load first
+    day = 0
+    for start, end, number in [*zip(s.tolist(), e.tolist(), load.tolist()), (NEVER, NEVER, NEVER)]:
+        while active and day < start:
+            least, last = active[0]
+            if last < day:
+                heappop(active)
+                continue
+            last = min(last, start - 1)
+            if runs and runs[-1][1] == day - 1 and runs[-1][2] == least:
+                runs[-1] = (runs[-1][0], last, least)
+            else:
+                runs.append((day, last, least))
+            day = last + 1
+        day = start
+        heappush(active, (number, end))
+    return runs
+
+
+def _gaps(longer_than: int):
+    """All gaps ``(s, e, first_load, closed_load)`` that the runs of one key, sorted by start, ever left open."""
+    def run(s: np.ndarray, e: np.ndarray, load: np.ndarray) -> list[tuple]:
+        found, open_runs = [], []
+        for start, end, number in zip(s.tolist(), e.tolist(), load.tolist()):
+            between = NEVER
+            while open_runs:
+                left_end, left = open_runs[-1]
+                if start - left_end - 1 > longer_than:
+                    found.append((left_end + 1, start - 1, max(left, number), None if between == NEVER else between))
+                if left >= number:
+                    open_runs.pop()
+                    between = min(between, left)
+                if left <= number:
+                    break
+            open_runs.append((end, number))
+        return found
+    return run
+
+
 def first_cover(valid: DataFrame, keys: Sequence[str], load: str, start: str = "start_date", end: str = "end_date") -> DataFrame:
     """Disjoint intervals of the days that ``valid`` intervals cover, each with the least ``load`` (a whole number) covering it."""
     keys = list(keys)
     longest = valid.groupBy(*keys, F.unix_date(start).alias("s"), F.col(load).cast("bigint").alias("load")).agg(F.max(F.unix_date(end)).alias("e"))
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        low = int(rows["s"].min())
-        first = np.full(int(rows["e"].max()) - low + 2, NEVER)
-        for s, e, number in rows.sort_values("load", ascending=False)[["s", "e", "load"]].to_numpy():
-            first[s - low:e - low + 1] = number
-        begins = np.flatnonzero(np.diff(first, prepend=NEVER))
-        ends = np.append(begins[1:], len(first)) - 1
-        covered = first[begins] != NEVER
-        out = pd.DataFrame({"s": begins[covered] + low, "e": ends[covered] + low, "load": first[begins[covered]]})
-        for at, key in enumerate(keys):
-            out.insert(at, key, rows[key].iloc[0])
-        return out
-
-    schema = T.StructType([*[valid.schema[k] for k in keys], T.StructField("s", T.IntegerType()), T.StructField("e", T.IntegerType()),
-                           T.StructField("load", T.LongType())])
-    runs = longest.groupBy(*keys).applyInPandas(run, schema)
-    return runs.select(*keys, F.date_from_unix_date("s").alias(start), F.date_from_unix_date("e").alias(end), F.col("load").alias(load))
+    runs = map_groups(longest.select(*keys, "s", "e", "load"), keys, ["s"], _first_loads, {"s": int, "e": int, "load": int})
+    return runs.select(*keys, F.date_from_unix_date(F.col("s").cast("int")).alias(start), F.date_from_unix_date(F.col("e").cast("int")).alias(end),
+                       F.col("load").alias(load))
 
 
 def gaps_ever(covered: DataFrame, keys: Sequence[str], load: str, longer_than: int = 7, start: str = "start_date",
@@ -52,29 +80,8 @@ def gaps_ever(covered: DataFrame, keys: Sequence[str], load: str, longer_than: i
     such pairs with a stack that keeps the runs no later run has hidden.
     """
     keys = list(keys)
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        found, open_runs = [], []
-        for s, e, number in rows.sort_values("s")[["s", "e", "load"]].to_numpy().tolist():
-            between = NEVER
-            while open_runs:
-                left_end, left = open_runs[-1]
-                if s - left_end - 1 > longer_than:
-                    found.append((left_end + 1, s - 1, max(left, number), None if between == NEVER else between))
-                if left >= number:
-                    open_runs.pop()
-                    between = min(between, left)
-                if left <= number:
-                    break
-            open_runs.append((e, number))
-        out = pd.DataFrame(found, columns=["s", "e", "first_load", "closed_load"]).astype({"closed_load": "Int64"})
-        for at, key in enumerate(keys):
-            out.insert(at, key, rows[key].iloc[0])
-        return out
-
-    schema = T.StructType([*[covered.schema[k] for k in keys], T.StructField("s", T.IntegerType()), T.StructField("e", T.IntegerType()),
-                           T.StructField("first_load", T.LongType()), T.StructField("closed_load", T.LongType())])
     runs = covered.select(*keys, F.unix_date(start).alias("s"), F.unix_date(end).alias("e"), F.col(load).alias("load"))
-    gaps = runs.groupBy(*keys).applyInPandas(run, schema)
-    return gaps.select(*keys, F.date_from_unix_date("s").alias("gap_start"), F.date_from_unix_date("e").alias("gap_end"),
-                       (F.col("e") - F.col("s") + 1).alias("gap_length_days"), "first_load", "closed_load")
+    gaps = map_groups(runs, keys, ["s"], _gaps(longer_than), {"s": int, "e": int, "first_load": int, "closed_load": int})
+    first, last = F.col("s").cast("int"), F.col("e").cast("int")
+    return gaps.select(*keys, F.date_from_unix_date(first).alias("gap_start"), F.date_from_unix_date(last).alias("gap_end"),
+                       (last - first + 1).alias("gap_length_days"), "first_load", "closed_load")
