@@ -114,6 +114,8 @@ class VersionedTable:
         """Commit ``version`` as the previous version with ``updates`` replacing rows of equal keys."""
         if self.is_committed(version):
             return False
+        if not any(int(n[2:]) < version for n in self._complete()):
+            return self.commit(version, updates)
         base = self.read(upto=version - 1)
         kept = base.join(updates.select(*keys).distinct(), keys, "left_anti")
         return self.commit(version, kept.unionByName(updates.select(*self.schema.fieldNames())))

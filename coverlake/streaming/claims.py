@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 
 from coverlake.operators.key_groups import map_groups
 from coverlake.operators.timeseries import MONEY_SUM
-from coverlake.session import scratch_path
+from coverlake.operators.versions import not_stored
+from coverlake.session import cut_lineage, scratch_path
 from coverlake.sources.sinks import VersionedTable
+from coverlake.sources.tables import SCHEMAS
 from coverlake.streaming import feed_stream, run_to_end
 
 DAILY_SCHEMA = T.StructType([
@@ -68,17 +70,29 @@ def streaming_claim_daily_totals(spark: SparkSession, folder: str, state: str |
 def stream_current_claims(claims: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Keep ``table`` equal to the current version of every claim received so far.
 
-    Exact repeats are dropped by a stateful de-duplication, so ``versions``
-    counts distinct deliveries; the latest delivery wins by load time, then
-    load number, then amount.
+    Distinct deliveries are stored beside ``table``, so ``versions`` counts each
+    once and a micro-batch reads only those of its own claims again; the latest
+    delivery wins by load time, then load number, then amount.
     """
+    deliveries = VersionedTable(claims.sparkSession, f"{table.root}-deliveries", SCHEMAS["claims"])
     cols = ["company_ein", "service_date", "amount", "claim_type", "batch_id", "loaded_at"]
-    distinct = claims.dropDuplicates()
     packed = F.struct(F.col("loaded_at").alias("_o0"), F.col("batch_id").alias("_o1"), F.col("amount").alias("_o2"),
                       *[F.col(c) for c in cols])
-    current = distinct.groupBy("claim_id").agg(F.max(packed).alias("_b"), F.count(F.lit(1)).alias("versions"))
-    current = current.select("claim_id", *[F.col("_b").getField(c).alias(c) for c in cols], "versions")
-    run_to_end(current.writeStream.outputMode("update").foreachBatch(_upsert_sink(table, ["claim_id"])), checkpoint)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        version = epoch + 1
+        if table.is_committed(version):
+            return
+        new, first = batch.select(*SCHEMAS["claims"].fieldNames()).distinct(), version == 1
+        deliveries.commit(version, new if first else not_stored(new, deliveries.read(upto=version - 1)), append=True)
+        history = deliveries.read(upto=version)
+        if not first:
+            history = history.join(batch.select("claim_id").distinct(), "claim_id", "left_semi")
+        current = history.groupBy("claim_id").agg(F.max(packed).alias("_b"), F.count(F.lit(1)).alias("versions"))
+        current = current.select("claim_id", *[F.col("_b").getField(c).alias(c) for c in cols], "versions")
+        table.upsert(version, current if first else cut_lineage(current), ["claim_id"])
+
+    run_to_end(claims.writeStream.foreachBatch(process), checkpoint)
 
 
 def streaming_current_claims(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
