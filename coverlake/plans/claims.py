@@ -80,14 +80,13 @@ def fct_claims(spark: SparkSession, folder: str) -> DataFrame:
 def claim_id_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Claim IDs delivered more than once and how their versions differ."""
     claims = read_table(spark, folder, "claims")
-    out = claims.groupBy("claim_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*claims.columns)).alias("distinct_rows"),
-        F.count_distinct("amount").alias("amounts"),
+    # All rows of a claim are brought together once; repeats are then counted where they are.
+    rows = claims.repartition("claim_id").groupBy(*claims.columns).agg(F.count(F.lit(1)).alias("copies"))
+    out = rows.groupBy("claim_id").agg(
+        F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"), F.count_distinct("amount").alias("amounts"),
         F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
     return out.filter(F.col("row_count") > 1).select(
-        "claim_id", "row_count", F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
-        F.col("amounts").cast("bigint").alias("amounts"), "first_loaded", "last_loaded")
+        "claim_id", "row_count", "distinct_rows", F.col("amounts").cast("bigint").alias("amounts"), "first_loaded", "last_loaded")
 
 
 def batch_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,15 @@ def claim(number, amount, load, company="E1", day=0):
     return (number, company, D0 + dt.timedelta(days=day), None if amount is None else Decimal(amount), "Medical", load, T0 + dt.timedelta(days=load))
 
 
+def test_repeated_claims_are_counted_after_one_shuffle(spark, scratch):
+    rows = [claim(1, 5, 1), claim(1, 5, 1), claim(1, None, 2), claim(1, None, 2, None), claim(1, 7, 3), claim(2, 5, 1), claim(3, None, 4), claim(3, None, 4)]
+    spark.createDataFrame(rows, SCHEMAS["claims"]).write.parquet(f"{scratch}/claims.parquet")
+    found = queries.claim_id_duplicates(spark, scratch)
+    day = [T0 + dt.timedelta(days=n) for n in range(5)]
+    assert sorted(map(tuple, found.collect())) == [(1, 5, 4, 2, day[1], day[3]), (3, 2, 1, 0, day[4], day[4])]
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 1
+
+
 def test_a_stop_before_the_upsert_loses_and_repeats_no_delivery(spark, scratch, monkeypatch):
     def arrive(rows):
         spark.createDataFrame(rows, SCHEMAS["claims"]).coalesce(1).write.mode("append").parquet(f"{scratch}/claims.parquet")
