@@ -1,7 +1,7 @@
 """Approximate summaries, sampling, and simple learned estimates over the feeds.
 
 * Quantiles and distinct counts use Spark's mergeable sketches
-  (``percentile_approx``, HyperLogLog++), which combine partially on each
+  (``percentile_approx``, HyperLogLog), which combine partially on each
   map task, so a hot employer never gathers its rows in one place.
 * Heavy hitters use a Misra-Gries summary per partition, merged by summing:
   bounded memory per task and one pass over the data.
@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +39,16 @@ def normalized_email():
 
 
 def approx_distinct_emails(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and an estimate of distinct normalised emails per stated employer."""
+    """Rows and an estimate of distinct normalised emails per stated employer.
+
+    The sketch of an employer with few emails lists them, and takes its full
+    size of about ``1 / rsd**2`` bytes only where an employer has thousands.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     emp = read_table(spark, folder, "employees").filter(F.col("company_ein").isNotNull())
     return emp.groupBy("company_ein").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(normalized_email(), rsd).cast("bigint").alias("est_emails"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(normalized_email(), size)).cast("bigint").alias("est_emails"))
 
 
 def misra_gries(counters: int):

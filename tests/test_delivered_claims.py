@@ -29,6 +29,12 @@ def test_repeated_claims_are_counted_after_one_shuffle(spark, scratch):
     assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 1
 
 
+def test_few_emails_are_counted_exactly(spark, scratch):
+    rows = [(n, None, None, f" Person{n}@Example.com", f"E{n % 200}", None, None, 1, "f", n, T0) for n in range(20_000)]
+    spark.createDataFrame(rows, SCHEMAS["employees"]).write.parquet(f"{scratch}/employees.parquet")
+    assert {(r["rows"], r["est_emails"]) for r in sketches.approx_distinct_emails(spark, scratch).collect()} == {(100, 100)}
+
+
 def test_a_stop_before_the_upsert_loses_and_repeats_no_delivery(spark, scratch, monkeypatch):
     def arrive(rows):
         spark.createDataFrame(rows, SCHEMAS["claims"]).coalesce(1).write.mode("append").parquet(f"{scratch}/claims.parquet")
