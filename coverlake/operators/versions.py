@@ -16,18 +16,19 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
 
     A single aggregate: ``max(struct(order..., columns...))`` is computed
     partially on each map task before the shuffle, so a hot key never gathers
-    its rows in one place. ``count_versions`` adds the number of distinct rows
+    its rows in one place. Columns in ``order`` travel once. ``count_versions`` adds the number of distinct rows
     per key (NULLs compare equal).
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns or df.columns) if c not in keys]
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(c) for c in cols])
+                      *[F.col(c).alias(c) for c in cols if c not in order])
+    place = {c: f"_o{i}" for i, c in enumerate(order)}
     aggs = [F.max(packed).alias("_best")]
     if count_versions:
         aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias(count_versions))
     out = df.groupBy(*keys).agg(*aggs)
-    sel = [*keys, *[F.col("_best").getField(c).alias(c) for c in cols]]
+    sel = [*keys, *[F.col("_best").getField(place.get(c, c)).alias(c) for c in cols]]
     if count_versions:
         sel.append(F.col(count_versions).cast("bigint").alias(count_versions))
     return out.select(*sel)

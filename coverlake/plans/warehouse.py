@@ -93,6 +93,10 @@ class Warehouse:
 
     def _test(self, name: str, table: DataFrame, keys: list[str]) -> None:
         for key in keys:
+            # Keys with different hashes differ, so long keys are only compared themselves if two hashes are equal.
+            hashed = table.groupBy(F.when(F.col(key).isNotNull(), F.xxhash64(key)).alias("hash")).count()
+            if hashed.filter(F.col("hash").isNull() | (F.col("count") > 1)).isEmpty():
+                continue
             if not table.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
                 raise BuildRejected(f"{name}: {key} is empty or repeated")
 

@@ -48,3 +48,11 @@ def test_a_stop_before_the_upsert_loses_and_repeats_no_delivery(spark, scratch,
     current = sc.streaming_current_claims(spark, scratch, f"{scratch}/state")
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, queries.current_claims(spark, scratch).collect()))
     assert VersionedTable(spark, f"{scratch}/state/current-deliveries", SCHEMAS["claims"]).read().count() == 4
+
+
+def test_the_order_of_versions_travels_once(spark):
+    rows = spark.createDataFrame([(1, 2, "a", 5), (1, 2, "b", 4), (1, 1, "c", 9), (2, None, "d", None)], "id int, load int, name string, n int")
+    latest = latest_per_key(rows, "id", ["load", "name"])
+    assert sorted(map(tuple, latest.collect())) == [(1, 2, "b", 4), (2, None, "d", None)]
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("max(struct(_o0, load#") == 1
+    assert ", load, load#" not in latest._jdf.queryExecution().optimizedPlan().toString()
