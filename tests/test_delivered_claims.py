@@ -56,3 +56,19 @@ def test_the_order_of_versions_travels_once(spark):
     assert sorted(map(tuple, latest.collect())) == [(1, 2, "b", 4), (2, None, "d", None)]
     assert latest._jdf.queryExecution().optimizedPlan().toString().count("max(struct(_o0, load#") == 1
     assert ", load, load#" not in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_claims_covered_later_match_checking_every_plan(spark, scratch):
+    rng = random.Random(4)
+    claims = [claim(n, n, rng.randrange(9), rng.choice(["E1", "E2"]), rng.randrange(60)) for n in range(40)]
+    plans = [(rng.choice(["E1", "E2"]), "Medical", rng.choice("AB"), D0 + dt.timedelta(days=(s := rng.randrange(60))), D0 + dt.timedelta(days=s + rng.randrange(20)),
+              load, T0 + dt.timedelta(days=load)) for load in range(12)]
+    plans.append(("E2", "Medical", "C", D0 + dt.timedelta(days=50), dt.date(9999, 12, 30), 12, T0 + dt.timedelta(days=12)))
+    spark.createDataFrame(claims, SCHEMAS["claims"]).write.parquet(f"{scratch}/claims.parquet")
+    spark.createDataFrame(plans, SCHEMAS["plans"]).write.parquet(f"{scratch}/plans.parquet")
+    expected = {}
+    for number, company, day, _, _, _, loaded in claims:
+        covering = [p[6] for p in plans if p[0] == company and p[3] <= day <= p[4]]
+        if covering and min(covering) > loaded:
+            expected[number] = min(covering)
+    assert expected and {r["claim_id"]: r["covered_at"] for r in queries.claims_to_reprocess(spark, scratch).collect()} == expected
