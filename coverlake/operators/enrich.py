@@ -149,5 +149,6 @@ def enrich_with_service(keys: DataFrame, fetch: Fetch, key: str = "company_ein",
     schema = T.StructType([T.StructField("key", T.StringType()), *ATTRIBUTES.fields,
                            T.StructField("attempts_made", T.IntegerType())])
     log = CallNotes(notes or scratch_path(keys.sparkSession, "service-calls"))
-    answers = distinct.repartition(parallelism, "key").mapInPandas(fetch_with_retries(fetch, attempts, backoff, sleep, log), schema)
+    in_order = distinct.repartition(parallelism, "key").sortWithinPartitions("key")  # a service finds neighbours fastest
+    answers = in_order.mapInPandas(fetch_with_retries(fetch, attempts, backoff, sleep, log), schema)
     return cut_lineage(answers.withColumnRenamed("key", key))

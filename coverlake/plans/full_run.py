@@ -42,7 +42,7 @@ def load_files(files: DataFrame, tables: ReleasedTables) -> None:
     All of them are staged before any is published. A feed none of whose files
     may be loaded keeps its old table.
     """
-    staged = {}
+    staged, files = {}, feeds.spread(files)
     for name, rows in (("plans", feeds.typed_plans(files)), ("claims", feeds.typed_claims(files)), ("employees", feeds.typed_employees(files))):
         path = tables.stage(name, rows)
         if not tables.exists(name) or not files.sparkSession.read.parquet(path).isEmpty():

@@ -45,15 +45,24 @@ def split_fields(line: Column) -> Column:
 def parsed_files(files: DataFrame) -> DataFrame:
     """One row per file: ``header``, its normalised ``names``, and ``lines``, an array of the non-blank data lines.
 
-    A line has ``line_no``, ``raw_line`` and ``fields``. Each file is parsed
-    once and stays one row, so whether it may be loaded is decided in place.
+    A line has ``line_no``, ``raw_line`` and ``fields``. Each file stays one row,
+    so whether it may be loaded is decided in place. ``explode`` of a one-element
+    array stores what it holds: otherwise Spark would put the parsing into every
+    later use of its columns, and so parse the whole file again for each line.
     """
     lines = F.transform(F.split("body", "\n", -1), lambda line, at: F.struct(
         (at + 1).cast("bigint").alias("line_no"), line.alias("raw_line"), split_fields(line).alias("fields")))
-    split = files.select("file_id", "source", lines.alias("all"))
+    split = files.select("file_id", "source", F.explode(F.array(lines)).alias("all"))
     data = F.filter("all", lambda x: (x["line_no"] > 1) & F.exists(x["fields"], lambda f: f != F.lit("")))
     header = F.element_at("all", 1)["fields"]
-    return split.select("file_id", "source", header.alias("header"), F.transform(header, normalize_name).alias("names"), data.alias("lines"))
+    heads = split.select("file_id", "source", header.alias("header"), F.explode(F.array(data)).alias("lines"))
+    return heads.select("file_id", "source", "header", F.transform("header", normalize_name).alias("names"), "lines")
+
+
+def spread(files: DataFrame, part_chars: int = 64 << 20) -> DataFrame:
+    """The same files over all cores. File texts compress so well that a stored table of them is read by a few tasks."""
+    total = files.agg(F.sum(F.length("body"))).first()[0] or 0
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, total // part_chars), "file_id")
 
 
 def rejection() -> Column:

@@ -57,3 +57,11 @@ def test_type_inference(spark):
            for r in feeds.infer_types(files(spark, [("plans", body)])).filter("source = 'plans'").collect()}
     assert got == {"company_ein": ("real", 2), "plan_type": ("real", 3), "carrier_name": ("text", 3),
                    "start_date": ("text", 2), "end_date": ("text", 0)}
+
+
+def test_each_file_is_parsed_once(spark):
+    """A plan that names the split text twice parses a whole file again, in the worst case for each of its lines."""
+    feed = feeds.spread(files(spark, [("claims", "claim_id,company_ein\n1,E1\n")]))
+    for rows in (feeds.typed_claims(feed), feeds.quarantined(feed), feeds.audit(feed)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(body") == 1
