@@ -1,6 +1,6 @@
-"""Which load first covered each day, and every gap that a sequence of loads ever showed.
+"""Which load first covered each day, which interval covering it starts last, and every gap that a sequence of loads ever showed.
 
-Both sweep over the runs of days of one key at a time. Rows are reduced to one
+All sweep over the runs of days of one key at a time. Rows are reduced to one
 per start day and load before the shuffle, so a key's group is bounded by the
 calendar and the loads, not by its rows.
 """
@@ -13,18 +13,19 @@ from heapq import heappop, heappush
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coverlake.operators.key_groups import map_groups
 
 NEVER = np.iinfo(np.int64).max
 
 
-def _first_loads(s: np.ndarray, e: np.ndarray, load: np.ndarray) -> list[tuple]:
-    """Disjoint runs ``(s, e, load)`` with the least load of the intervals covering them, which are sorted by start."""
+def _least_runs(intervals: list[tuple]) -> list[tuple]:
+    """Disjoint runs ``(s, e, rank)`` with the least rank of the intervals covering them, which are sorted by start."""
     runs: list[tuple] = []
-    active: list[tuple] = []  # (load, end) of the intervals begun so far, least load first
+    active: list[tuple] = []  # (rank, end) of the intervals begun so far, least rank first
     day = 0
-    for start, end, number in [*zip(s.tolist(), e.tolist(), load.tolist()), (NEVER, NEVER, NEVER)]:
+    for start, end, rank in [*intervals, (NEVER, NEVER, None)]:
         while active and day < start:
             least, last = active[0]
             if last < day:
@@ -36,11 +37,23 @@ def _first_loads(s: np.ndarray, e: np.ndarray, load: np.ndarray) -> list[tuple]:
             else:
                 runs.append((day, last, least))
             day = last + 1
-        day = start
-        heappush(active, (number, end))
+        if rank is not None:
+            day = start
+            heappush(active, (rank, end))
     return runs
 
 
+def _first_loads(s: np.ndarray, e: np.ndarray, load: np.ndarray) -> list[tuple]:
+    """Disjoint runs ``(s, e, load)`` with the least load of the intervals covering them, which are sorted by start."""
+    return _least_runs([*zip(s.tolist(), e.tolist(), load.tolist())])
+
+
+def _last_started(s: np.ndarray, e: np.ndarray, label: np.ndarray) -> list[tuple]:
+    """Disjoint runs ``(s, e, label)`` of the covering interval that starts last, least label on a tie; sorted by start."""
+    runs = _least_runs([*zip(s.tolist(), e.tolist(), zip((-s).tolist(), label.tolist()))])
+    return [(first, last, name) for first, last, (_, name) in runs]
+
+
 def _gaps(longer_than: int):
     """All gaps ``(s, e, first_load, closed_load)`` that the runs of one key, sorted by start, ever left open."""
     def run(s: np.ndarray, e: np.ndarray, load: np.ndarray) -> list[tuple]:
@@ -70,6 +83,18 @@ def first_cover(valid: DataFrame, keys: Sequence[str], load: str, start: str = "
                        F.col("load").alias(load))
 
 
+def last_started_cover(valid: DataFrame, keys: Sequence[str], label: str, start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """Disjoint intervals of the days that ``valid`` intervals cover, each with the ``label`` (text or a whole number) of the one that starts last.
+
+    Of several that start on the same day, the least label counts.
+    """
+    keys = list(keys)
+    longest = valid.groupBy(*keys, F.unix_date(start).alias("s"), label).agg(F.max(F.unix_date(end)).alias("e"))
+    kind = str if isinstance(valid.schema[label].dataType, T.StringType) else int
+    runs = map_groups(longest.select(*keys, "s", "e", label), keys, ["s"], _last_started, {"s": int, "e": int, label: kind})
+    return runs.select(*keys, F.date_from_unix_date(F.col("s").cast("int")).alias(start), F.date_from_unix_date(F.col("e").cast("int")).alias(end), label)
+
+
 def gaps_ever(covered: DataFrame, keys: Sequence[str], load: str, longer_than: int = 7, start: str = "start_date",
               end: str = "end_date") -> DataFrame:
     """Every gap between covered days that was there after some load: ``keys, gap_start, gap_end, gap_length_days, first_load, closed_load``.

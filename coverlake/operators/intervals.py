@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlake.operators.first_cover import last_started_cover
+
 PLAN_KEYS = ("company_ein", "plan_type")
 UNBOUNDED = Window.unboundedPreceding
 
@@ -271,24 +273,24 @@ def active_count_at(valid: DataFrame, points: DataFrame, keys: Sequence[str], da
         (F.col("_has") == 0).alias("key_has_interval"))
 
 
+def locate_points(runs: DataFrame, points: DataFrame, keys: Sequence[str], day: str,
+                  label: str, start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """Attach to each point the label of the run containing it; runs of a key are disjoint. Other points are dropped."""
+    payload = [c for c in points.columns if c not in set(keys) | {day}]
+    r = runs.select(*keys, F.col(start).alias(day), F.struct(F.col(end).alias("e"), F.col(label).alias("l")).alias("_run"),
+                    F.lit(0).alias("_pt"), *[F.lit(None).alias(c) for c in payload])
+    p = points.select(*keys, day, F.lit(None).alias("_run"), F.lit(1).alias("_pt"), *payload)
+    w = Window.partitionBy(*keys).orderBy(day, "_pt").rowsBetween(UNBOUNDED, 0)
+    located = r.unionByName(p).withColumn("_run", F.last("_run", ignorenulls=True).over(w))
+    return located.filter((F.col("_pt") == 1) & (F.col("_run.e") >= F.col(day))).select(
+        *keys, day, *payload, F.col("_run.l").alias(label))
+
+
 def attribute_points(valid: DataFrame, points: DataFrame, keys: Sequence[str], day: str,
                      label: str = "carrier_name", start: str = "start_date", end: str = "end_date") -> DataFrame:
     """Attach to each point the label of the containing interval with the latest start (least label on a tie).
 
-    Points outside every interval are dropped. The winner is found once per
-    elementary segment; points find their segment with a sweep over boundaries.
+    Points outside every interval are dropped. One sweep per key turns the
+    intervals into disjoint runs, at most two for each, however much they overlap.
     """
-    bounds = numbered_boundaries(valid, keys, start, end)
-    # Of one label's intervals with the same start, the longest covers all that the others do.
-    longest = valid.groupBy(*keys, label, F.col(start).alias("b")).agg(F.date_add(F.max(end), 1).alias("next_b"))
-    covered = _cut_at_boundaries(longest.withColumn(start, F.col("b")), bounds, keys)
-    winner = covered.groupBy(*keys, "idx").agg(
-        F.min(F.struct((-F.unix_date(start)).alias("k"), F.col(label).alias("l"))).getField("l").alias(label))
-    payload = [c for c in points.columns if c not in set(keys) | {day}]
-    b = bounds.select(*keys, F.col("b").alias(day), "idx", F.lit(0).alias("_pt"),
-                      *[F.lit(None).alias(c) for c in payload])
-    p = points.select(*keys, day, F.lit(None).cast("int").alias("idx"), F.lit(1).alias("_pt"), *payload)
-    w = Window.partitionBy(*keys).orderBy(day, "_pt").rowsBetween(UNBOUNDED, 0)
-    located = (b.unionByName(p).withColumn("_seg", F.last("idx", ignorenulls=True).over(w))
-               .filter(F.col("_pt") == 1).select(*keys, day, *payload, F.col("_seg").alias("idx")))
-    return located.join(winner, list(keys) + ["idx"]).drop("idx")
+    return locate_points(last_started_cover(valid, keys, label, start, end), points, keys, day, label, start, end)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-ARROW, SPARK = {int: pa.int64(), float: pa.float64()}, {int: T.LongType(), float: T.DoubleType()}
+ARROW = {int: pa.int64(), float: pa.float64(), str: pa.string()}
+SPARK = {int: T.LongType(), float: T.DoubleType(), str: T.StringType()}
 
 
 def _starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
@@ -50,7 +51,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], run:
     """For each key, the rows that ``run`` returns for its values: ``keys`` and the columns of ``returns``.
 
     ``run`` gets one numpy array for each other column of ``rows``, which must
-    be numbers without NULL, sorted by ``order``. A task holds one batch and the
+    be numbers or text without NULL, sorted by ``order``. A task holds one batch and the
     rows of one key at a time.
     """
     keys = list(keys)

@@ -187,16 +187,16 @@ def claims_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
 def claims_to_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     """Claims that arrived before the plan covering them was loaded, with the carrier to bill now.
 
-    Plans become disjoint periods with the time since which each is covered, so
-    every service day finds its time in one sweep, however many plans cover it.
+    Plans become disjoint periods, with the time since which each is covered and
+    with the carrier. Every service day finds its periods in one sweep, however
+    many plans cover it, and the claims then meet their days once.
     """
     plans = iv.valid_plans(read_table(spark, folder, "plans"))
-    claims = _claim_points(_current(read_table(spark, folder, "claims")))
-    days = claims.select("company_ein", F.col("claim_type").alias("plan_type"), "service_date").distinct()
+    claims = read_table(spark, folder, "claims")
+    days = _claim_points(claims).select("company_ein", F.col("claim_type").alias("plan_type"), "service_date").distinct()
     since = first_cover(plans.withColumn("since", F.unix_micros("loaded_at")), iv.PLAN_KEYS, "since")
-    covered = iv.attribute_points(since, days, iv.PLAN_KEYS, "service_date", label="since")
-    late = claims.join(covered.withColumnRenamed("plan_type", "claim_type"), ["company_ein", "claim_type", "service_date"]).filter(
-        F.col("since") > F.unix_micros("loaded_at"))
-    carriers = iv.attribute_points(plans, days, iv.PLAN_KEYS, "service_date").withColumnRenamed("plan_type", "claim_type")
-    return late.join(carriers, ["company_ein", "claim_type", "service_date"]).select(
+    covered = iv.locate_points(since, days, iv.PLAN_KEYS, "service_date", label="since")
+    billed = iv.attribute_points(plans, covered, iv.PLAN_KEYS, "service_date").withColumnRenamed("plan_type", "claim_type")
+    return _current(claims).join(billed, ["company_ein", "claim_type", "service_date"]).filter(
+        F.col("since") > F.unix_micros("loaded_at")).select(
         "claim_id", "company_ein", "claim_type", "service_date", "amount", "loaded_at", F.timestamp_micros("since").alias("covered_at"), "carrier_name")
