@@ -83,24 +83,32 @@ def _possible(percent: int):
 
 
 def _open_pairs(percent: int):
-    """Task: pairs of a group in different components that may be similar, without those the group's head was in."""
+    """Task: pairs that share a group, lie in different components and may be similar, each once; not those with a group's head."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        found = set()
-        for _, group in rows.sort_values(["number", "doc_id"]).groupby("number"):
-            docs, component, sizes = (group[c].to_numpy(np.int64)[1:] for c in ("doc_id", "component", "n_shingles"))
-            bits = group["sketch"].tolist()[1:]
-            lengths = np.array([len(b) for b in bits])
-            at_length = {n: np.stack([_folded(b, n) if len(b) >= n else np.zeros(n // 8, np.uint64) for b in bits])
-                         for n in np.unique(lengths).tolist()}
-            for i in range(1, len(docs)):
-                others = np.flatnonzero(component[:i] != component[i])
-                shared, differ = np.minimum(lengths[others], lengths[i]), np.zeros(len(others), np.int64)
-                for n, folded in at_length.items():
-                    now = np.flatnonzero(shared == n)
-                    differ[now] = np.bitwise_count(folded[others[now]] ^ folded[i]).sum(1, dtype=np.int64)
-                found.update((docs[i], docs[j]) for j in others[_may_link(percent, differ, sizes[others], sizes[i])])
-        return pd.DataFrame(list(found), columns=["doc_id", "other"], dtype="int64")
+        rows = rows.sort_values(["number", "doc_id"])
+        docs, first, members = np.unique(rows["doc_id"].to_numpy(np.int64), return_index=True, return_inverse=True)
+        component, sizes = (rows[c].to_numpy(np.int64)[first] for c in ("component", "n_shingles"))
+        bits = rows["sketch"].iloc[first].tolist()
+        lengths = np.array([len(b) for b in bits])
+        at_length = {n: np.stack([_folded(b, n) if len(b) >= n else np.zeros(n // 8, np.uint64) for b in bits])
+                     for n in np.unique(lengths).tolist()}
+        groups_of = [[] for _ in docs]
+        for group in np.split(members, np.flatnonzero(np.diff(rows["number"].to_numpy())) + 1):
+            for place, i in enumerate(group[2:].tolist(), 2):
+                groups_of[i].append(group[1:place])
+        found = []
+        for i, groups in enumerate(groups_of):
+            met = np.zeros(i, bool)
+            for group in groups:
+                met[group] = True
+            others = np.flatnonzero(met & (component[:i] != component[i]))
+            shared, differ = np.minimum(lengths[others], lengths[i]), np.zeros(len(others), np.int64)
+            for n, folded in at_length.items():
+                now = np.flatnonzero(shared == n)
+                differ[now] = np.bitwise_count(folded[others[now]] ^ folded[i]).sum(1, dtype=np.int64)
+            found += [(docs[i], docs[j]) for j in others[_may_link(percent, differ, sizes[others], sizes[i])]]
+        return pd.DataFrame(found, columns=["doc_id", "other"], dtype="int64")
 
     return run
 
@@ -153,6 +161,7 @@ class Segments:
 
 
 KEY_BYTES = 5
+MEMBERS_TOGETHER = 1 << 19  # members of overlapping groups that one task takes
 
 
 def _short(keys: np.ndarray) -> bytes:
@@ -283,10 +292,13 @@ def link_similar(docs: DataFrame, percent: int = 85, size: int = 4, id_column: s
     open_groups = larger.select("number", member).join(
         so_far, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_groups = cut_lineage(open_groups)
-    several = open_groups.groupBy("number").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter(
-        "a <> b").select("number")
-    described = open_groups.join(several, "number").join(traits, "doc_id")
-    pairs = described.groupBy(F.pmod(F.xxhash64("number"), F.lit(blocks * 8))).applyInPandas(
+    several = open_groups.groupBy("number").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n")).filter("a <> b")
+    # Groups around one component overlap: together, a pair that many of them hold is looked at once.
+    parts = several.groupBy("a").agg((F.sum("n") / MEMBERS_TOGETHER).cast("bigint").alias("more"))
+    dealt = several.join(parts, "a").select("number", F.xxhash64("a", F.pmod("number", F.col("more") + 1)).alias("around"))
+    described = open_groups.join(dealt, "number").join(traits, "doc_id")
+    pairs = described.groupBy(F.pmod("around", F.lit(blocks * 8))).applyInPandas(
         _open_pairs(percent), "doc_id bigint, other bigint")
     return sets.join(components(links.unionAll(linked(pairs)).unionAll(equal)), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

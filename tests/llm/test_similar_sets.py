@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from coverlake.llm.similar_sets import Segments, _folded, link_similar, sketch
+from coverlake.llm.similar_sets import Segments, _folded, _open_pairs, link_similar, sketch
 
 
 def near_copies():
@@ -72,3 +73,11 @@ def test_short_sets_share_keys_only_with_near_ones(size):
     segments = Segments(85, {Segments(85, largest=50).band(size): 5000}, 50)
     keys = np.concatenate([segments.keys(rng.integers(0, 1 << 63, size, dtype=np.uint64)) for _ in range(5000)])
     assert len(np.unique(keys)) >= len(keys) - 10
+
+
+def test_a_pair_in_many_groups_is_looked_at_once():
+    members = np.arange(40, dtype=np.uint64)
+    rows = pd.DataFrame([(number, doc_id, doc_id, 40, sketch(members)) for number in range(6) for doc_id in range(5) if doc_id != number],
+                        columns=["number", "doc_id", "component", "n_shingles", "sketch"])
+    pairs = sorted(map(tuple, _open_pairs(80)(rows).to_numpy().tolist()))
+    assert pairs == [(2, 1), (3, 1), (3, 2), (4, 1), (4, 2), (4, 3)]
