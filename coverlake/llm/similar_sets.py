@@ -86,15 +86,17 @@ def _open_pairs(percent: int):
     """Task: pairs that share a group, lie in different components and may be similar, each once; not those with a group's head."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["number", "doc_id"])
-        docs, first, members = np.unique(rows["doc_id"].to_numpy(np.int64), return_index=True, return_inverse=True)
-        component, sizes = (rows[c].to_numpy(np.int64)[first] for c in ("component", "n_shingles"))
+        rows = rows.sort_values("number")
+        texts = rows.groupby(["doc_id", "content"]).ngroup().to_numpy()  # an id may have several
+        _, first, members = np.unique(texts, return_index=True, return_inverse=True)
+        docs, component, sizes = (rows[c].to_numpy(np.int64)[first] for c in ("doc_id", "component", "n_shingles"))
         bits = rows["sketch"].iloc[first].tolist()
         lengths = np.array([len(b) for b in bits])
         at_length = {n: np.stack([_folded(b, n) if len(b) >= n else np.zeros(n // 8, np.uint64) for b in bits])
                      for n in np.unique(lengths).tolist()}
         groups_of = [[] for _ in docs]
-        for group in np.split(members, np.flatnonzero(np.diff(rows["number"].to_numpy())) + 1):
+        for repeated in np.split(members, np.flatnonzero(np.diff(rows["number"].to_numpy())) + 1):
+            group = np.unique(repeated)
             for place, i in enumerate(group[2:].tolist(), 2):
                 groups_of[i].append(group[1:place])
         found = []
@@ -297,7 +299,7 @@ def link_similar(docs: DataFrame, percent: int = 85, size: int = 4, id_column: s
     # Groups around one component overlap: together, a pair that many of them hold is looked at once.
     parts = several.groupBy("a").agg((F.sum("n") / MEMBERS_TOGETHER).cast("bigint").alias("more"))
     dealt = several.join(parts, "a").select("number", F.xxhash64("a", F.pmod("number", F.col("more") + 1)).alias("around"))
-    described = open_groups.join(dealt, "number").join(traits, "doc_id")
+    described = open_groups.join(dealt, "number").join(filled, "doc_id")
     pairs = described.groupBy(F.pmod("around", F.lit(blocks * 8))).applyInPandas(
         _open_pairs(percent), "doc_id bigint, other bigint")
     return sets.join(components(links.unionAll(linked(pairs)).unionAll(equal)), "doc_id", "left").select(

@@ -75,9 +75,19 @@ def test_short_sets_share_keys_only_with_near_ones(size):
     assert len(np.unique(keys)) >= len(keys) - 10
 
 
+COLUMNS = ["number", "doc_id", "component", "n_shingles", "content", "sketch"]
+
+
 def test_a_pair_in_many_groups_is_looked_at_once():
     members = np.arange(40, dtype=np.uint64)
-    rows = pd.DataFrame([(number, doc_id, doc_id, 40, sketch(members)) for number in range(6) for doc_id in range(5) if doc_id != number],
-                        columns=["number", "doc_id", "component", "n_shingles", "sketch"])
+    rows = pd.DataFrame([(number, doc_id, doc_id, 40, 1, sketch(members)) for number in range(6) for doc_id in range(5) if doc_id != number],
+                        columns=COLUMNS)
     pairs = sorted(map(tuple, _open_pairs(80)(rows).to_numpy().tolist()))
     assert pairs == [(2, 1), (3, 1), (3, 2), (4, 1), (4, 2), (4, 3)]
+
+
+def test_each_text_of_a_repeated_id_is_looked_at():
+    near, far = (sketch(np.arange(start, start + 40, dtype=np.uint64)) for start in (0, 100))
+    texts = [(0, 40, 1, near), (1, 40, 1, near), (2, 40, 2, far), (2, 40, 1, near), (2, 40, 1, near), (3, 40, 2, far)]
+    rows = pd.DataFrame([(7, doc_id, doc_id, *text) for doc_id, *text in texts], columns=COLUMNS)
+    assert set(map(tuple, _open_pairs(80)(rows).to_numpy().tolist())) == {(2, 1), (3, 2)}
