@@ -6,7 +6,8 @@ segments, so many per size band that at least one segment differs by one
 shingle at most. Such a segment is found either by its parts (two of three
 equal parts) or by its one-deletion neighbourhood; what is cheaper for the
 band's sizes and number of sets is used. Sets that share a key are compared in
-full, so no link is lost and none is wrong.
+full, so no link is lost and none is wrong. Near copies share most of their
+keys; keys that cannot be the only meeting of a linked pair form no group.
 
 Equal sets are folded into one first. In each key's group all sets are compared
 with the smallest id; other pairs are compared only if the links found so far
@@ -115,6 +116,11 @@ def _open_pairs(percent: int):
     return run
 
 
+# Marks of a key. A linked pair meets in the band of its smaller set, where a segment of one equals the other's or
+# the other's without one member. So of each such pair one set is of the key's own band, and one has the segment whole.
+OWN, WHOLE = np.uint64(1), np.uint64(2)
+
+
 class Segments:
     """Keys of a set, for its own size band and the one below."""
 
@@ -141,14 +147,25 @@ class Segments:
         neighbours = top + count + 5 * sets * count * np.exp(-2 * (top / count - 1))
         return count, bool(parts <= neighbours)
 
-    def keys(self, members: np.ndarray) -> np.ndarray:
+    def keys(self, members: np.ndarray, marked: bool = False) -> np.ndarray:
+        """The distinct keys; with ``marked``, their lowest bits are ``OWN`` and ``WHOLE``."""
         own = self.band(len(members))
-        return np.unique(np.concatenate([self._keys(members, b) for b in (own - 1, own) if b >= 0]))
-
-    def _keys(self, members: np.ndarray, band: int) -> np.ndarray:
+        found = []
+        for band in (own - 1, own):
+            if band >= 0:
+                keys, whole = self._keys(members, band)
+                if marked:
+                    keys &= ~(OWN | WHOLE)
+                    keys[:whole] |= WHOLE
+                    keys |= OWN * np.uint64(band == own)
+                found.append(keys)
+        return np.unique(np.concatenate(found))
+
+    def _keys(self, members: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+        """Keys for one band, and how many of them, the first ones, stand for a segment or parts without a deletion."""
         count, by_parts = self.plans[band]
         if not count:
-            return np.zeros(0, np.uint64)
+            return np.zeros(0, np.uint64), 0
         width = count * 3 if by_parts else count
         segment = (scramble(members + np.uint64(band)) >> np.uint64(32)).astype(np.int64) % width
         order = np.argsort(segment)
@@ -158,8 +175,8 @@ class Segments:
         name = scramble(np.arange(width, dtype=np.uint64) * np.uint64(4) + np.uint64((band + 1) << 32))
         if by_parts:
             a, b, c = scramble(total + name).reshape(count, 3).T
-            return np.concatenate([scramble(a + scramble(b)), scramble(a + scramble(c)), scramble(b + scramble(c))])
-        return np.concatenate([scramble(total + name), scramble(total[segment] - members + name[segment])])
+            return np.concatenate([scramble(a + scramble(b)), scramble(a + scramble(c)), scramble(b + scramble(c))]), 3 * count
+        return np.concatenate([scramble(total + name), scramble(total[segment] - members + name[segment])]), count
 
 
 KEY_BYTES = 5
@@ -178,14 +195,20 @@ def _widened(data: bytes) -> np.ndarray:
 
 
 def _groups(rows: pd.DataFrame) -> pd.DataFrame:
-    """Task: the documents of one bucket that share a key, as the distinct groups they form."""
-    keys = np.concatenate([_widened(k) for k in rows["keys"]])
+    """Task: the documents of one bucket that share a key, as the distinct groups they form.
+
+    Groups whose marks rule out a pair that must meet here are left out: its
+    documents meet under another key if they are similar.
+    """
+    marked = np.concatenate([_widened(k) for k in rows["keys"]])
     docs = np.concatenate([from_planes(d, np.int64) for d in rows["docs"]])
+    keys = marked & ~(OWN | WHOLE)
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
-    at = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(1)))
+    at = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(4)))
     size = np.diff(np.append(at, len(keys)))
-    found = {docs[a:a + n].tobytes() for a, n in zip(at[size > 1], size[size > 1], strict=True)}
+    needed = (size > 1) & (np.bitwise_or.reduceat(marked[order], at) & (OWN | WHOLE) == OWN | WHOLE)
+    found = {docs[a:a + n].tobytes() for a, n in zip(at[needed], size[needed], strict=True)}
     return pd.DataFrame({"members": [np.frombuffer(m, np.int64) for m in found]}, columns=["members"])
 
 
@@ -226,12 +249,12 @@ def link_similar(docs: DataFrame, percent: int = 85, size: int = 4, id_column: s
         wanted, keys, ids = set(chosen.column("doc_id").to_pylist()), [], []
         for doc_id, text in zip(table.column("doc_id").to_pylist(), table.column("text").to_pylist(), strict=True):
             if doc_id in wanted and len(members := shingles(text, size)):
-                keys.append(segments.keys(members))
+                keys.append(segments.keys(members, marked=True))
                 ids.append(np.full(len(keys[-1]), doc_id))
         out = []
         if keys:
             keys, ids = np.concatenate(keys), np.concatenate(ids)
-            bucket = (keys >> np.uint64(34)).astype(np.int64) % blocks
+            bucket = (keys >> np.uint64(8 * KEY_BYTES)).astype(np.int64) % blocks
             order = np.lexsort((ids, bucket))
             cuts = np.searchsorted(bucket[order], np.arange(blocks + 1))
             out = [(b, _short(keys[order[i:j]]), planes(ids[order[i:j]]))

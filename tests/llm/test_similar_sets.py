@@ -5,7 +5,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from coverlake.llm.similar_sets import Segments, _folded, _open_pairs, link_similar, sketch
+from coverlake.llm.repeats import planes
+from coverlake.llm.similar_sets import Segments, _folded, _groups, _open_pairs, _short, link_similar, sketch
 
 
 def near_copies():
@@ -75,6 +76,21 @@ def test_short_sets_share_keys_only_with_near_ones(size):
     assert len(np.unique(keys)) >= len(keys) - 10
 
 
+@pytest.mark.parametrize(("size", "extra", "changed"), [(300, 0, 1), (300, 0, 30), (300, 60, 0), (2000, 100, 150), (40, 0, 4), (9, 1, 0)])
+def test_near_copies_form_a_group_per_segment_at_most(size, extra, changed):
+    """However many buckets the keys are spread over: here each key has its own."""
+    rng = np.random.default_rng(size + changed)
+    segments = Segments(80, {band: 20_000 for band in range(60)}, 3000)
+    members = rng.integers(0, 1 << 63, size + extra + changed, dtype=np.uint64)
+    keys = [segments.keys(np.sort(s), marked=True) for s in (members[:size], members[changed:])]
+    docs = np.repeat([1, 2], [len(k) for k in keys])
+    rows = pd.DataFrame({"key": np.concatenate(keys), "doc_id": docs})
+    groups = [_groups(pd.DataFrame({"keys": [_short(same["key"].to_numpy())], "docs": [planes(same["doc_id"].to_numpy())]}))
+              for _, same in rows.groupby(rows["key"] // 4)]
+    count, by_parts = segments.plans[segments.band(size)]
+    assert not by_parts and 1 <= sum(map(len, groups)) <= count
+
+
 COLUMNS = ["number", "doc_id", "component", "n_shingles", "content", "sketch"]
 
 
