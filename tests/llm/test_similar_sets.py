@@ -86,7 +86,7 @@ def test_near_copies_form_a_group_per_segment_at_most(size, extra, changed):
     docs = np.repeat([1, 2], [len(k) for k in keys])
     rows = pd.DataFrame({"key": np.concatenate(keys), "doc_id": docs})
     groups = [_groups(pd.DataFrame({"keys": [_short(same["key"].to_numpy())], "docs": [planes(same["doc_id"].to_numpy())]}))
-              for _, same in rows.groupby(rows["key"] // 4)]
+              for _, same in rows.groupby(rows["key"] // 4) if len(same) > 1]
     count, by_parts = segments.plans[segments.band(size)]
     assert not by_parts and 1 <= sum(map(len, groups)) <= count
 
